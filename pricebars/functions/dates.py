@@ -20,7 +20,7 @@ def parse_request_date(text: Column) -> Column:
     parser rejects impossible days such as ``2023-02-29``.
     """
     return F.when(
-        text.rlike(REQUEST_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-M-d"))
+        text.rlike(REQUEST_DATE_PATTERN), F.try_to_date(text, "yyyy-M-d")
     )
 
 
