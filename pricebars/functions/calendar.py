@@ -23,7 +23,7 @@ def wall_clock(t_ms: Column, tz: str = "UTC") -> Column:
     the NTZ epoch and, for other zones, converting from UTC with the zone's
     rules, daylight saving included.
     """
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     utc = F.timestamp_add("SECOND", F.floor(t_ms / F.lit(1000)), epoch)
     if tz.upper() == "UTC":
         return utc
