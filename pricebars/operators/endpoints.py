@@ -21,6 +21,9 @@ from pricebars.operators.calendar import with_periods
 from pricebars.operators.dedupe import latest_bars
 
 SERIES_KEY = ("portfolio", "symbol")
+# Columns a price question reads; projecting to them before de-duplication
+# keeps the scan from reading the other bar fields.
+PRICE_COLUMNS = ["portfolio", "symbol", "t", "c", "landed_at"]
 
 
 def _ends(price: str = "c") -> list:
@@ -77,7 +80,7 @@ def running_endpoints(bars: DataFrame) -> DataFrame:
     adaptive execution broadcasts that one-row-per-series side when it is
     small and otherwise splits a skewed series over several join tasks.
     """
-    one = latest_bars(bars).select("portfolio", "symbol", "t", "c")
+    one = latest_bars(bars.select(*PRICE_COLUMNS)).select("portfolio", "symbol", "t", "c")
     firsts = endpoint_prices(bars).select("portfolio", "symbol", "first_day_price")
     return one.join(firsts, ["portfolio", "symbol"], "inner").select(
         "portfolio",
@@ -95,7 +98,7 @@ def period_endpoints_per_bar(bars: DataFrame, periods=("week_year", "week")) ->
     A period of daily bars holds at most a handful of rows per series, so a
     window over ``(series, period)`` is bounded whatever the table's skew.
     """
-    dated = with_periods(latest_bars(bars).select("portfolio", "symbol", "t", "c", "landed_at"), periods)
+    dated = with_periods(latest_bars(bars.select(*PRICE_COLUMNS)), periods)
     whole = Window.partitionBy("portfolio", "symbol", *periods).orderBy("t").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricebars.functions.calendar import utc_date
 from pricebars.functions.metrics import STAKE, shares_bought
 from pricebars.operators.dedupe import latest_bars
+from pricebars.operators.endpoints import PRICE_COLUMNS
 from pricebars.plans.sql import LATEST_BARS_SQL
 from pricebars.sources.tables import read_bars
 
@@ -23,7 +24,7 @@ def daily_value(bars: DataFrame, stake: float = STAKE) -> DataFrame:
     stored day and the per-portfolio window one row per distinct day, so both
     stay bounded by the calendar rather than by the table's size or skew.
     """
-    one = latest_bars(bars).select("portfolio", "symbol", "t", "c")
+    one = latest_bars(bars.select(*PRICE_COLUMNS)).select("portfolio", "symbol", "t", "c")
     series = Window.partitionBy("portfolio", "symbol").orderBy("t")
     shares = shares_bought(F.first("c").over(series), stake)
     prev_close = F.last("c", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
