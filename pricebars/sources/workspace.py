@@ -2,8 +2,9 @@
 
 Jobs place what they write under the cluster's checkpoint folder, which the
 session names in ``spark.checkpoint.dir`` and which must be shared storage on a
-cluster. Only a session without that setting (a local test) gets a temporary
-folder of its own.
+cluster. Only a local-mode session without that setting (a test on one
+machine) gets a temporary folder of its own; on a cluster the setting is
+required, because a machine-local folder is not visible to other executors.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a local one only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder; a local-mode session without one gets one."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="pricebars-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
