@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebars import schemas
+from pricebars.sources.workspace import checkpoint_root
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
@@ -57,4 +58,5 @@ def rewrite_store(bars: DataFrame, root: str) -> None:
     The rows are first checkpointed into the session's checkpoint folder, so
     the write no longer reads the files it replaces.
     """
+    checkpoint_root(bars.sparkSession)
     overwrite_portfolios(bars.checkpoint(eager=True), root)
