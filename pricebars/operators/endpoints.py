@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricebars.operators.calendar import with_periods
 from pricebars.operators.dedupe import latest_bars
+from pricebars.operators.joins import join_per_key
 
 SERIES_KEY = ("portfolio", "symbol")
 # Columns a price question reads; projecting to them before de-duplication
@@ -76,13 +77,18 @@ def running_endpoints(bars: DataFrame) -> DataFrame:
     """On each bar: the series' first price and its latest price so far.
 
     The latest price up to and including a bar is its own close. The first
-    price comes from :func:`endpoint_prices` joined back on the series key;
-    adaptive execution broadcasts that one-row-per-series side when it is
-    small and otherwise splits a skewed series over several join tasks.
+    price is a per-series aggregate joined back on the series key, with hot
+    series split over several tasks (:func:`join_per_key`).
     """
     one = latest_bars(bars.select(*PRICE_COLUMNS)).select("portfolio", "symbol", "t", "c")
-    firsts = endpoint_prices(bars).select("portfolio", "symbol", "first_day_price")
-    return one.join(firsts, ["portfolio", "symbol"], "inner").select(
+    firsts = (
+        bars.where(F.col("t").isNotNull())
+        .groupBy(*SERIES_KEY)
+        .agg(_ends()[0], F.count(F.lit(1)).alias("_rows"))
+        .select(*SERIES_KEY, F.col("_first.p").alias("first_day_price"), "_rows")
+    )
+    joined = join_per_key(one, firsts, list(SERIES_KEY), "_rows", salt_by=["t"])
+    return joined.select(
         "portfolio",
         "symbol",
         "t",

@@ -16,6 +16,7 @@ from pricebars.functions.calendar import MS_PER_DAY
 from pricebars.functions.dates import request_date_reason
 from pricebars.functions.text import normalize_symbol
 from pricebars.operators.endpoints import endpoint_prices
+from pricebars.operators.joins import broadcast_if_small
 from pricebars.operators.metrics import with_pct_change
 from pricebars.operators.ranking import best_per_group
 from pricebars.operators.requests import (
@@ -29,6 +30,9 @@ from pricebars.operators.requests import (
 from pricebars.operators.responses import SCREEN_REASONS, classify, decode_bars, distinct_responses, screen
 from pricebars.sources.tables import read_bars, read_portfolios, read_responses, read_universe
 
+# Portfolio date ranges broadcast to the bar scan up to this many portfolios.
+RANGE_BROADCAST_ROWS = 1_000_000
+
 # ------------------------------------------------------------------ requests
 
 
@@ -206,13 +210,18 @@ def unknown_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_gainer_in_defined_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per current portfolio with valid dates, the top gainer inside its own date range."""
+    """Per current portfolio with valid dates, the top gainer inside its own date range.
+
+    The ranges (one row per portfolio definition) are broadcast to the bar
+    scan when their counted size allows, so the bars are never shuffled by
+    portfolio; the range filter then runs before any aggregation.
+    """
     ranges = valid_ranges(current_portfolios(read_portfolios(spark, tables_dir))).select(
         "portfolio",
         (F.unix_date("start_day").cast("long") * MS_PER_DAY).alias("_lo"),
         ((F.unix_date("end_day").cast("long") + 1) * MS_PER_DAY).alias("_hi"),
     )
-    bars = read_bars(spark, tables_dir).join(ranges, "portfolio")
+    bars = read_bars(spark, tables_dir).join(broadcast_if_small(ranges, RANGE_BROADCAST_ROWS), "portfolio")
     in_range = bars.where((F.col("t") >= F.col("_lo")) & (F.col("t") < F.col("_hi")))
     return best_per_group(with_pct_change(endpoint_prices(in_range)), "percentage_change")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricebars.functions.calendar import utc_date
 from pricebars.operators.dedupe import duplicate_bars, latest_version
+from pricebars.operators.joins import join_per_key
 from pricebars.sources.tables import read_bars
 
 # A weekend plus a one-day holiday leaves four days between bars; more is a hole.
@@ -102,13 +103,19 @@ def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows landed more than seven days after their series' first landing."""
+    """Rows landed more than seven days after their series' first landing.
+
+    The first landing per series is an aggregate joined back to every row;
+    hot series are split over several join tasks.
+    """
     bars = read_bars(spark, tables_dir)
-    first = bars.groupBy("portfolio", "symbol").agg(F.min("landed_at").alias("first_landed"))
+    first = bars.groupBy("portfolio", "symbol").agg(
+        F.min("landed_at").alias("first_landed"), F.count(F.lit(1)).alias("_rows")
+    )
     delay_us = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("first_landed"))
+    rows = bars.select("portfolio", "symbol", "t", "c", "landed_at")
     return (
-        bars.select("portfolio", "symbol", "t", "c", "landed_at")
-        .join(first, ["portfolio", "symbol"])
+        join_per_key(rows, first, ["portfolio", "symbol"], "_rows", salt_by=["t", "landed_at", "c"])
         .where(delay_us > F.lit(LATE_SECONDS * 1_000_000))
         .select(
             "portfolio",
