@@ -1,8 +1,11 @@
 """The portfolio report: all four questions and their detail tables in one pass.
 
-The store is read once into a cached projection of the five columns the
-questions use; the four detail tables and their answers are all derived from
-that cache. Cached blocks lost with an executor are recomputed from the scan.
+The store is scanned once. Bars are aggregated to one row per series and ISO
+week holding the first and last bar of the week and, with conditional
+structs, of the part of the week inside the growth range. Rolling those rows
+up per series gives the whole-history and in-range endpoints exactly,
+because the struct maximum is associative. The weekly rows are an order of
+magnitude fewer than the bars, and everything else is derived from them.
 """
 
 from __future__ import annotations
@@ -11,18 +14,26 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.operators.metrics import portfolio_value
+from pricebars.functions.calendar import day_bounds_ms
+from pricebars.functions.metrics import cmgr, months_between_dates, pct_change, shares_bought
+from pricebars.operators.calendar import with_periods
+from pricebars.operators.endpoints import PRICE_COLUMNS
+from pricebars.operators.metrics import (
+    portfolio_value,
+    with_monthly_growth,
+    with_pct_change,
+    with_position_value,
+    with_shares_bought,
+)
 from pricebars.operators.ranking import best_per_group, worst_per_group
 from pricebars.plans.questions import (
     BUY_AND_HOLD_SQL,
+    GROWTH_END,
+    GROWTH_START,
     TOP_GAINER_SQL,
     TOP_MONTHLY_GROWTH_SQL,
     WEEK,
     WORST_WEEK_SQL,
-    buy_and_hold_positions,
-    gainers,
-    monthly_growth,
-    period_returns,
 )
 from pricebars.sources.tables import read_bars
 
@@ -36,19 +47,50 @@ REPORT_TABLES = [
     "worst_week",
     "worst_week_detail",
 ]
+_SERIES = ["portfolio", "symbol"]
+
+
+def weekly_extremes(bars: DataFrame, start=GROWTH_START, end=GROWTH_END) -> DataFrame:
+    """Per series and ISO week: first and last bar, overall and inside ``start..end``."""
+    lo, hi = day_bounds_ms(start, end)
+    timed = with_periods(bars.where(F.col("t").isNotNull()).select(*PRICE_COLUMNS), WEEK)
+    in_range = (F.col("t") >= F.lit(lo)) & (F.col("t") < F.lit(hi))
+    first = F.struct((-F.col("t")).alias("neg_t"), F.col("landed_at"), F.col("c").alias("p"))
+    last = F.struct(F.col("t"), F.col("landed_at"), F.col("c").alias("p"))
+    return timed.groupBy(*_SERIES, *WEEK).agg(
+        F.max(first).alias("_first"),
+        F.max(last).alias("_last"),
+        F.max(F.when(in_range, first)).alias("_rfirst"),
+        F.max(F.when(in_range, last)).alias("_rlast"),
+    )
 
 
-def report_tables(bars: DataFrame) -> dict[str, DataFrame]:
-    """The four answers and their detail tables, sharing one cached read of ``bars``."""
-    loaded = (
-        bars.where(F.col("t").isNotNull())
-        .select("portfolio", "symbol", "t", "c", "landed_at")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+def report_tables(bars: DataFrame, start=GROWTH_START, end=GROWTH_END, weekly: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four answers and their detail tables, all derived from :func:`weekly_extremes`."""
+    weekly = weekly_extremes(bars, start, end) if weekly is None else weekly
+    series = weekly.groupBy(*_SERIES).agg(
+        F.max("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.max("_rfirst").alias("_rfirst"),
+        F.max("_rlast").alias("_rlast"),
+    )
+    ends = series.select(
+        *_SERIES, F.col("_first.p").alias("first_day_price"), F.col("_last.p").alias("last_day_price")
+    )
+    gain = with_pct_change(ends)
+    hold = with_position_value(with_shares_bought(ends))
+    growth = with_monthly_growth(
+        series.where(F.col("_rfirst").isNotNull()).select(
+            *_SERIES, F.col("_rfirst.p").alias("first_day_price"), F.col("_rlast.p").alias("last_day_price")
+        ),
+        start,
+        end,
+    )
+    weeks = with_pct_change(
+        weekly.select(
+            *_SERIES, *WEEK, F.col("_first.p").alias("first_day_price"), F.col("_last.p").alias("last_day_price")
+        )
     )
-    gain = gainers(loaded)
-    hold = buy_and_hold_positions(loaded)
-    growth = monthly_growth(loaded)
-    weekly = period_returns(loaded, WEEK)
     return {
         "top_gainer": best_per_group(gain, "percentage_change"),
         "top_gainer_detail": gain,
@@ -56,60 +98,92 @@ def report_tables(bars: DataFrame) -> dict[str, DataFrame]:
         "buy_and_hold_detail": hold,
         "top_monthly_growth": best_per_group(growth, "cmgr"),
         "top_monthly_growth_detail": growth,
-        "worst_week": worst_per_group(weekly, "percentage_change", tie_break=["symbol", *WEEK]),
-        "worst_week_detail": weekly,
+        "worst_week": worst_per_group(weeks, "percentage_change", tie_break=["symbol", *WEEK]),
+        "worst_week_detail": weeks,
     }
 
 
-def summarize(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per portfolio holding bars, with the four answers side by side."""
-    gain = tables["top_gainer"].select(
-        "portfolio", F.col("symbol").alias("top_gainer"), F.col("percentage_change").alias("top_gainer_pct")
+def _rankable(metric: F.Column) -> F.Column:
+    return metric.isNotNull() & ~F.isnan(metric)
+
+
+def report_summary(weekly: DataFrame, start=GROWTH_START, end=GROWTH_END) -> DataFrame:
+    """One row per portfolio with bars: the four answers side by side.
+
+    A straight pipeline of aggregates: the weekly rows roll up per series,
+    keeping the series' worst week, and the series roll up per portfolio.
+    Each pick is the minimum of a struct led by the metric and the tie-break
+    columns, which composes exactly across the two levels.
+    """
+    week_pct = pct_change(F.col("_first.p"), F.col("_last.p"))
+    week_pick = F.when(
+        _rankable(week_pct),
+        F.struct(week_pct.alias("pct"), F.col("week_year"), F.col("week")),
+    )
+    series = weekly.groupBy(*_SERIES).agg(
+        F.max("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.max("_rfirst").alias("_rfirst"),
+        F.max("_rlast").alias("_rlast"),
+        F.min(week_pick).alias("_week"),
     )
-    growth = tables["top_monthly_growth"].select(
-        "portfolio", F.col("symbol").alias("top_growth_symbol"), F.col("cmgr").alias("top_growth_cmgr")
+    first, last = F.col("_first.p"), F.col("_last.p")
+    gain = pct_change(first, last)
+    growth = cmgr(F.col("_rfirst.p"), F.col("_rlast.p"), months_between_dates(start, end))
+    value = shares_bought(first) * last
+    answers = series.groupBy("portfolio").agg(
+        F.min(F.when(_rankable(gain), F.struct((-gain).alias("k"), F.col("symbol"), gain.alias("v")))).alias("_gain"),
+        F.sum(value).alias("portfolio_value"),
+        F.count(value).alias("symbols_valued"),
+        F.min(F.when(_rankable(growth), F.struct((-growth).alias("k"), F.col("symbol"), growth.alias("v")))).alias(
+            "_growth"
+        ),
+        F.min(
+            F.when(
+                F.col("_week").isNotNull(),
+                F.struct(F.col("_week.pct"), F.col("symbol"), F.col("_week.week_year"), F.col("_week.week")),
+            )
+        ).alias("_worst"),
     )
-    week = tables["worst_week"].select(
+    return answers.select(
         "portfolio",
-        F.col("symbol").alias("worst_week_symbol"),
-        F.col("week_year").alias("worst_week_year"),
-        "week",
-        F.col("percentage_change").alias("worst_week_pct"),
-    ).withColumnRenamed("week", "worst_week")
-    return (
-        tables["buy_and_hold"]
-        .join(gain, "portfolio", "left")
-        .join(growth, "portfolio", "left")
-        .join(week, "portfolio", "left")
-        .select(
-            "portfolio",
-            "top_gainer",
-            "top_gainer_pct",
-            "portfolio_value",
-            "symbols_valued",
-            "top_growth_symbol",
-            "top_growth_cmgr",
-            "worst_week_symbol",
-            "worst_week_year",
-            "worst_week",
-            "worst_week_pct",
-        )
+        F.col("_gain.symbol").alias("top_gainer"),
+        F.col("_gain.v").alias("top_gainer_pct"),
+        "portfolio_value",
+        "symbols_valued",
+        F.col("_growth.symbol").alias("top_growth_symbol"),
+        F.col("_growth.v").alias("top_growth_cmgr"),
+        F.col("_worst.symbol").alias("worst_week_symbol"),
+        F.col("_worst.week_year").alias("worst_week_year"),
+        F.col("_worst.week").alias("worst_week"),
+        F.col("_worst.pct").alias("worst_week_pct"),
     )
 
 
 def write_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write every report table as Parquet under ``out_dir``; return the summary."""
-    tables = report_tables(read_bars(spark, tables_dir))
-    for name in REPORT_TABLES:
-        tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    summary = summarize(tables)
-    summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
+    """Write every report table as Parquet under ``out_dir``; return the summary.
+
+    The weekly rows are kept in memory (spilling to disk) across the nine
+    writes and released afterwards; lost blocks are recomputed from the scan.
+    """
+    weekly = weekly_extremes(read_bars(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = report_tables(None, weekly=weekly)
+        for name in REPORT_TABLES:
+            tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        report_summary(weekly).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    finally:
+        weekly.unpersist()
     return spark.read.parquet(f"{out_dir}/summary")
 
 
 def portfolio_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per portfolio: top gainer, buy-and-hold value, best half-year growth and worst week."""
-    return summarize(report_tables(read_bars(spark, tables_dir)))
+    """Per portfolio: top gainer, buy-and-hold value, best half-year growth and worst week.
+
+    The store is scanned once and reduced by three aggregation levels
+    (week, series, portfolio); nothing is cached or joined.
+    """
+    return report_summary(weekly_extremes(read_bars(spark, tables_dir)))
 
 
 PORTFOLIO_REPORT_SQL = f"""
