@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from pricebars.operators.calendar import with_periods
 from pricebars.operators.dedupe import latest_bars
-from pricebars.operators.joins import join_per_key
 
 SERIES_KEY = ("portfolio", "symbol")
 # Columns a price question reads; projecting to them before de-duplication
@@ -76,24 +75,19 @@ def period_endpoint_prices(
 def running_endpoints(bars: DataFrame) -> DataFrame:
     """On each bar: the series' first price and its latest price so far.
 
-    The latest price up to and including a bar is its own close. The first
-    price is a per-series aggregate joined back on the series key, with hot
-    series split over several tasks (:func:`join_per_key`).
+    The latest price up to and including a bar is its own close; the first is
+    the close of the series' earliest bar, null included. Bars are
+    de-duplicated by an aggregate first, so the window sees at most one row
+    per trading day of a series, however many copies or rows the table holds.
     """
-    one = latest_bars(bars.select(*PRICE_COLUMNS)).select("portfolio", "symbol", "t", "c")
-    firsts = (
-        bars.where(F.col("t").isNotNull())
-        .groupBy(*SERIES_KEY)
-        .agg(_ends()[0], F.count(F.lit(1)).alias("_rows"))
-        .select(*SERIES_KEY, F.col("_first.p").alias("first_day_price"), "_rows")
-    )
-    joined = join_per_key(one, firsts, list(SERIES_KEY), "_rows", salt_by=["t"])
-    return joined.select(
+    one = latest_bars(bars.select(*PRICE_COLUMNS))
+    series = Window.partitionBy(*SERIES_KEY).orderBy("t")
+    return one.select(
         "portfolio",
         "symbol",
         "t",
         "c",
-        "first_day_price",
+        F.first("c").over(series).alias("first_day_price"),
         F.col("c").alias("last_day_price"),
     )
 

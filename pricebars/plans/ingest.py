@@ -74,14 +74,15 @@ def decode_bars_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_bars(read_responses(spark, tables_dir))
 
 
-def outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def outcomes(requests: DataFrame, responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Final outcome of each validated request after retries and screening.
 
     A request with a date problem keeps that reason; else it is 'accepted' if
     any of its responses was, else it takes its latest response's reason, else
     'no_response'. ``accepted_response_id`` is the latest accepted response.
+    Pass ``classified`` (from :func:`classify`) to reuse a screening already made.
     """
-    screened = classify(distinct_responses(responses))
+    screened = classify(distinct_responses(responses)) if classified is None else classified
     accepted = F.when(F.col("reject_reason").isNull(), F.struct("received_at", "response_id"))
     per_request = screened.groupBy("portfolio", "symbol").agg(
         F.count(F.lit(1)).alias("responses"),
@@ -124,7 +125,8 @@ def export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per current portfolio: requests made, accepted, failed, unanswered, and bars to store."""
     current = current_portfolios(read_portfolios(spark, tables_dir))
     responses = read_responses(spark, tables_dir)
-    done = outcomes(validate_requests(plan_requests(current)), responses)
+    classified = classify(distinct_responses(responses))
+    done = outcomes(validate_requests(plan_requests(current)), responses, classified)
     counts = done.groupBy("portfolio").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"),
@@ -136,8 +138,7 @@ def export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("accepted_response_id").alias("response_id")
     )
     bars = (
-        classify(distinct_responses(responses))
-        .join(chosen, "response_id", "left_semi")
+        classified.join(chosen, "response_id", "left_semi")
         .groupBy("portfolio")
         .agg(F.sum(timed).cast("long").alias("bars"))
     )
