@@ -28,7 +28,11 @@ QUARANTINE_COLUMNS = ["response_id", "portfolio", "symbol", "status_code", "reje
 
 
 def refresh_portfolios(
-    portfolios: DataFrame, responses: DataFrame, store_root: str, quarantine_root: str
+    portfolios: DataFrame,
+    responses: DataFrame,
+    store_root: str,
+    quarantine_root: str,
+    requests_root: str | None = None,
 ) -> None:
     """Replace each refreshable portfolio's stored bars with its newest accepted download.
 
@@ -37,12 +41,14 @@ def refresh_portfolios(
     id) supplies the bars; elements without a time are dropped. A portfolio
     that gets at least one bar has all its stored rows replaced, stale symbols
     included; every other portfolio is left untouched. Rejected responses are
-    written to ``quarantine_root`` with their reason. Rerunning after a stop
-    writes the same files again, so the store ends the same.
+    written to ``quarantine_root`` with their reason, and every planned
+    request with its date check to ``requests_root`` when given. Rerunning
+    after a stop writes the same files again, so the store ends the same.
     """
-    requests = validate_requests(plan_requests(current_portfolios(portfolios))).where(
-        F.col("reject_reason").isNull()
-    )
+    planned = validate_requests(plan_requests(current_portfolios(portfolios)))
+    if requests_root:
+        planned.write.mode("overwrite").parquet(requests_root)
+    requests = planned.where(F.col("reject_reason").isNull())
     classified = classify(distinct_responses(responses))
     classified.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
         "overwrite"
@@ -98,6 +104,7 @@ def export_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_responses(spark, tables_dir),
         f"{root}/store",
         f"{root}/quarantine",
+        f"{root}/requests",
     )
     return read_store(spark, f"{root}/store")
 

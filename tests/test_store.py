@@ -66,7 +66,7 @@ def test_refresh_spares_other_portfolios_and_drops_stale_symbols(spark, tmp_path
         "response_id bigint, portfolio string, symbol string, status_code int, body string, received_at timestamp",
     )
     for _ in range(2):
-        store.refresh_portfolios(portfolios, responses, root, str(tmp_path / "q"))
+        store.refresh_portfolios(portfolios, responses, root, str(tmp_path / "q"), str(tmp_path / "r"))
         got = sorted((r.portfolio, r.symbol, r.t, r.c) for r in read_store(spark, root).collect())
         assert got == [
             ("p1", "0700", 2, 7.0),
@@ -77,6 +77,8 @@ def test_refresh_spares_other_portfolios_and_drops_stale_symbols(spark, tmp_path
         ]
     quarantined = spark.read.parquet(str(tmp_path / "q")).select("response_id", "reject_reason").collect()
     assert [tuple(r) for r in quarantined] == [(3, "bad_status")]
+    requests = spark.read.parquet(str(tmp_path / "r")).select("symbol", "reject_reason").collect()
+    assert sorted(tuple(r) for r in requests) == [("0700", None), ("BRK.B", None)]
 
 
 def test_compaction_writes_fewer_sorted_files(spark, small_dir, tmp_path):
