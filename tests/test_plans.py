@@ -48,3 +48,43 @@ def test_command_line_lists_jobs(capsys):
 
     assert main(["list"]) == 0
     assert "top_gainer" in capsys.readouterr().out
+
+
+def _exchange_children(text: str) -> list[str]:
+    lines = text.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and "BroadcastExchange" not in line:
+            depth = line.index("+-") if "+-" in line else 0
+            for child in lines[i + 1 :]:
+                if "+-" in child and child.index("+-") > depth:
+                    out.append(child)
+                    break
+    return out
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_gainer",
+        "buy_and_hold",
+        "buy_and_hold_total",
+        "market_top_gainer",
+        "worst_week",
+        "best_month",
+        "yearly_returns",
+        "top_monthly_growth",
+        "portfolio_report",
+        "consolidated_closes",
+        "symbol_coverage",
+        "bar_quality_report",
+        "duplicate_bars",
+        "approx_weekly_return_quantiles",
+        "worst_weeks_top10",
+    ],
+)
+def test_every_shuffle_is_pre_aggregated(spark, small_dir, name):
+    children = _exchange_children(plan_text(JOBS[name](spark, small_dir)))
+    assert children
+    for child in children:
+        assert "partial_" in child or "Partial" in child, child
