@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebars.functions.calendar import calendar_fields, day_bounds_ms, utc_date
+from pricebars.functions.calendar import calendar_fields, day_bounds_ms
 
 CALENDAR_COLUMNS = ["timestamp", "date", "year", "month", "week", "week_year"]
 
@@ -22,8 +22,6 @@ def with_periods(bars: DataFrame, periods: list[str] | tuple[str, ...]) -> DataF
     """Add only the UTC calendar columns named in ``periods``."""
     fields = calendar_fields(F.col("t"), "UTC")
     wanted = {p: fields[p] for p in periods if p in fields and p not in bars.columns}
-    if "date" in periods and "date" not in bars.columns:
-        wanted["date"] = utc_date(F.col("t"))
     return bars.withColumns(wanted) if wanted else bars
 
 

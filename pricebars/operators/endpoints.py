@@ -14,7 +14,7 @@ copies never need a separate de-duplication pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.operators.calendar import with_periods
@@ -26,10 +26,18 @@ SERIES_KEY = ("portfolio", "symbol")
 PRICE_COLUMNS = ["portfolio", "symbol", "t", "c", "landed_at"]
 
 
-def _ends(price: str = "c") -> list:
-    last = F.max(F.struct(F.col("t"), F.col("landed_at"), F.col(price).alias("p")))
-    first = F.max(F.struct((-F.col("t")).alias("neg_t"), F.col("landed_at"), F.col(price).alias("p")))
-    return [first.alias("_first"), last.alias("_last")]
+def first_version() -> Column:
+    """Struct whose maximum is the earliest bar's latest-landed version (price ``p``)."""
+    return F.struct((-F.col("t")).alias("neg_t"), F.col("landed_at"), F.col("c").alias("p"))
+
+
+def last_version() -> Column:
+    """Struct whose maximum is the latest bar's latest-landed version (price ``p``)."""
+    return F.struct(F.col("t"), F.col("landed_at"), F.col("c").alias("p"))
+
+
+def _ends() -> list[Column]:
+    return [F.max(first_version()).alias("_first"), F.max(last_version()).alias("_last")]
 
 
 def endpoint_prices(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricebars.functions.calendar import day_bounds_ms
 from pricebars.functions.metrics import cmgr, months_between_dates, pct_change, shares_bought
 from pricebars.operators.calendar import with_periods
-from pricebars.operators.endpoints import PRICE_COLUMNS
+from pricebars.operators.endpoints import PRICE_COLUMNS, first_version, last_version
 from pricebars.operators.metrics import (
     portfolio_value,
     with_monthly_growth,
@@ -55,8 +55,7 @@ def weekly_extremes(bars: DataFrame, start=GROWTH_START, end=GROWTH_END) -> Data
     lo, hi = day_bounds_ms(start, end)
     timed = with_periods(bars.where(F.col("t").isNotNull()).select(*PRICE_COLUMNS), WEEK)
     in_range = (F.col("t") >= F.lit(lo)) & (F.col("t") < F.lit(hi))
-    first = F.struct((-F.col("t")).alias("neg_t"), F.col("landed_at"), F.col("c").alias("p"))
-    last = F.struct(F.col("t"), F.col("landed_at"), F.col("c").alias("p"))
+    first, last = first_version(), last_version()
     return timed.groupBy(*_SERIES, *WEEK).agg(
         F.max(first).alias("_first"),
         F.max(last).alias("_last"),

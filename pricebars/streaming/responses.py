@@ -29,6 +29,7 @@ from pricebars import schemas
 from pricebars.functions.metrics import pct_change
 from pricebars.operators.calendar import with_periods
 from pricebars.operators.dedupe import latest_bars
+from pricebars.operators.endpoints import first_version, last_version
 from pricebars.operators.responses import classify, decode
 from pricebars.sources.store import overwrite_portfolios, read_store, write_store
 from pricebars.sources.workspace import checkpoint_root
@@ -160,9 +161,7 @@ def _start_keyed(
 
 
 def _ends_aggregate(bars: DataFrame, keys: list[str]) -> DataFrame:
-    last = F.max(F.struct(F.col("t"), F.col("landed_at"), F.col("c").alias("p")))
-    first = F.max(F.struct((-F.col("t")).alias("neg_t"), F.col("landed_at"), F.col("c").alias("p")))
-    return bars.groupBy(*keys).agg(first.alias("_first"), last.alias("_last"))
+    return bars.groupBy(*keys).agg(F.max(first_version()).alias("_first"), F.max(last_version()).alias("_last"))
 
 
 def start_endpoint_prices(
