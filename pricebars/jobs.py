@@ -45,6 +45,8 @@ JOBS: dict[str, Job] = {
     "duplicate_bars": quality.duplicate_bars_query,
     "daily_portfolio_value": valuation.daily_portfolio_value,
     "max_drawdown": risk.max_drawdown,
+    "weekly_portfolio_value": valuation.weekly_portfolio_value,
+    "refresh_ranges": ingest.refresh_ranges,
     "approx_weekly_return_quantiles": approx.approx_weekly_return_quantiles,
     "approx_active_symbols_by_month": approx.approx_active_symbols_by_month,
     "current_portfolios": ingest.current_portfolios_query,

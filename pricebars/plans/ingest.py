@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.functions.calendar import MS_PER_DAY
-from pricebars.functions.dates import request_date_reason
+from pricebars.functions.calendar import utc_date
+from pricebars.functions.dates import parse_request_date, request_date_reason
 from pricebars.functions.text import normalize_symbol
 from pricebars.operators.endpoints import endpoint_prices
 from pricebars.operators.joins import broadcast_if_small
@@ -227,6 +228,44 @@ def top_gainer_in_defined_range(spark: SparkSession, tables_dir: str) -> DataFra
     return best_per_group(with_pct_change(endpoint_prices(in_range)), "percentage_change")
 
 
+def refresh_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date ranges each valid current request still lacks at the edges of the store.
+
+    A request whose series has no timed bar needs its whole range
+    (``no_bars``). Otherwise the days of the defined range before the first
+    stored date (``before_stored``) and after the last (``after_stored``) are
+    missing; holes inside the stored span are reported by ``bar_gaps``.
+    """
+    valid = planned_requests(spark, tables_dir).where(F.col("reject_reason").isNull()).select(
+        "portfolio",
+        "symbol",
+        parse_request_date(F.col("start_date")).alias("s"),
+        parse_request_date(F.col("end_date")).alias("e"),
+    )
+    stored = (
+        read_bars(spark, tables_dir)
+        .where(F.col("t").isNotNull())
+        .groupBy("portfolio", "symbol")
+        .agg(utc_date(F.min("t")).alias("f"), utc_date(F.max("t")).alias("l"))
+    )
+    joined = valid.join(stored, ["portfolio", "symbol"], "left")
+    before_end = F.least(F.col("e"), F.date_sub(F.col("f"), 1))
+    after_start = F.greatest(F.col("s"), F.date_add(F.col("l"), 1))
+    pieces = F.when(
+        F.col("f").isNull(),
+        F.array(F.struct(F.col("s").alias("from_date"), F.col("e").alias("to_date"), F.lit("no_bars").alias("reason"))),
+    ).otherwise(
+        F.filter(
+            F.array(
+                F.struct(F.col("s").alias("from_date"), before_end.alias("to_date"), F.lit("before_stored").alias("reason")),
+                F.struct(after_start.alias("from_date"), F.col("e").alias("to_date"), F.lit("after_stored").alias("reason")),
+            ),
+            lambda r: r["from_date"] <= r["to_date"],
+        )
+    )
+    return joined.select("portfolio", "symbol", F.inline(pieces))
+
+
 # ------------------------------------------------------------------- DuckDB
 
 CURRENT_SQL = """
@@ -411,3 +450,23 @@ detail AS (
 SELECT * FROM detail
 WHERE percentage_change IS NOT NULL AND NOT isnan(percentage_change)
 QUALIFY row_number() OVER (PARTITION BY portfolio ORDER BY percentage_change DESC, symbol) = 1"""
+
+REFRESH_RANGES_SQL = f"""
+WITH {CURRENT_SQL},
+valid AS (
+    SELECT v.portfolio, v.symbol, d.s_day AS s, d.e_day AS e
+    FROM validated v JOIN current_dates d USING (portfolio)
+    WHERE v.reject_reason IS NULL
+),
+stored AS (
+    SELECT portfolio, symbol, CAST(epoch_ms(min(t)) AS DATE) AS f, CAST(epoch_ms(max(t)) AS DATE) AS l
+    FROM bars WHERE t IS NOT NULL GROUP BY portfolio, symbol
+),
+j AS (SELECT * FROM valid LEFT JOIN stored USING (portfolio, symbol))
+SELECT portfolio, symbol, s AS from_date, e AS to_date, 'no_bars' AS reason FROM j WHERE f IS NULL
+UNION ALL
+SELECT portfolio, symbol, s, least(e, CAST(f - INTERVAL 1 DAY AS DATE)), 'before_stored' FROM j
+WHERE f IS NOT NULL AND s <= least(e, CAST(f - INTERVAL 1 DAY AS DATE))
+UNION ALL
+SELECT portfolio, symbol, greatest(s, CAST(l + INTERVAL 1 DAY AS DATE)), e, 'after_stored' FROM j
+WHERE f IS NOT NULL AND greatest(s, CAST(l + INTERVAL 1 DAY AS DATE)) <= e"""

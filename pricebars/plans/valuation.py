@@ -74,3 +74,23 @@ valued AS (
 SELECT d.portfolio, d.t, CAST(epoch_ms(d.t) AS DATE) AS date, v.value,
        coalesce(v.symbols_held, 0) AS symbols_held
 FROM days d LEFT JOIN valued v ON v.portfolio = d.portfolio AND v.t = d.t"""
+
+
+def weekly_portfolio_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per portfolio and ISO week: the buy-and-hold value on the week's last stored day."""
+    daily = daily_value(read_bars(spark, tables_dir))
+    day = F.col("date")
+    last = F.max(F.struct("t", "date", "value", "symbols_held")).alias("_last")
+    return (
+        daily.withColumns({"week_year": F.extract(F.lit("YEAROFWEEK"), day).cast("int"), "week": F.weekofyear(day)})
+        .groupBy("portfolio", "week_year", "week")
+        .agg(last)
+        .select("portfolio", "week_year", "week", "_last.t", "_last.date", "_last.value", "_last.symbols_held")
+    )
+
+
+WEEKLY_PORTFOLIO_VALUE_SQL = f"""
+SELECT portfolio, CAST(isoyear(date) AS INTEGER) AS week_year, CAST(weekofyear(date) AS INTEGER) AS week,
+       t, date, value, symbols_held
+FROM ({DAILY_PORTFOLIO_VALUE_SQL})
+QUALIFY row_number() OVER (PARTITION BY portfolio, isoyear(date), weekofyear(date) ORDER BY t DESC) = 1"""

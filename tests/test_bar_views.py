@@ -70,3 +70,11 @@ def test_weekly_quantiles_within_rank_error(spark, request, which):
             slack = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == getattr(got[p], name)]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= slack
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_weekly_value_matches_statement(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(
+        valuation.weekly_portfolio_value(spark, tables_dir), tables_dir, valuation.WEEKLY_PORTFOLIO_VALUE_SQL
+    )

@@ -33,3 +33,9 @@ CASES = [
 def test_matches_statement(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
+def test_refresh_ranges_match_statement(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(ingest.refresh_ranges(spark, tables_dir), tables_dir, ingest.REFRESH_RANGES_SQL)
