@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 _EPOCH_DAY = dt.date(1970, 1, 1)
+# Bar times from 0001-01-01 00:00:00 to 9999-12-31 23:59:59.999 UTC, in epoch ms.
+# Times outside them name no calendar day and give null fields instead of an
+# overflow error, so one corrupt row cannot fail a job.
+MIN_T = -62_135_596_800_000
+MAX_T = 253_402_300_799_999
+
+
+def _calendar_time(t_ms: Column) -> Column:
+    return F.when((t_ms >= F.lit(MIN_T)) & (t_ms <= F.lit(MAX_T)), t_ms)
 
 
 def wall_clock(t_ms: Column, tz: str = "UTC") -> Column:
@@ -24,7 +33,7 @@ def wall_clock(t_ms: Column, tz: str = "UTC") -> Column:
     rules, daylight saving included.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc = F.timestamp_add("SECOND", F.floor(t_ms / F.lit(1000)), epoch)
+    utc = F.timestamp_add("SECOND", F.floor(_calendar_time(t_ms) / F.lit(1000)), epoch)
     if tz.upper() == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
@@ -32,7 +41,7 @@ def wall_clock(t_ms: Column, tz: str = "UTC") -> Column:
 
 def utc_date(t_ms: Column) -> Column:
     """UTC calendar date of ``t_ms`` by integer arithmetic (no time zone)."""
-    return F.date_from_unix_date(F.floor(t_ms / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(_calendar_time(t_ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def calendar_fields(t_ms: Column, tz: str = "UTC") -> dict[str, Column]:

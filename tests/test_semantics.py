@@ -244,3 +244,12 @@ def test_universe_csv_keeps_symbols_as_text(spark, tmp_path):
     path.write_bytes(text.encode("utf-8"))
     got = [(r.company_name, r.symbol) for r in read_universe_csv(spark, str(path)).collect()]
     assert got == [("Berkshire Hathaway", "BRK.B"), ("Macy’s Inc", "M"), ("Tencent", "0700"), ("Nadir", "NA")]
+
+
+def test_corrupt_times_give_null_calendar_fields(spark):
+    rows = [bar("X", "2024-01-02", 1.0), ("p", "X", 9_000_000_000_000_000_000 // 1000 * 1000, None, None, None, 2.0, None, None, None, LANDED)]
+    rows.append(("p", "X", -9_000_000_000_000_000, None, None, None, 3.0, None, None, None, LANDED))
+    df = spark.createDataFrame(rows, schemas.BARS)
+    got = sorted((r.t, r.date, r.week) for r in add_calendar(df).collect())
+    assert [(d, w) for _, d, w in got] == [(None, None), (dt.date(2024, 1, 2), 1), (None, None)]
+    assert with_pct_change(period_endpoint_prices(df, ["week_year", "week"])).count() == 2
