@@ -80,7 +80,7 @@ def upsert(new_bars: DataFrame, store_root: str, spark: SparkSession) -> None:
 def compact(spark: SparkSession, store_root: str) -> None:
     """Rewrite the store into fewer, larger files with identical rows.
 
-    Rows are checkpointed first so the rewrite does not read the files it
+    Rows are staged as Parquet first so the rewrite does not read the files it
     replaces; dynamic partition overwrite then swaps each portfolio's files
     only after the new ones are complete.
     """

@@ -14,7 +14,7 @@ from pricebars.sources.tables import (
     read_universe_csv,
     table_path,
 )
-from pricebars.sources.workspace import checkpoint_root, new_work_dir
+from pricebars.sources.workspace import checkpoint_root, new_work_dir, stage
 
 __all__ = [
     "checkpoint_root",
@@ -27,6 +27,7 @@ __all__ = [
     "read_universe",
     "read_universe_csv",
     "rewrite_store",
+    "stage",
     "table_path",
     "write_store",
 ]

@@ -3,8 +3,7 @@
 ``<root>/portfolio=<name>/part-*.parquet`` holds one portfolio's bars, sorted
 by symbol and time. Writes replace whole portfolio partitions with Spark's
 dynamic partition overwrite, whose commit moves the new files in only after
-all of them are written, so a reader never sees half a portfolio and a rerun
-of a stopped job leaves the same store.
+all of them are written, so a rerun of a stopped job leaves the same store.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebars import schemas
-from pricebars.sources.workspace import checkpoint_root
+from pricebars.sources.workspace import stage
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
@@ -55,8 +54,7 @@ def overwrite_portfolios(bars: DataFrame, root: str) -> None:
 def rewrite_store(bars: DataFrame, root: str) -> None:
     """Replace the portfolios of ``bars``, which may be derived from ``root``.
 
-    The rows are first checkpointed into the session's checkpoint folder, so
-    the write no longer reads the files it replaces.
+    The rows are first staged as Parquet in the session's checkpoint folder,
+    so the write no longer reads the files it replaces.
     """
-    checkpoint_root(bars.sparkSession)
-    overwrite_portfolios(bars.checkpoint(eager=True), root)
+    overwrite_portfolios(stage(bars, "store-rewrite"), root)

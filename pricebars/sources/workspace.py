@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unused folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/pricebars/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root; read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, so a job can replace
+    the files its input came from, but stores compressed columns instead of
+    serialized rows. The staged folder is left for the checkpoint folder's
+    retention policy.
+    """
+    path = new_work_dir(df.sparkSession, f"{job}-staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -32,7 +32,7 @@ from pricebars.operators.dedupe import latest_bars
 from pricebars.operators.endpoints import first_version, last_version
 from pricebars.operators.responses import classify, decode
 from pricebars.sources.store import overwrite_portfolios, read_store, write_store
-from pricebars.sources.workspace import checkpoint_root
+from pricebars.sources.workspace import stage
 
 QUARANTINE_COLUMNS = ["response_id", "portfolio", "symbol", "status_code", "reject_reason", "received_at", "body"]
 DECODED_COLUMNS = ["response_id", *schemas.BAR_COLUMNS]
@@ -131,8 +131,7 @@ def _merge_updates(spark: SparkSession, table_root: str, keys: list[str]) -> Cal
         touched = batch.select("portfolio").distinct()
         old = spark.read.schema(batch.schema).parquet(table_root).join(touched, "portfolio", "left_semi")
         kept = old.join(batch.select(*keys), keys, "left_anti")
-        checkpoint_root(spark)
-        merged = kept.unionByName(batch).checkpoint(eager=True)
+        merged = stage(kept.unionByName(batch), "stream-merge")
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -224,8 +223,7 @@ def start_upsert(
         incoming = decode(batch).where(F.col("t").isNotNull()).select(*schemas.BAR_COLUMNS)
         touched = incoming.select("portfolio").distinct()
         stored = read_store(spark, store_root).join(touched, "portfolio", "left_semi")
-        checkpoint_root(spark)
-        merged = latest_bars(stored.unionByName(incoming)).select(*schemas.BAR_COLUMNS).checkpoint(eager=True)
+        merged = stage(latest_bars(stored.unionByName(incoming)).select(*schemas.BAR_COLUMNS), "stream-upsert")
         overwrite_portfolios(merged, store_root)
         batch.unpersist()
 
