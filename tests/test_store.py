@@ -56,6 +56,7 @@ def test_refresh_spares_other_portfolios_and_drops_stale_symbols(spark, tmp_path
         [("p1", ["BRK.B", "0700"], "2024-01-01", "2024-01-31", landed)],
         "portfolio string, symbols array<string>, start_date string, end_date string, defined_at timestamp",
     )
+    # Made-up vendor replies for the test: two accepted bodies and a rate-limit page.
     body = '{"resultsCount":1,"results":[{"t":2,"c":7}]}'
     responses = spark.createDataFrame(
         [
