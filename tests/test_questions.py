@@ -36,3 +36,16 @@ CASES = [
 def test_matches_statement(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_growth_compounds_back_to_the_last_price(spark, request, which):
+    rows = q.top_monthly_growth_detail(spark, request.getfixturevalue(which)).collect()
+    checked = 0
+    for r in rows:
+        if r.cmgr is not None and r.cmgr == r.cmgr:
+            assert abs(r.first_day_price * (1 + r.cmgr) ** r.num_months - r.last_day_price) <= 1e-9 * max(
+                1.0, abs(r.last_day_price)
+            )
+            checked += 1
+    assert checked > 0
