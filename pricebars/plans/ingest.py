@@ -75,17 +75,16 @@ def decode_bars_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_bars(read_responses(spark, tables_dir))
 
 
-def outcomes(requests: DataFrame, responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:
-    """Final outcome of each validated request after retries and screening.
+def _timed_elements() -> F.Column:
+    return F.size(F.filter("_results", lambda e: F.try_variant_get(e, "$.t", "bigint").isNotNull()))
 
-    A request with a date problem keeps that reason; else it is 'accepted' if
-    any of its responses was, else it takes its latest response's reason, else
-    'no_response'. ``accepted_response_id`` is the latest accepted response.
-    Pass ``classified`` (from :func:`classify`) to reuse a screening already made.
-    """
-    screened = classify(distinct_responses(responses)) if classified is None else classified
-    accepted = F.when(F.col("reject_reason").isNull(), F.struct("received_at", "response_id"))
-    per_request = screened.groupBy("portfolio", "symbol").agg(
+
+def _outcomes(requests: DataFrame, classified: DataFrame) -> DataFrame:
+    accepted = F.when(
+        F.col("reject_reason").isNull(),
+        F.struct("received_at", "response_id", _timed_elements().alias("bars")),
+    )
+    per_request = classified.groupBy("portfolio", "symbol").agg(
         F.count(F.lit(1)).alias("responses"),
         F.max(accepted).alias("_acc"),
         F.max(F.struct("received_at", "response_id", "reject_reason")).alias("_latest"),
@@ -96,6 +95,7 @@ def outcomes(requests: DataFrame, responses: DataFrame, classified: DataFrame |
         F.col("_latest.reject_reason"),
         F.lit("no_response"),
     )
+    accepted_now = F.col("outcome") == "accepted"
     return (
         requests.join(per_request, ["portfolio", "symbol"], "left")
         .withColumn("outcome", outcome)
@@ -104,11 +104,22 @@ def outcomes(requests: DataFrame, responses: DataFrame, classified: DataFrame |
             "symbol",
             "outcome",
             F.coalesce(F.col("responses"), F.lit(0)).cast("long").alias("responses"),
-            F.when(F.col("outcome") == "accepted", F.col("_acc.response_id")).alias("accepted_response_id"),
+            F.when(accepted_now, F.col("_acc.response_id")).alias("accepted_response_id"),
+            F.when(accepted_now, F.col("_acc.bars")).alias("_chosen_bars"),
         )
     )
 
 
+def outcomes(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Final outcome of each validated request after retries and screening.
+
+    A request with a date problem keeps that reason; else it is 'accepted' if
+    any of its responses was, else it takes its latest response's reason, else
+    'no_response'. ``accepted_response_id`` is the latest accepted response.
+    """
+    return _outcomes(requests, classify(distinct_responses(responses))).drop("_chosen_bars")
+
+
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final outcome of every planned request after validation, retries and screening."""
     return outcomes(planned_requests(spark, tables_dir), read_responses(spark, tables_dir))
@@ -123,31 +134,26 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per current portfolio: requests made, accepted, failed, unanswered, and bars to store."""
+    """Per current portfolio: requests made, accepted, failed, unanswered, and bars to store.
+
+    Each request's chosen response and its count of timed elements come out
+    of one aggregate over the screened responses, so every body is parsed
+    once.
+    """
     current = current_portfolios(read_portfolios(spark, tables_dir))
-    responses = read_responses(spark, tables_dir)
-    classified = classify(distinct_responses(responses))
-    done = outcomes(validate_requests(plan_requests(current)), responses, classified)
+    classified = classify(distinct_responses(read_responses(spark, tables_dir)))
+    done = _outcomes(validate_requests(plan_requests(current)), classified)
     counts = done.groupBy("portfolio").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"),
         F.count(F.when(F.col("outcome").isin(*SCREEN_REASONS), 1)).alias("failed"),
         F.count(F.when(F.col("outcome") == "no_response", 1)).alias("missing"),
-    )
-    timed = F.size(F.filter("_results", lambda e: F.try_variant_get(e, "$.t", "bigint").isNotNull()))
-    chosen = done.where(F.col("accepted_response_id").isNotNull()).select(
-        F.col("accepted_response_id").alias("response_id")
-    )
-    bars = (
-        classified.join(chosen, "response_id", "left_semi")
-        .groupBy("portfolio")
-        .agg(F.sum(timed).cast("long").alias("bars"))
+        F.sum("_chosen_bars").cast("long").alias("bars"),
     )
     zero = F.lit(0).cast("long")
     return (
         current.select("portfolio", request_date_reason(F.col("start_date"), F.col("end_date")).alias("date_reason"))
         .join(counts, "portfolio", "left")
-        .join(bars, "portfolio", "left")
         .select(
             "portfolio",
             F.coalesce("requests", zero).alias("requests"),

@@ -9,6 +9,7 @@ job there and return the store read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,18 +50,23 @@ def refresh_portfolios(
     if requests_root:
         planned.write.mode("overwrite").parquet(requests_root)
     requests = planned.where(F.col("reject_reason").isNull())
-    classified = classify(distinct_responses(responses))
-    classified.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(quarantine_root)
-    accepted = classified.where(F.col("reject_reason").isNull()).join(
-        requests.select("portfolio", "symbol"), ["portfolio", "symbol"], "left_semi"
-    )
-    chosen = accepted.groupBy("portfolio", "symbol").agg(
-        F.max(F.struct("received_at", "response_id"))["response_id"].alias("response_id")
-    )
-    fresh = decode(accepted.join(chosen.select("response_id"), "response_id", "left_semi"))
-    overwrite_portfolios(fresh.where(F.col("t").isNotNull()).select(*BAR_COLUMNS), store_root)
+    # Bodies are parsed once and kept (spilling to disk) for both writes below;
+    # blocks lost with an executor are recomputed from the responses.
+    classified = classify(distinct_responses(responses)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classified.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(quarantine_root)
+        accepted = classified.where(F.col("reject_reason").isNull()).join(
+            requests.select("portfolio", "symbol"), ["portfolio", "symbol"], "left_semi"
+        )
+        chosen = accepted.groupBy("portfolio", "symbol").agg(
+            F.max(F.struct("received_at", "response_id"))["response_id"].alias("response_id")
+        )
+        fresh = decode(accepted.join(chosen.select("response_id"), "response_id", "left_semi"))
+        overwrite_portfolios(fresh.where(F.col("t").isNotNull()).select(*BAR_COLUMNS), store_root)
+    finally:
+        classified.unpersist()
 
 
 def upsert(new_bars: DataFrame, store_root: str, spark: SparkSession) -> None:
