@@ -18,7 +18,7 @@ from pricebars.sources.store import read_store
 from pricebars.sources.tables import read_bars
 from pricebars.sources.workspace import new_work_dir
 from pricebars.streaming.responses import (
-    DECODED_COLUMNS,
+    read_ingested,
     read_response_stream,
     seed_store,
     start_endpoint_prices,
@@ -42,7 +42,7 @@ def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream responses into an appended bar store; return the bars stored."""
     root = new_work_dir(spark, "stream-ingest")
     _finish(*start_ingest(_responses(spark, tables_dir), f"{root}/store", f"{root}/quarantine", f"{root}/state"))
-    return spark.read.parquet(f"{root}/store").select(*DECODED_COLUMNS)
+    return read_ingested(spark, f"{root}/store")
 
 
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ without losing or repeating work.
 Two kinds of state are used:
 
 * Appending and counting jobs must see each ``response_id`` once, so they
-  keep a ``dropDuplicates`` state of the ids seen (ids only, no bodies).
+  keep a ``dropDuplicates`` state of the ids seen (ids only, no bodies), and
+  write each micro-batch so that a replay replaces what it wrote.
 * Merging jobs (first/last prices, weekly endpoints, store upsert) need no
   such state: a replayed or re-delivered response merges to the same
   result, because the latest-landed rule and the ``max`` aggregates are
@@ -21,8 +22,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricebars import schemas
@@ -63,35 +66,48 @@ def _timed_bars(stream: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ ingest
 
+INGESTED = T.StructType([T.StructField("batch_id", T.LongType()), *schemas.BARS.fields, T.StructField("response_id", T.LongType())])
+
+
+def _replace_batch(df: DataFrame, root: str, *partitions: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(root)
+    )
+
 
 def start_ingest(
     stream: DataFrame, store_root: str, quarantine_root: str, checkpoint: str, available_now: bool = True
 ) -> list[StreamingQuery]:
     """Append decoded bars of accepted responses to a store, rejected ones to quarantine.
 
-    Both outputs use Spark's Parquet file sink, whose commit log makes each
-    micro-batch appear exactly once; readers of the folders see only
-    committed files. Each id is processed once, also across restarts.
+    One query parses each body once and keeps one id-dedupe state. Each
+    micro-batch writes its bars under ``batch_id=<id>/portfolio=<name>`` and
+    its rejects under ``batch_id=<id>``; a replayed batch replaces exactly
+    those partitions, so every response is stored once across restarts.
     """
     classified = classify(stream.dropDuplicates(["response_id"]))
-    bars = _trigger(
-        decode(classified)
-        .select(*DECODED_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy("portfolio")
-        .option("path", store_root)
-        .option("checkpointLocation", f"{checkpoint}/bars"),
-        available_now,
-    ).start()
-    rejected = _trigger(
-        classified.where(F.col("reject_reason").isNotNull())
-        .select(*QUARANTINE_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", quarantine_root)
-        .option("checkpointLocation", f"{checkpoint}/quarantine"),
-        available_now,
-    ).start()
-    return [bars, rejected]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tag = F.lit(batch_id).cast("long").alias("batch_id")
+            _replace_batch(decode(batch).select(tag, *DECODED_COLUMNS), store_root, "batch_id", "portfolio")
+            rejected = batch.where(F.col("reject_reason").isNotNull()).select(tag, *QUARANTINE_COLUMNS)
+            _replace_batch(rejected, quarantine_root, "batch_id")
+        finally:
+            batch.unpersist()
+
+    return [
+        _trigger(classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now).start()
+    ]
+
+
+def read_ingested(spark: SparkSession, store_root: str) -> DataFrame:
+    """Bars appended by :func:`start_ingest`, as decoded rows (symbols kept as text)."""
+    return spark.read.schema(INGESTED).parquet(store_root).select(*DECODED_COLUMNS)
 
 
 # ------------------------------------------------------------------ counts

@@ -10,6 +10,7 @@ import pytest
 
 from pricebars.streaming import jobs
 from pricebars.streaming.responses import (
+    read_ingested,
     read_response_stream,
     seed_store,
     start_endpoint_prices,
@@ -80,9 +81,7 @@ def test_restarts_neither_lose_nor_repeat(spark, odd_dir, tmp_path):
     run()
     run()
 
-    assert_same_rows(
-        spark.read.parquet(out["store"]).select(*jobs.DECODED_COLUMNS), odd_dir, jobs.STREAM_INGEST_RESPONSES_SQL
-    )
+    assert_same_rows(read_ingested(spark, out["store"]), odd_dir, jobs.STREAM_INGEST_RESPONSES_SQL)
     assert_same_rows(spark.read.parquet(out["counts"]).select("outcome", "responses"), odd_dir, jobs.STREAM_REJECT_COUNTS_SQL)
     assert_same_rows(
         spark.read.parquet(out["ends"]).select(
