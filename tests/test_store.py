@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebars.plans import store
 from pricebars.schemas import BARS
@@ -106,3 +107,15 @@ def test_symbols_stay_text_through_the_store(spark, tmp_path):
     got = read_store(spark, root).select("portfolio", "symbol").first()
     assert (got.portfolio, got.symbol) == ("0013", "0700")
     assert read_store(spark, root).schema["portfolio"].dataType.simpleString() == "string"
+
+
+def test_refresh_without_bars_leaves_the_store_untouched(spark, small_dir, tmp_path):
+    root = str(tmp_path / "store")
+    bars = spark.read.schema(BARS).parquet(f"{small_dir}/bars.parquet")
+    write_store(bars, root)
+    # Made-up responses for the test: every one is rejected, so nothing is refreshed.
+    portfolios = spark.read.parquet(f"{small_dir}/portfolios.parquet")
+    responses = spark.read.parquet(f"{small_dir}/responses.parquet").withColumn("status_code", F.lit(503))
+    store.refresh_portfolios(portfolios, responses, root, str(tmp_path / "q"))
+    after = read_store(spark, root)
+    assert after.exceptAll(bars).count() == 0 and bars.exceptAll(after).count() == 0
