@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "max_drawdown": risk.max_drawdown,
     "weekly_portfolio_value": valuation.weekly_portfolio_value,
     "refresh_ranges": ingest.refresh_ranges,
+    "refresh_gaps": ingest.refresh_gaps,
     "approx_weekly_return_quantiles": approx.approx_weekly_return_quantiles,
     "approx_active_symbols_by_month": approx.approx_active_symbols_by_month,
     "current_portfolios": ingest.current_portfolios_query,

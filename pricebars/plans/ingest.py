@@ -29,6 +29,7 @@ from pricebars.operators.requests import (
     validate_requests,
 )
 from pricebars.operators.responses import SCREEN_REASONS, classify, decode_bars, distinct_responses, screen
+from pricebars.plans.quality import series_gaps
 from pricebars.sources.tables import read_bars, read_portfolios, read_responses, read_universe
 
 # Portfolio date ranges broadcast to the bar scan up to this many portfolios.
@@ -272,6 +273,31 @@ def refresh_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("portfolio", "symbol", F.inline(pieces))
 
 
+def refresh_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holes inside each valid current request's range that a refresh should fill.
+
+    A hole is the run of days strictly between two neighbouring stored dates
+    more than four days apart (see ``bar_gaps``), clipped to the request's
+    defined range; ``days`` counts its calendar days. Together with
+    ``refresh_ranges`` this is everything a refresh still needs to download.
+    """
+    valid = planned_requests(spark, tables_dir).where(F.col("reject_reason").isNull()).select(
+        "portfolio",
+        "symbol",
+        parse_request_date(F.col("start_date")).alias("s"),
+        parse_request_date(F.col("end_date")).alias("e"),
+    )
+    gaps = series_gaps(read_bars(spark, tables_dir))
+    from_date = F.greatest(F.col("s"), F.date_add(F.col("gap_start"), 1))
+    to_date = F.least(F.col("e"), F.date_sub(F.col("gap_end"), 1))
+    return (
+        valid.join(gaps, ["portfolio", "symbol"])
+        .select("portfolio", "symbol", from_date.alias("from_date"), to_date.alias("to_date"))
+        .where(F.col("from_date") <= F.col("to_date"))
+        .withColumn("days", (F.datediff("to_date", "from_date") + 1).cast("int"))
+    )
+
+
 # ------------------------------------------------------------------- DuckDB
 
 CURRENT_SQL = """
@@ -476,3 +502,25 @@ WHERE f IS NOT NULL AND s <= least(e, CAST(f - INTERVAL 1 DAY AS DATE))
 UNION ALL
 SELECT portfolio, symbol, greatest(s, CAST(l + INTERVAL 1 DAY AS DATE)), e, 'after_stored' FROM j
 WHERE f IS NOT NULL AND greatest(s, CAST(l + INTERVAL 1 DAY AS DATE)) <= e"""
+
+REFRESH_GAPS_SQL = f"""
+WITH {CURRENT_SQL},
+valid AS (
+    SELECT v.portfolio, v.symbol, d.s_day AS s, d.e_day AS e
+    FROM validated v JOIN current_dates d USING (portfolio)
+    WHERE v.reject_reason IS NULL
+),
+days AS (SELECT DISTINCT portfolio, symbol, CAST(epoch_ms(t) AS DATE) AS d FROM bars WHERE t IS NOT NULL),
+pairs AS (
+    SELECT portfolio, symbol, lag(d) OVER (PARTITION BY portfolio, symbol ORDER BY d) AS gap_start, d AS gap_end
+    FROM days
+),
+gaps AS (SELECT * FROM pairs WHERE gap_end - gap_start > 4),
+clipped AS (
+    SELECT g.portfolio, g.symbol,
+           greatest(v.s, CAST(g.gap_start + INTERVAL 1 DAY AS DATE)) AS from_date,
+           least(v.e, CAST(g.gap_end - INTERVAL 1 DAY AS DATE)) AS to_date
+    FROM gaps g JOIN valid v USING (portfolio, symbol)
+)
+SELECT portfolio, symbol, from_date, to_date, CAST(to_date - from_date + 1 AS INTEGER) AS days
+FROM clipped WHERE from_date <= to_date"""

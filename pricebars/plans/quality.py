@@ -81,15 +81,14 @@ def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holes in each series: neighbouring stored dates more than four days apart.
+def series_gaps(bars: DataFrame) -> DataFrame:
+    """Neighbouring stored UTC dates of a series more than four days apart.
 
     Dates are de-duplicated by an aggregate first; the window then sees at most
     one row per calendar day of a series, whatever the copies or skew.
     """
     days = (
-        read_bars(spark, tables_dir)
-        .where(F.col("t").isNotNull())
+        bars.where(F.col("t").isNotNull())
         .select("portfolio", "symbol", utc_date(F.col("t")).alias("d"))
         .distinct()
     )
@@ -102,6 +101,11 @@ def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holes in each series: neighbouring stored dates more than four days apart."""
+    return series_gaps(read_bars(spark, tables_dir))
+
+
 def late_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows landed more than seven days after their series' first landing.
 

@@ -39,3 +39,9 @@ def test_matches_statement(spark, request, which, job, sql):
 def test_refresh_ranges_match_statement(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(ingest.refresh_ranges(spark, tables_dir), tables_dir, ingest.REFRESH_RANGES_SQL)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
+def test_refresh_gaps_match_statement(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(ingest.refresh_gaps(spark, tables_dir), tables_dir, ingest.REFRESH_GAPS_SQL)
