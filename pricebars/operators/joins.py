@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is split across tasks.
-HOT_ROWS = 20_000_000
+HOT_ROWS = 5_000_000
 # Number of tasks a hot key's rows are spread over.
 BUCKETS = 64
 
