@@ -35,15 +35,14 @@ def read_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_universe_csv(spark: SparkSession, path: str) -> DataFrame:
     """The symbol universe from a hand-kept CSV file with a header line.
 
-    The schema is declared, so ``0700`` is not read as a number and ``NA`` is
-    not read as null; a byte-order mark and CRLF line ends are accepted.
+    The schema is declared, so ``0700`` is not read as a number; only an empty
+    field is null, so ``NA`` stays a symbol. A byte-order mark, CRLF line ends
+    and quoted names holding commas or line breaks are accepted.
     """
     return (
         spark.read.schema(schemas.UNIVERSE)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .csv(path)
     )

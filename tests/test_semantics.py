@@ -240,10 +240,20 @@ def test_response_screening_and_decoding(spark):
 def test_universe_csv_keeps_symbols_as_text(spark, tmp_path):
     path = tmp_path / "stocks.csv"
     # Invented rows with the traits of a hand-kept sheet: BOM, CRLF, no final newline.
-    text = "﻿company_name,symbol\r\nBerkshire Hathaway,BRK.B\r\nMacy’s Inc,M\r\nTencent,0700\r\nNadir,NA"
+    text = (
+        "\ufeffcompany_name,symbol\r\nBerkshire Hathaway,BRK.B\r\nMacy’s Inc,M\r\nTencent,0700\r\n"
+        '"Acme, Inc.",ACME\r\n,EMPT\r\nNadir,NA'
+    )
     path.write_bytes(text.encode("utf-8"))
     got = [(r.company_name, r.symbol) for r in read_universe_csv(spark, str(path)).collect()]
-    assert got == [("Berkshire Hathaway", "BRK.B"), ("Macy’s Inc", "M"), ("Tencent", "0700"), ("Nadir", "NA")]
+    assert got == [
+        ("Berkshire Hathaway", "BRK.B"),
+        ("Macy’s Inc", "M"),
+        ("Tencent", "0700"),
+        ("Acme, Inc.", "ACME"),
+        (None, "EMPT"),
+        ("Nadir", "NA"),
+    ]
 
 
 def test_corrupt_times_give_null_calendar_fields(spark):
