@@ -3,6 +3,7 @@
     python -m pricebars list
     python -m pricebars run top_gainer --tables /data/market --out /data/out/top_gainer
     python -m pricebars run worst_week --tables /data/market --show 20
+    python -m pricebars report --tables /data/market --out /data/reports/latest
 
 Submit the same module with ``spark-submit`` on a cluster; the session then
 comes from the cluster's configuration.
@@ -25,6 +26,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    rep = sub.add_parser("report", help="write the four answers and their detail tables")
+    rep.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    rep.add_argument("--out", required=True, help="folder for the report tables")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -35,6 +39,13 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    if args.command == "report":
+        from pricebars.plans.report import write_report
+
+        spark = SparkSession.builder.appName("pricebars-report").getOrCreate()
+        write_report(spark, args.tables, args.out).show(truncate=False)
+        return 0
+
     spark = SparkSession.builder.appName(f"pricebars-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables)
     if args.out:

@@ -21,6 +21,7 @@ from pricebars.schemas import BAR_COLUMNS
 from pricebars.sources.store import overwrite_portfolios, read_store, rewrite_store, write_store
 from pricebars.sources.tables import read_bars, read_portfolios, read_responses
 from pricebars.sources.workspace import new_work_dir
+from pricebars.streaming.responses import read_ingested
 
 QUARANTINE_COLUMNS = ["response_id", "portfolio", "symbol", "status_code", "reject_reason", "received_at", "body"]
 
@@ -83,6 +84,16 @@ def upsert(new_bars: DataFrame, store_root: str, spark: SparkSession) -> None:
     rewrite_store(latest_bars(stored.unionByName(incoming)).select(*BAR_COLUMNS), store_root)
 
 
+def merge_ingested(spark: SparkSession, ingest_root: str, store_root: str) -> None:
+    """Fold bars appended by the streaming ingest into the bar store.
+
+    The appended rows keep every delivery; merging applies the newest-version
+    rule per bar, so running it again, or over overlapping batches, changes
+    nothing.
+    """
+    upsert(read_ingested(spark, ingest_root).select(*BAR_COLUMNS), store_root, spark)
+
+
 def compact(spark: SparkSession, store_root: str) -> None:
     """Rewrite the store into fewer, larger files with identical rows.
 

@@ -91,3 +91,19 @@ def test_restarts_neither_lose_nor_repeat(spark, odd_dir, tmp_path):
         jobs.STREAM_ENDPOINT_PRICES_SQL,
     )
     assert_same_rows(read_store(spark, out["upsert"]), odd_dir, jobs.STREAM_UPSERT_BARS_SQL)
+
+
+def test_ingested_bars_merge_into_the_store(spark, odd_dir, tmp_path):
+    from pricebars.plans.store import merge_ingested
+
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    _land(odd_dir, landing, 3)
+    ingest = str(tmp_path / "ingest")
+    for q in start_ingest(read_response_stream(spark, landing), ingest, str(tmp_path / "q"), str(tmp_path / "state")):
+        q.awaitTermination()
+    root = str(tmp_path / "store")
+    seed_store(read_bars(spark, odd_dir), root)
+    merge_ingested(spark, ingest, root)
+    merge_ingested(spark, ingest, root)
+    assert_same_rows(read_store(spark, root), odd_dir, jobs.STREAM_UPSERT_BARS_SQL)
