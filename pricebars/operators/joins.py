@@ -39,10 +39,16 @@ def join_per_key(
     row_count: str,
     salt_by: list[str | Column],
     how: str = "inner",
-    hot_rows: int = HOT_ROWS,
-    buckets: int = BUCKETS,
+    hot_rows: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` with ``summary`` (one row per key, ``row_count`` rows of it each)."""
+    """Join ``rows`` with ``summary`` (one row per key, ``row_count`` rows of it each).
+
+    ``hot_rows`` and ``buckets`` default to the module's ``HOT_ROWS`` and
+    ``BUCKETS`` at call time.
+    """
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
+    buckets = BUCKETS if buckets is None else buckets
     hot = summary.where(F.col(row_count) > hot_rows).select(*keys).withColumn("_hot", F.lit(True))
     fan = F.when(F.col("_hot"), F.lit(buckets)).otherwise(F.lit(1))
     salted_rows = (

@@ -30,3 +30,13 @@ def test_broadcast_only_when_counted_small(spark):
     df = spark.range(5)
     assert "broadcast" in broadcast_if_small(df, 10)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in broadcast_if_small(df, 3)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_late_bars_with_every_busy_series_split(spark, odd_dir, monkeypatch):
+    from pricebars.operators import joins
+    from pricebars.plans import quality
+    from tests.oracle import assert_same_rows
+
+    monkeypatch.setattr(joins, "HOT_ROWS", 50)
+    monkeypatch.setattr(joins, "BUCKETS", 5)
+    assert_same_rows(quality.late_bars(spark, odd_dir), odd_dir, quality.LATE_BARS_SQL)
