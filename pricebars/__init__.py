@@ -16,3 +16,4 @@ Layout:
 """
 
 __all__ = ["schemas", "functions", "sources", "operators", "plans", "streaming"]
+__version__ = "0.1.0"
