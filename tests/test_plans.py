@@ -88,3 +88,14 @@ def test_every_shuffle_is_pre_aggregated(spark, small_dir, name):
     assert children
     for child in children:
         assert "partial_" in child or "Partial" in child, child
+
+
+def test_command_line_writes_the_report(spark, small_dir, tmp_path):
+    from pricebars.__main__ import main
+    from pricebars.plans.report import REPORT_TABLES
+
+    out = str(tmp_path / "report")
+    assert main(["report", "--tables", small_dir, "--out", out]) == 0
+    assert spark.read.parquet(f"{out}/summary").count() > 0
+    for name in REPORT_TABLES:
+        assert spark.read.parquet(f"{out}/{name}").count() >= 0
