@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebars.llm.blocks import block_pairs
 from pricebars.llm.components import components
 from pricebars.llm.words import mix, text_slices, word_hashes
 from pricebars.sources.workspace import stage
@@ -214,14 +215,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = members.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = stage(members.withColumn("component", F.coalesce("component", "doc_id")), "minhash")
     mixed = members.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
-    open_members = members.join(mixed.where("low < high"), ["band", "key"])
-    open_members = open_members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks))
     sketches = full.mapInArrow(_sketches, "doc_id long, sketch binary")
-    # Every two blocks of a bucket meet in one group, and so does each with itself.
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
-    open_members = open_members.join(sketches, "doc_id").select("*", other)
-    open_members = open_members.withColumns({"block": F.least("own", "other"), "late": F.greatest("own", "other")})
+    open_members = members.join(mixed.where("low < high"), ["band", "key"]).join(sketches, "doc_id")
+    open_members = block_pairs(open_members, "n", "doc_id", BLOCK)
     rest = open_members.groupBy("band", "key", "block", "late").applyInArrow(_alike, "a long, b long")
     links = links.unionByName(_confirm(stage(rest, "minhash"), full))
     reached = components(links)
