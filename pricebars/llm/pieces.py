@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pricebars.llm.words import BASE, UNBASE, characters, gather, mix, powers, span_hashes, string_slices
 
@@ -197,7 +198,7 @@ def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
 
 def decode_pieces(encoded: DataFrame, path: str) -> DataFrame:
     """Add ``decoded``, exactly the text that ``ids`` came from."""
-    schema = encoded.schema.add("decoded", "string")
+    schema = StructType([*encoded.schema.fields, StructField("decoded", StringType())])
     return encoded.mapInArrow(_decode(path), schema)
 
 
