@@ -152,12 +152,12 @@ def text_digests(docs: DataFrame) -> DataFrame:
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are equal up to white space.
 
-    ``docs`` needs doc_id (long, unique, not null) and text; other columns are
-    ignored. Returns for every row doc_id, keep_id (the smallest doc_id with
+    ``docs`` needs doc_id (long, unique) and text; other columns and rows
+    without doc_id are ignored. Returns for every row doc_id, keep_id (the smallest doc_id with
     its text), group_size, kept (doc_id = keep_id) and text_sha256. Null,
     empty and missing texts are equal.
     """
-    digests = stage(text_digests(docs), "digests")
+    digests = stage(text_digests(docs.where("doc_id is not null")), "digests")
     groups = update_index(digests).where("group_size > 1")
     keep_id = F.coalesce("keep_id", "doc_id")
     return digests.join(groups, "digest", "left").select(

@@ -185,8 +185,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Link documents whose shingle sets have a similarity of 0.75 or more.
 
-    ``docs`` needs doc_id (long, unique, not null) and text; other columns are
-    ignored. Returns doc_id, n_shingles, component_id (the smallest doc_id
+    ``docs`` needs doc_id (long, unique) and text; other columns and rows
+    without doc_id are ignored. Returns doc_id, n_shingles, component_id (the smallest doc_id
     reachable by links, itself included) and kept (doc_id = component_id). A
     null, empty or blank text has no shingles and links with nothing.
 
@@ -196,7 +196,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     step: in buckets that still hold several components, members of different
     ones are compared by sketches, block by block. Full sets confirm each link.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
     found = stage(
         docs.mapInArrow(_documents, "doc_id long, n_shingles long, set_key binary, bands array<long>"), "minhash"
     )

@@ -217,8 +217,8 @@ def _packed(path: str, length: int, end: int) -> Callable[[Iterator[pa.RecordBat
 def pack(docs: DataFrame, path: str, length: int = LENGTH, end: int = END) -> DataFrame:
     """Pack all documents into sequences of ``length`` tokens.
 
-    ``docs`` needs doc_id (long, unique, not null) and text; other columns are
-    ignored and a null text is empty. ``path`` names the tokenizer's file,
+    ``docs`` needs doc_id (long) and text; other columns are ignored and a null
+    text is empty. ``path`` names the tokenizer's file,
     which every executor must have. Returns a row for each piece of a
     document: doc_id, start (tokens of the document before it), length,
     doc_tokens, sequence_id, offset in the sequence, and ids (little-endian

@@ -159,7 +159,7 @@ def _encode(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             first = 0
             for texts in string_slices(batch["text"], SLICE):
                 rows = batch.slice(first, len(texts))
-                ids, at = pieces(path).encode(texts, rows["doc_id"].to_numpy())
+                ids, at = pieces(path).encode(texts, rows["doc_id"].fill_null(0).to_numpy())
                 lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, "ids"])
                 first += len(texts)

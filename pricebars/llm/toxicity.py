@@ -71,7 +71,16 @@ def feature_values(texts: list[str], wanted: np.ndarray) -> np.ndarray:
     return np.minimum(1, whole + np.sqrt(20 * begun / np.maximum(sizes, 1)[:, None]))
 
 
-MARKS = [np.sort([text_features([word])[0][0] for word in words]) for words in KINDS.values()]
+MARKS = [np.array([text_features([word])[0][0] for word in words]) for words in KINDS.values()]
+
+
+def with_kinds(texts: list[str], wanted: np.ndarray) -> np.ndarray:
+    """The feature values, then for each kind of abuse whether the text has one of its words.
+
+    ``wanted`` includes those words.
+    """
+    values = feature_values(texts, wanted)
+    return np.hstack([values, *(values[:, np.isin(wanted, marks)].max(1, keepdims=True) for marks in MARKS)])
 
 
 def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,12 +98,10 @@ def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _examples(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, kinds = [], []
+            values = []
             for texts in string_slices(batch["text"]):
-                values += [x.tobytes() for x in feature_values(texts, wanted).astype(np.float32)]
-                kinds += np.stack([feature_values(texts, marks).any(1) for marks in MARKS], 1).tolist()
-            columns = [batch["toxic"], pa.array(values, pa.binary()), pa.array(kinds, pa.list_(pa.bool_()))]
-            yield pa.RecordBatch.from_arrays(columns, ["toxic", "features", "kinds"])
+                values += [x.tobytes() for x in with_kinds(texts, wanted).astype(np.float32)]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(values, pa.binary())], ["toxic", "features"])
 
     return run
 
@@ -133,10 +140,10 @@ class Chain:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """A probability for each text and step."""
-        x = feature_values(texts, self.wanted)
+        x = with_kinds(texts, self.wanted)
         for weights in self.steps:
             x = np.hstack([x, predict(weights, x)[:, None]])
-        return x[:, len(self.wanted) :]
+        return x[:, -len(self.steps) :]
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | None:
@@ -153,13 +160,12 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | N
     seen = rows.select("text", "toxic").mapInArrow(_seen, "feature long, n long, inside long")
     seen = seen.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("inside").alias("inside")).where("n > 2")
     best = seen.orderBy(strength.desc(), "feature").limit(FEATURES).toArrow()["feature"].to_numpy()
-    wanted = np.sort(best.astype(np.int64).view(np.uint64))
-    schema = "toxic int, features binary, kinds array<boolean>"
+    wanted = np.unique(np.concatenate([best.astype(np.int64).view(np.uint64), *MARKS]))
     found = rows.repartition(8, "doc_id").sortWithinPartitions("doc_id").select("text", "toxic")
-    found = found.mapInArrow(_examples(wanted), schema).toArrow()
+    found = found.mapInArrow(_examples(wanted), "toxic int, features binary").toArrow()
     x = np.frombuffer(b"".join(found["features"].to_pylist()), np.float32).reshape(len(found), -1).astype(float)
     toxic = found["toxic"].to_numpy() > 0
-    kinds = np.array(found["kinds"].to_pylist(), bool)
+    kinds = x[:, len(wanted) :] > 0
     return Chain(wanted, x, np.hstack([kinds & toxic[:, None], toxic[:, None]]))
 
 
@@ -175,7 +181,7 @@ def _scores(chain: Chain) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Probabilities of each kind of abuse and of toxicity for every document.
 
-    ``docs`` needs doc_id (long, unique, not null) and text, ``labels`` doc_id
+    ``docs`` needs doc_id (long) and text, ``labels`` doc_id
     and toxic (0 or 1); other columns and null labels are ignored. Adds
     ``toxic``, true where any of them is 0.5 or more, since every kind is toxic. A null text is empty; with no
     labelled document, nothing is toxic.

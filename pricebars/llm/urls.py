@@ -98,8 +98,8 @@ def judge_urls(pages: DataFrame, texts: DataFrame, rules: list[tuple[str, str]]
     ``pages`` needs page_id and url, ``texts`` a column text whose words tell
     how host names split; other columns are ignored. Returns page_id, host,
     path, rule, verdict (allow or block), words and blocked, the classifier's
-    probability. A url that is null or has no ``://`` has an empty host and
-    path. Equal probabilities allow.
+    probability. It learns from each distinct address once. A url that is null
+    or has no ``://`` has an empty host and path. Equal probabilities allow.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
 
@@ -110,9 +110,9 @@ def judge_urls(pages: DataFrame, texts: DataFrame, rules: list[tuple[str, str]]
     total = sum(known.values()) + 1
     known |= {word: max(known.get(word, 0), total / 1000) for word in UNWANTED}
     costs = {word: -math.log(n / (2 * total)) for word, n in known.items()}
-    schema = f"page_id {parts.schema['page_id'].dataType.simpleString()}, host string, path string, words array<string>"
     # A letter outside known words costs more than any word, so known words win where they cover a name.
-    found = parts.mapInArrow(_words(costs, math.log(4 * total)), schema)
+    split = _words(costs, math.log(4 * total))
+    found = parts.select("host", "path").distinct().mapInArrow(split, "host string, path string, words array<string>")
 
     # Learn which words go with the unwanted ones. One count each is added to words of either class.
     unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED)))
@@ -120,16 +120,17 @@ def judge_urls(pages: DataFrame, texts: DataFrame, rules: list[tuple[str, str]]
     seen = seen.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
     sums = seen.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()
     bad, good, size = (float(x or 0) for x in sums)
-    pages_bad, pages_all = found.agg(F.sum(unwanted.cast("long")), F.count("*")).first()
-    prior = math.log(((pages_bad or 0) + 1) / (pages_all - (pages_bad or 0) + 1))
+    some, every = found.agg(F.coalesce(F.sum(unwanted.cast("long")), F.lit(0)), F.count("*")).first()
+    prior = math.log((some + 1) / (every - some + 1))
     odds = F.log((F.col("bad") + 1) / (bad + size + 1)) - F.log((F.col("good") + 1) / (good + size + 1))
     odds = seen.select("word", odds.alias("odds"))
-    scores = found.select("page_id", F.explode("words").alias("word")).join(odds, "word")
-    scores = scores.groupBy("page_id").agg((F.sum("odds") + prior).alias("odds"))
+    scores = found.select("host", "path", F.explode("words").alias("word")).join(odds, "word")
+    scores = scores.groupBy("host", "path").agg((F.sum("odds") + prior).alias("odds"))
 
     rule = rule_of(F.col("host"), F.col("path"), rules)
     blocked = 1 / (1 + F.exp(-F.coalesce("odds", F.lit(prior))))
-    judged = found.join(scores, "page_id", "left").withColumns({"fit": rule, "blocked": blocked})
+    judged = parts.join(found.join(scores, ["host", "path"], "left"), ["host", "path"])
+    judged = judged.withColumns({"fit": rule, "blocked": blocked})
     verdict = F.coalesce("fit.verdict", F.when(F.col("blocked") > 0.5, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "words", "blocked")
 

@@ -88,8 +88,8 @@ def _links(group: pa.Table) -> pa.Table:
 def vector_links(vectors: DataFrame) -> DataFrame:
     """Link vectors of the same label whose cosine is 0.93 or more.
 
-    ``vectors`` needs vec_id (long, unique, not null), embedding (array of
-    numbers) and label; other columns are ignored. Returns for every row
+    ``vectors`` needs vec_id (long, unique), embedding (array of numbers) and
+    label; other columns and rows without vec_id are ignored. Returns for every row
     vec_id, n_links (rows linked directly), component_id (the smallest vec_id
     reachable by links, itself included) and kept (vec_id = component_id).
     Nothing links with a row whose label is null or whose vector is null,
@@ -97,7 +97,7 @@ def vector_links(vectors: DataFrame) -> DataFrame:
     of different sizes. Equal vectors are compared once and counted by their number.
     """
     number = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))  # one kind of zero
-    rows = vectors.select("vec_id", "label", number.alias("vector"))
+    rows = vectors.where("vec_id is not null").select("vec_id", "label", number.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumns({"usable": usable, "hash": F.xxhash64("vector")})
