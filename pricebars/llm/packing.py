@@ -31,7 +31,7 @@ END = 1
 #: Estimated cost of a piece: each token's own, and that of its attention to the piece's other tokens.
 LINEAR, QUADRATIC = 1.0, 1 / 1024
 #: Tokens that one task packs at a time.
-POOL = 1 << 21
+POOL = 1 << 20
 
 
 class WordTokenizer:
@@ -42,7 +42,9 @@ class WordTokenizer:
     English contractions, runs of letters, digits, and runs of other characters.
     """
 
-    SLOTS = 20
+    SLOTS = 19
+    #: Words encoded in one call, and ids remembered before all are forgotten.
+    CALL, POOL = 2048, 1 << 22
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -56,24 +58,28 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.keys = np.zeros(1 << self.SLOTS, np.uint64)
-        self.at = np.zeros(1 << self.SLOTS, np.int64)
-        self.sizes = np.zeros(1 << self.SLOTS, np.int64)
+        self.at = np.zeros(1 << self.SLOTS, np.int32)
+        self.sizes = np.zeros(1 << self.SLOTS, np.int32)
         self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode new words; where their ids begin in the pool, and how many they are."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], np.int64)
-        end = self.used + int(sizes.sum())
-        while end > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        self.pool[self.used : end] = np.fromiter((i for x in found for i in x), np.uint32, end - self.used)
-        at, self.used = self.used + np.cumsum(sizes) - sizes, end
-        return at, sizes
+        start, sizes = self.used, []
+        for first in range(0, len(words), self.CALL):
+            found = self.tokenizer.encode_batch_fast(words[first : first + self.CALL], add_special_tokens=False)
+            ids = [x.ids for x in found]
+            sizes += map(len, ids)
+            end = start + sum(sizes)
+            while end > len(self.pool):
+                self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
+            self.pool[self.used : end] = np.fromiter((i for x in ids for i in x), np.uint32, end - self.used)
+            self.used = end
+        sizes = np.array(sizes, np.int64)
+        return start + np.cumsum(sizes) - sizes, sizes
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's begin (one more at the end)."""
-        if self.used > 1 << 23:
+        if self.used > self.POOL:
             self.forget()
         # The final form of sigma depends on its neighbours in Python's lower(), not in the tokenizer's.
         texts = [unicodedata.normalize("NFC", x).replace("Σ", "σ").lower() for x in texts]
@@ -81,7 +87,7 @@ class WordTokenizer:
         starts, ends = word_spans(codes)
         hashes = span_hashes(codes, starts, ends)
         slots = (hashes >> np.uint64(64 - self.SLOTS)).astype(np.int64)
-        at, sizes = self.at[slots], self.sizes[slots]
+        at, sizes = self.at[slots].astype(np.int64), self.sizes[slots].astype(np.int64)
         if len(new := np.flatnonzero(self.keys[slots] != hashes)):
             _, first, same = np.unique(hashes[new], return_index=True, return_inverse=True)
             joined, first = "\n".join(texts) + "\n", new[first]
