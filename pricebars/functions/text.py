@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EDGE_SPACE = r"^\s+|\s+$"
-_LEADING_BOM = "^\ufeff"
+_NAME_EDGE = r"^[\s\ufeff]+|\s+$"
 
 
 def normalize_symbol(symbol: Column) -> Column:
@@ -20,4 +20,4 @@ def normalize_symbol(symbol: Column) -> Column:
 
 def clean_name(name: Column) -> Column:
     """Company name without a leading byte-order mark or surrounding white space."""
-    return F.regexp_replace(F.regexp_replace(name, _LEADING_BOM, ""), _EDGE_SPACE, "")
+    return F.regexp_replace(name, _NAME_EDGE, "")

@@ -30,11 +30,15 @@ def classify(responses: DataFrame) -> DataFrame:
     missing, null, not a number or not above 0. The count need not equal the
     array length.
     """
-    doc = F.try_parse_json(F.col("body"))
-    is_object = doc.isNotNull() & F.col("body").rlike(r"^\s*\{")
-    results = F.try_variant_get(doc, "$.results", "array<variant>")
-    count_type = F.schema_of_variant(F.variant_get(doc, "$.resultsCount", "variant"))
-    count = F.try_variant_get(doc, "$.resultsCount", "double")
+    # Parsing ignores what follows the first value. In brackets, a second value makes the text
+    # invalid or the array longer. The parsed text has a column of its own, so it is parsed once.
+    parsed = responses.withColumn("_doc", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
+    whole = F.size(F.try_variant_get("_doc", "$", "array<variant>")) == 1
+    is_object = F.coalesce(whole & F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$"), F.lit(False))
+    doc = F.col("_doc")
+    results = F.try_variant_get(doc, "$[0].results", "array<variant>")
+    count_type = F.schema_of_variant(F.variant_get(doc, "$[0].resultsCount", "variant"))
+    count = F.try_variant_get(doc, "$[0].resultsCount", "double")
     reason = (
         F.when(F.col("status_code") != 200, F.lit("bad_status"))
         .when(~is_object, F.lit("bad_json"))
@@ -44,19 +48,14 @@ def classify(responses: DataFrame) -> DataFrame:
             F.lit("bad_count"),
         )
     )
-    return responses.withColumn("_results", results).withColumn("reject_reason", reason)
+    return parsed.select(*responses.columns, results.alias("_results"), reason.alias("reject_reason"))
 
 
 def screen(responses: DataFrame) -> DataFrame:
     """Per distinct response: its outcome and, when accepted, its element count."""
-    return classify(distinct_responses(responses)).select(
-        "response_id",
-        "portfolio",
-        "symbol",
-        "status_code",
-        "reject_reason",
-        F.when(F.col("reject_reason").isNull(), F.size("_results")).cast("int").alias("result_count"),
-    )
+    count = F.when(F.col("reject_reason").isNull(), F.size("_results")).cast("int").alias("result_count")
+    outcomes = classify(responses).select("response_id", "portfolio", "symbol", "status_code", "reject_reason", count)
+    return distinct_responses(outcomes)  # after screening, so no body is shuffled
 
 
 def decode(classified: DataFrame) -> DataFrame:
@@ -66,12 +65,14 @@ def decode(classified: DataFrame) -> DataFrame:
     receipt time; missing or null fields give null, whole numbers read as
     doubles for prices and volume.
     """
-    elements = classified.where(F.col("reject_reason").isNull()).select(
+    # A null array gives no rows. A filter on the reason instead would parse each body again.
+    accepted = F.when(F.col("reject_reason").isNull(), F.col("_results"))
+    elements = classified.select(
         "response_id",
         "portfolio",
         "symbol",
         F.col("received_at").alias("landed_at"),
-        F.explode("_results").alias("_e"),
+        F.explode(accepted).alias("_e"),
     )
     fields = [F.try_variant_get(F.col("_e"), f"$.{name}", kind).alias(name) for name, kind in RESULT_FIELDS]
     return elements.select("response_id", "portfolio", "symbol", *fields, "landed_at")

@@ -13,6 +13,7 @@ from pricebars.functions.calendar import utc_date
 from pricebars.operators.dedupe import duplicate_bars, latest_version
 from pricebars.operators.joins import join_per_key
 from pricebars.sources.tables import read_bars
+from pricebars.sources.workspace import stage
 
 # A weekend plus a one-day holiday leaves four days between bars; more is a hole.
 GAP_DAYS = 4
@@ -116,6 +117,7 @@ def late_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = bars.groupBy("portfolio", "symbol").agg(
         F.min("landed_at").alias("first_landed"), F.count(F.lit(1)).alias("_rows")
     )
+    first = stage(first, "late-bars")  # used twice: to find hot series and to join
     delay_us = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("first_landed"))
     rows = bars.select("portfolio", "symbol", "t", "c", "landed_at")
     return (

@@ -18,7 +18,7 @@ from pricebars.operators.requests import current_portfolios, plan_requests, vali
 from pricebars.operators.responses import classify, decode, decode_bars, distinct_responses
 from pricebars.plans.ingest import SCREENED_SQL, CURRENT_SQL, DECODE_BARS_SQL
 from pricebars.schemas import BAR_COLUMNS
-from pricebars.sources.store import overwrite_portfolios, read_store, rewrite_store, write_store
+from pricebars.sources.store import merge_bars, open_store, overwrite_portfolios, read_store, rewrite_store, write_store
 from pricebars.sources.tables import read_bars, read_portfolios, read_responses
 from pricebars.sources.workspace import new_work_dir
 from pricebars.streaming.responses import read_ingested
@@ -73,15 +73,11 @@ def refresh_portfolios(
 def upsert(new_bars: DataFrame, store_root: str, spark: SparkSession) -> None:
     """Merge ``new_bars`` into the store, keeping the newest version of each bar.
 
-    Only portfolios receiving new rows are rewritten: their stored rows are
-    read (the join prunes other portfolios' partitions), merged with the new
-    ones by the latest-landed rule and written back in place. Bars found only
-    in the store stay; a rerun with the same rows changes nothing.
+    Only portfolios receiving new rows are read, merged by the latest-landed
+    rule and rewritten. Bars found only in the store stay; a rerun with the
+    same rows, also after a stop at any point, changes nothing.
     """
-    incoming = new_bars.where(F.col("t").isNotNull()).select(*BAR_COLUMNS)
-    touched = incoming.select("portfolio").distinct()
-    stored = read_store(spark, store_root).join(touched, "portfolio", "left_semi")
-    rewrite_store(latest_bars(stored.unionByName(incoming)).select(*BAR_COLUMNS), store_root)
+    merge_bars(spark, new_bars, store_root, latest_bars)
 
 
 def merge_ingested(spark: SparkSession, ingest_root: str, store_root: str) -> None:
@@ -97,11 +93,10 @@ def merge_ingested(spark: SparkSession, ingest_root: str, store_root: str) -> No
 def compact(spark: SparkSession, store_root: str) -> None:
     """Rewrite the store into fewer, larger files with identical rows.
 
-    Rows are staged as Parquet first so the rewrite does not read the files it
-    replaces; dynamic partition overwrite then swaps each portfolio's files
-    only after the new ones are complete.
+    All rows are staged before any file is replaced, so a run after a stop
+    finds every one of them.
     """
-    rewrite_store(read_store(spark, store_root), store_root)
+    rewrite_store(open_store(spark, store_root), store_root)
 
 
 def _working_store(spark: SparkSession, tables_dir: str, job: str, bars: DataFrame | None = None) -> str:

@@ -20,30 +20,36 @@ def daily_value(bars: DataFrame, stake: float = STAKE) -> DataFrame:
     carried forward after its last bar. Instead of pairing every day with
     every symbol, each bar emits the change it makes to the position's value,
     ``shares * (close - previous close)``; a day's value is then the running
-    sum of changes up to that day. The per-series window holds one row per
+    sum of changes up to that day, or NaN while a symbol's latest close is not
+    a finite number. The per-series window holds one row per
     stored day and the per-portfolio window one row per distinct day, so both
     stay bounded by the calendar rather than by the table's size or skew.
     """
     one = latest_bars(bars.select(*PRICE_COLUMNS)).select("portfolio", "symbol", "t", "c")
     series = Window.partitionBy("portfolio", "symbol").orderBy("t")
-    shares = shares_bought(F.first("c").over(series), stake)
-    prev_close = F.last("c", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
-    steps = one.select(
+    amount = shares_bought(F.first("c").over(series), stake) * F.col("c")
+    worth = one.select("portfolio", "symbol", "t", amount.alias("amount"), F.row_number().over(series).alias("nth"))
+    before = F.last("amount", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    steps = worth.withColumn("before", before)
+    # NaN or infinity would stay in a running sum for good, so such amounts are counted beside it.
+    finite = lambda name: F.when(F.abs(name) < float("inf"), F.col(name)).otherwise(0.0)
+    odd = lambda name: (~F.coalesce(F.abs(name) < float("inf"), F.lit(True))).cast("int")
+    steps = steps.select(
         "portfolio",
         "t",
-        F.when(F.col("c").isNotNull(), shares * (F.col("c") - F.coalesce(prev_close, F.lit(0.0)))).alias(
-            "delta"
-        ),
-        F.when((F.row_number().over(series) == 1) & shares.isNotNull(), 1).otherwise(0).alias("start"),
+        F.when(F.col("amount").isNotNull(), finite("amount") - finite("before")).alias("delta"),
+        F.when(F.col("amount").isNotNull(), odd("amount") - odd("before")).alias("odd"),
+        F.when((F.col("nth") == 1) & F.col("amount").isNotNull(), 1).otherwise(0).alias("start"),
     )
-    per_day = steps.groupBy("portfolio", "t").agg(F.sum("delta").alias("delta"), F.sum("start").alias("starts"))
+    per_day = steps.groupBy("portfolio", "t").agg(*(F.sum(x).alias(x) for x in ("delta", "odd", "start")))
     timeline = Window.partitionBy("portfolio").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    value = F.when(F.sum("odd").over(timeline) > 0, float("nan")).otherwise(F.sum("delta").over(timeline))
     return per_day.select(
         "portfolio",
         "t",
         utc_date(F.col("t")).alias("date"),
-        F.sum("delta").over(timeline).alias("value"),
-        F.sum("starts").over(timeline).cast("long").alias("symbols_held"),
+        value.alias("value"),
+        F.sum("start").over(timeline).cast("long").alias("symbols_held"),
     )
 
 

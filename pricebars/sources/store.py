@@ -1,33 +1,46 @@
 """The bar store: Parquet files partitioned by portfolio.
 
-``<root>/portfolio=<name>/part-*.parquet`` holds one portfolio's bars, sorted
-by symbol and time. Writes replace whole portfolio partitions with Spark's
-dynamic partition overwrite, whose commit moves the new files in only after
-all of them are written, so a rerun of a stopped job leaves the same store.
+``<root>/portfolio=<name>/part-*.parquet`` holds one portfolio's bars. Its
+files follow each other in order of symbol and time. Writes replace whole
+portfolio folders by dynamic partition overwrite, whose commit deletes a
+folder before it moves the new one in. A rewrite of stored rows is therefore
+staged completely inside the store first, under ``_rewrites``. If a job stops
+between the two steps, the next one finds the staged rows and finishes.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricebars import schemas
-from pricebars.sources.workspace import stage
+from pricebars.operators.joins import broadcast_if_small
+
+REWRITES = "_rewrites"
+# Names of portfolios to broadcast at most.
+TOUCHED_BROADCAST_ROWS = 100_000
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """All bars of the store at ``root``, with the declared bar schema."""
-    return spark.read.schema(schemas.BARS).parquet(root).select(*schemas.BAR_COLUMNS)
+    return named_portfolios(spark.read.schema(schemas.BARS).parquet(root)).select(*schemas.BAR_COLUMNS)
+
+
+def named_portfolios(rows: DataFrame) -> DataFrame:
+    """Rows of a folder per portfolio. A folder name can't be empty: Spark reads an empty name back as null."""
+    return rows.withColumn("portfolio", F.coalesce("portfolio", F.lit("")))
 
 
 def _layout(bars: DataFrame) -> DataFrame:
-    # REBALANCE lets adaptive execution coalesce small portfolios into one task
-    # and split a hot one over several, so files come out near the advisory
-    # size; each task then sorts its rows by symbol and time.
-    return (
-        bars.select(*schemas.BAR_COLUMNS)
-        .hint("rebalance", "portfolio")
-        .sortWithinPartitions("portfolio", "symbol", "t")
-    )
+    # Ranges keep a portfolio that needs several files in order across them.
+    # Adaptive execution joins neighbouring ranges up to the advisory size.
+    order = ["portfolio", "symbol", "t"]
+    return bars.select(*schemas.BAR_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_store(bars: DataFrame, root: str, mode: str = "errorifexists") -> None:
@@ -39,22 +52,67 @@ def overwrite_portfolios(bars: DataFrame, root: str) -> None:
     """Replace exactly the portfolios present in ``bars``; others stay as they are.
 
     Symbols a replaced portfolio no longer has disappear with its old files.
-    ``bars`` must not be read from ``root`` itself unless its lineage was cut
-    first (see :func:`rewrite_store`).
+    ``bars`` must not be read from ``root`` itself (see :func:`rewrite_store`).
+    """
+    overwrite_folders(_layout(bars), root)
+
+
+def overwrite_folders(rows: DataFrame, root: str) -> None:
+    """Replace the folders of the portfolios in ``rows``."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("portfolio").parquet(root)
+
+
+Writer = Callable[[DataFrame, str], None]
+
+
+def rewrite(rows: DataFrame, root: str, write: Writer = overwrite_folders) -> None:
+    """Replace the portfolios of ``rows``, which may be derived from ``root``, and survive a stop.
+
+    Call :func:`finish_rewrites` before reading the rows that go into ``rows``.
     """
-    (
-        _layout(bars)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("portfolio")
-        .parquet(root)
-    )
+    spark, path = rows.sparkSession, f"{root}/{REWRITES}/{time.time_ns():020d}"
+    rows.write.parquet(path)
+    write(spark.read.schema(rows.schema).parquet(path), root)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)  # written above
+
+
+def finish_rewrites(spark: SparkSession, root: str, schema: StructType, write: Writer = overwrite_folders) -> None:
+    """Write the rows that an earlier, stopped rewrite had staged completely; mark them as applied."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = new_path(f"{root}/{REWRITES}")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    left = files.listStatus(folder) if files.exists(folder) else []
+    for path in sorted(x.getPath().toString() for x in left):
+        applied = new_path(f"{path}/_APPLIED")
+        if files.exists(new_path(f"{path}/_SUCCESS")) and not files.exists(applied):
+            write(spark.read.schema(schema).parquet(path), root)
+            files.create(applied).close()
+
+
+def open_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store's bars for a job that will rewrite them, after finishing a stopped rewrite."""
+    finish_rewrites(spark, root, schemas.BARS, overwrite_portfolios)
+    return read_store(spark, root)
 
 
 def rewrite_store(bars: DataFrame, root: str) -> None:
-    """Replace the portfolios of ``bars``, which may be derived from ``root``.
+    """Replace the portfolios of ``bars``, which may come from :func:`open_store`."""
+    rewrite(bars.select(*schemas.BARS.fieldNames()), root, overwrite_portfolios)
+
+
+def merge_bars(spark: SparkSession, incoming: DataFrame, root: str, latest: Callable[[DataFrame], DataFrame]) -> None:
+    """Add bars to the store; ``latest`` picks the version of each bar that stays.
 
-    The rows are first staged as Parquet in the session's checkpoint folder,
-    so the write no longer reads the files it replaces.
+    Only the portfolios that receive bars are read and rewritten. Their names
+    are broadcast unless there are very many, which lets Spark skip all other
+    folders.
     """
-    overwrite_portfolios(stage(bars, "store-rewrite"), root)
+    incoming = incoming.where("t is not null").select(*schemas.BAR_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = broadcast_if_small(incoming.select("portfolio").distinct(), TOUCHED_BROADCAST_ROWS)
+        stored = open_store(spark, root).join(touched, "portfolio", "left_semi")
+        rewrite_store(latest(stored.unionByName(incoming)), root)
+    finally:
+        incoming.unpersist()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricebars.plans.ingest import DECODE_BARS_SQL, SCREENED_SQL
 from pricebars.plans.store import UPSERT_BARS_SQL
-from pricebars.sources.store import read_store
+from pricebars.sources.store import named_portfolios, read_store
 from pricebars.sources.tables import read_bars
 from pricebars.sources.workspace import new_work_dir
 from pricebars.streaming.responses import (
@@ -30,7 +30,8 @@ from pricebars.streaming.responses import (
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_response_stream(spark, tables_dir, file_glob="responses.parquet")
+    # As a pattern, the path may name one file or a folder of them.
+    return read_response_stream(spark, f"{tables_dir}/responses.parque[t]")
 
 
 def _finish(*queries) -> None:
@@ -38,6 +39,12 @@ def _finish(*queries) -> None:
         q.awaitTermination()
 
 
+def _read_merged(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """A merged table with ``portfolio`` first. Folder names would be read as numbers without declared columns."""
+    table = named_portfolios(spark.read.schema(columns).parquet(path))
+    return table.select("portfolio", *[name for name in table.columns if name != "portfolio"])
+
+
 def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream responses into an appended bar store; return the bars stored."""
     root = new_work_dir(spark, "stream-ingest")
@@ -56,18 +63,17 @@ def stream_endpoint_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream responses into per-series first and last prices; return the table."""
     root = new_work_dir(spark, "stream-endpoints")
     _finish(start_endpoint_prices(spark, _responses(spark, tables_dir), f"{root}/ends", f"{root}/state"))
-    return spark.read.parquet(f"{root}/ends").select(
-        "portfolio", "symbol", "first_t", "last_t", "first_day_price", "last_day_price"
-    )
+    columns = "portfolio string, symbol string, first_t long, last_t long, first_day_price double, last_day_price double"
+    return _read_merged(spark, f"{root}/ends", columns)
 
 
 def stream_weekly_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream responses into weekly first/last prices per series; return the table."""
     root = new_work_dir(spark, "stream-weekly")
     _finish(start_weekly_endpoints(spark, _responses(spark, tables_dir), f"{root}/weeks", f"{root}/state"))
-    return spark.read.parquet(f"{root}/weeks").select(
-        "portfolio", "symbol", "week_year", "week", "first_day_price", "last_day_price", "percentage_change"
-    )
+    columns = "portfolio string, symbol string, week_year int, week int, "
+    columns += "first_day_price double, last_day_price double, percentage_change double"
+    return _read_merged(spark, f"{root}/weeks", columns)
 
 
 def stream_upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

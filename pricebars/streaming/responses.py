@@ -33,8 +33,16 @@ from pricebars.functions.metrics import pct_change
 from pricebars.operators.calendar import with_periods
 from pricebars.operators.dedupe import latest_bars
 from pricebars.operators.endpoints import first_version, last_version
+from pricebars.operators.joins import broadcast_if_small
 from pricebars.operators.responses import classify, decode
-from pricebars.sources.store import overwrite_portfolios, read_store, write_store
+from pricebars.sources.store import (
+    TOUCHED_BROADCAST_ROWS,
+    finish_rewrites,
+    merge_bars,
+    named_portfolios,
+    rewrite,
+    write_store,
+)
 from pricebars.sources.workspace import stage
 
 QUARANTINE_COLUMNS = ["response_id", "portfolio", "symbol", "status_code", "reject_reason", "received_at", "body"]
@@ -44,13 +52,10 @@ DECODED_COLUMNS = ["response_id", *schemas.BAR_COLUMNS]
 def read_response_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Responses landing in ``folder`` (optionally only files matching ``file_glob``)."""
+    """Responses landing in ``folder``, which may be a pattern."""
     reader = spark.readStream.schema(schemas.RESPONSES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -107,7 +112,7 @@ def start_ingest(
 
 def read_ingested(spark: SparkSession, store_root: str) -> DataFrame:
     """Bars appended by :func:`start_ingest`, as decoded rows (symbols kept as text)."""
-    return spark.read.schema(INGESTED).parquet(store_root).select(*DECODED_COLUMNS)
+    return named_portfolios(spark.read.schema(INGESTED).parquet(store_root)).select(*DECODED_COLUMNS)
 
 
 # ------------------------------------------------------------------ counts
@@ -144,16 +149,13 @@ def _merge_updates(spark: SparkSession, table_root: str, keys: list[str]) -> Cal
     """foreachBatch writer that replaces updated keys' rows in a portfolio-partitioned table."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        touched = batch.select("portfolio").distinct()
-        old = spark.read.schema(batch.schema).parquet(table_root).join(touched, "portfolio", "left_semi")
+        # The batch ends a stateful aggregation. Written once, it does not run again for each use.
+        batch = stage(batch, "stream-merge")
+        finish_rewrites(spark, table_root, batch.schema)
+        touched = broadcast_if_small(batch.select("portfolio").distinct(), TOUCHED_BROADCAST_ROWS)
+        old = named_portfolios(spark.read.schema(batch.schema).parquet(table_root)).join(touched, "portfolio", "left_semi")
         kept = old.join(batch.select(*keys), keys, "left_anti")
-        merged = stage(kept.unionByName(batch), "stream-merge")
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("portfolio")
-            .parquet(table_root)
-        )
+        rewrite(kept.select(*batch.columns).unionByName(batch), table_root)
 
     return merge
 
@@ -232,16 +234,13 @@ def start_upsert(
     classified = classify(stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_root}/batch={batch_id}")
-        incoming = decode(batch).where(F.col("t").isNotNull()).select(*schemas.BAR_COLUMNS)
-        touched = incoming.select("portfolio").distinct()
-        stored = read_store(spark, store_root).join(touched, "portfolio", "left_semi")
-        merged = stage(latest_bars(stored.unionByName(incoming)).select(*schemas.BAR_COLUMNS), "stream-upsert")
-        overwrite_portfolios(merged, store_root)
-        batch.unpersist()
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rejected = batch.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+            rejected.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+            merge_bars(spark, decode(batch), store_root, latest_bars)
+        finally:
+            batch.unpersist()
 
     return _trigger(
         classified.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now
