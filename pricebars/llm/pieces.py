@@ -26,7 +26,7 @@ MARK, LONGEST = 0x2581, 64
 #: A piece's probability falls with its rank r in the vocabulary as 1 / (r + SHIFT).
 SHIFT = 100.0
 #: Characters handled at once.
-SLICE = 1 << 18
+SLICE = 1 << 19
 
 
 class Pieces:
@@ -83,13 +83,14 @@ class Pieces:
         run = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(codes)), out=run[1:])
         back = powers(UNBASE, len(codes) + 1)
-        pieces, weights = np.full((len(where), self.longest), -1), np.zeros((len(where), self.longest))
+        pieces, weights = np.full((len(where), self.longest), -1, np.int32), np.zeros((len(where), self.longest))
         for size in range(1, self.longest + 1):
             ends = np.flatnonzero(inside >= size - 1)
             first = where[ends] - size + 1
             found = self.find(mix((run[where[ends] + 1] - run[first]) * back[first]))
-            pieces[ends, size - 1] = found
-            weights[ends, size - 1] = np.where(found >= 0, self.weights[found], 0)
+            hit = np.flatnonzero(found >= 0)
+            pieces[ends[hit], size - 1] = found[hit]
+            weights[ends[hit], size - 1] = self.weights[found[hit]]
         before = np.ones(len(where) + len(sizes))  # sums of all ways to reach a place; each word begins with 1
         first = begins + np.arange(len(sizes))
         for end in range(int(sizes.max(initial=0))):
