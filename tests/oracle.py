@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("bars", "responses", "portfolios", "universe")
+TABLES = ("bars", "responses", "portfolios", "universe", "documents")
 
 
 def duck_rows(tables_dir: str, sql: str):
