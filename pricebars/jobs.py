@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebars.plans import approx, bars, ingest, quality, questions, report, risk, store, universe, valuation
+from pricebars.plans import approx, bars, ingest, periods, quality, questions, report, risk, store, universe, valuation
 from pricebars.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -77,10 +77,19 @@ JOBS: dict[str, Job] = {
     "stream_weekly_endpoints": streams.stream_weekly_endpoints,
     "stream_upsert_bars": streams.stream_upsert_bars,
     "portfolio_report": report.portfolio_report,
+    "market_year_report": report.market_year_report,
+    "period_bars": periods.period_bars,
+    "rebalanced_portfolio_value": periods.rebalanced_portfolio_value,
+    "risk_against_market": risk.risk_against_market,
+    "refresh_preview": store.refresh_preview,
+    "refresh_and_report": store.refresh_and_report,
 }
 
 # Jobs that write a working store or run a stream before returning.
 WRITING_JOBS = {
+    "period_bars",
+    "refresh_and_report",
+    "refresh_preview",
     "export_portfolios",
     "dedupe_bars",
     "upsert_bars",

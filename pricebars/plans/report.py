@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.functions.calendar import day_bounds_ms
+from pricebars.functions.calendar import day_bounds_ms, utc_date
 from pricebars.functions.metrics import cmgr, months_between_dates, pct_change, shares_bought
 from pricebars.operators.calendar import with_periods
 from pricebars.operators.endpoints import PRICE_COLUMNS, first_version, last_version
@@ -26,6 +26,7 @@ from pricebars.operators.metrics import (
     with_shares_bought,
 )
 from pricebars.operators.ranking import best_per_group, worst_per_group
+from pricebars.operators.universe import normalize_universe
 from pricebars.plans.questions import (
     BUY_AND_HOLD_SQL,
     GROWTH_END,
@@ -35,7 +36,7 @@ from pricebars.plans.questions import (
     WEEK,
     WORST_WEEK_SQL,
 )
-from pricebars.sources.tables import read_bars
+from pricebars.sources.tables import read_bars, read_universe
 
 REPORT_TABLES = [
     "top_gainer",
@@ -48,13 +49,32 @@ REPORT_TABLES = [
     "worst_week_detail",
 ]
 _SERIES = ["portfolio", "symbol"]
-
-
-def weekly_extremes(bars: DataFrame, start=GROWTH_START, end=GROWTH_END) -> DataFrame:
-    """Per series and ISO week: first and last bar, overall and inside ``start..end``."""
+#: Columns of the summary, and their names where a row holds the answers only.
+ANSWERS = {
+    "top_gainer": "gainer",
+    "top_gainer_pct": "gainer_change",
+    "portfolio_value": "portfolio_value",
+    "symbols_valued": "symbols_valued",
+    "top_growth_symbol": "grower",
+    "top_growth_cmgr": "cmgr",
+    "worst_week_symbol": "loser",
+    "worst_week_year": "week_year",
+    "worst_week": "week",
+    "worst_week_pct": "loser_change",
+}
+
+
+def weekly_extremes(
+    bars: DataFrame, start=GROWTH_START, end=GROWTH_END, in_range: F.Column | None = None
+) -> DataFrame:
+    """Per series and ISO week: first and last bar, overall and inside ``start..end``.
+
+    ``in_range`` replaces that range by a condition on the bar.
+    """
     lo, hi = day_bounds_ms(start, end)
     timed = with_periods(bars.where(F.col("t").isNotNull()).select(*PRICE_COLUMNS), WEEK)
-    in_range = (F.col("t") >= F.lit(lo)) & (F.col("t") < F.lit(hi))
+    if in_range is None:
+        in_range = (F.col("t") >= F.lit(lo)) & (F.col("t") < F.lit(hi))
     first, last = first_version(), last_version()
     return timed.groupBy(*_SERIES, *WEEK).agg(
         F.max(first).alias("_first"),
@@ -106,9 +126,13 @@ def _rankable(metric: F.Column) -> F.Column:
     return metric.isNotNull() & ~F.isnan(metric)
 
 
-def report_summary(weekly: DataFrame, start=GROWTH_START, end=GROWTH_END) -> DataFrame:
+def report_summary(
+    weekly: DataFrame, start=GROWTH_START, end=GROWTH_END, skip_nan: bool = False
+) -> DataFrame:
     """One row per portfolio with bars: the four answers side by side.
 
+    With ``skip_nan``, a position whose value is NaN does not count.
+
     A straight pipeline of aggregates: the weekly rows roll up per series,
     keeping the series' worst week, and the series roll up per portfolio.
     Each pick is the minimum of a struct led by the metric and the tie-break
@@ -130,6 +154,8 @@ def report_summary(weekly: DataFrame, start=GROWTH_START, end=GROWTH_END) -> Dat
     gain = pct_change(first, last)
     growth = cmgr(F.col("_rfirst.p"), F.col("_rlast.p"), months_between_dates(start, end))
     value = shares_bought(first) * last
+    if skip_nan:
+        value = F.when(_rankable(value), value)
     answers = series.groupBy("portfolio").agg(
         F.min(F.when(_rankable(gain), F.struct((-gain).alias("k"), F.col("symbol"), gain.alias("v")))).alias("_gain"),
         F.sum(value).alias("portfolio_value"),
@@ -185,6 +211,25 @@ def portfolio_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_summary(weekly_extremes(read_bars(spark, tables_dir)))
 
 
+def market_years(bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Per calendar year, the four answers for one portfolio of all listed companies.
+
+    A symbol's bars are pooled over all portfolios. Growth is measured over
+    January to June of each year.
+    """
+    listed = bars.join(normalize_universe(universe).select("symbol"), "symbol", "left_semi")
+    day = utc_date(F.col("t"))
+    yearly = listed.withColumn("portfolio", F.year(day)).where(F.col("portfolio").isNotNull())
+    return report_summary(weekly_extremes(yearly, in_range=F.month(day) <= 6), skip_nan=True).select(
+        F.col("portfolio").alias("year"), *[F.col(old).alias(new) for old, new in ANSWERS.items()]
+    )
+
+
+def market_year_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar year, the four answers for all companies of the universe as one portfolio."""
+    return market_years(read_bars(spark, tables_dir), read_universe(spark, tables_dir))
+
+
 PORTFOLIO_REPORT_SQL = f"""
 WITH gain AS ({TOP_GAINER_SQL}),
 hold AS ({BUY_AND_HOLD_SQL}),

@@ -48,6 +48,37 @@ def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drawdowns(read_bars(spark, tables_dir))
 
 
+def market_risk(bars: DataFrame) -> DataFrame:
+    """Per symbol, the volatility of its daily returns and their beta to the market's.
+
+    Bars are pooled over all portfolios. A return needs a price on the market's
+    day just before; the market's return is the mean over all symbols. The
+    window over days holds one row per trading day, whatever the store's size.
+    """
+    pooled = latest_bars(bars.select("symbol", "t", "c", "landed_at"), ("symbol", "t"))
+    priced = pooled.where("c > 0 and c < double('infinity')").select("symbol", "t", "c")
+    days = priced.select("t").distinct().withColumn("day_before", F.lag("t").over(Window.orderBy("t")))
+    before = F.lag(F.struct("t", "c")).over(Window.partitionBy("symbol").orderBy("t"))
+    returns = (
+        priced.withColumn("before", before)
+        .join(days, "t")
+        .where("before.t = day_before")
+        .select("symbol", "t", (F.col("c") / F.col("before.c") - 1).alias("own"))
+    )
+    market = returns.groupBy("t").agg(F.avg("own").alias("market"))
+    beta = F.covar_samp("own", "market") / F.var_samp("market")
+    return returns.join(market, "t").groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.stddev_samp("own").alias("volatility"),
+        F.when(F.min("market") < F.max("market"), beta).alias("beta"),
+    )
+
+
+def risk_against_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, how strongly its price swings, alone and with the whole market."""
+    return market_risk(read_bars(spark, tables_dir))
+
+
 MAX_DRAWDOWN_SQL = f"""
 WITH {LATEST_BARS_SQL},
 priced AS (SELECT portfolio, symbol, t, c FROM latest WHERE c IS NOT NULL),

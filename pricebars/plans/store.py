@@ -13,14 +13,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebars.operators.calendar import filter_dates
 from pricebars.operators.dedupe import latest_bars
 from pricebars.operators.requests import current_portfolios, plan_requests, validate_requests
 from pricebars.operators.responses import classify, decode, decode_bars, distinct_responses
 from pricebars.plans.ingest import SCREENED_SQL, CURRENT_SQL, DECODE_BARS_SQL
+from pricebars.plans.questions import GROWTH_END, GROWTH_START
+from pricebars.plans.report import ANSWERS, report_summary, weekly_extremes
 from pricebars.schemas import BAR_COLUMNS
 from pricebars.sources.store import merge_bars, open_store, overwrite_portfolios, read_store, rewrite_store, write_store
 from pricebars.sources.tables import read_bars, read_portfolios, read_responses
-from pricebars.sources.workspace import new_work_dir
+from pricebars.sources.workspace import new_work_dir, stage
 from pricebars.streaming.responses import read_ingested
 
 QUARANTINE_COLUMNS = ["response_id", "portfolio", "symbol", "status_code", "reject_reason", "received_at", "body"]
@@ -29,13 +32,25 @@ QUARANTINE_COLUMNS = ["response_id", "portfolio", "symbol", "status_code", "reje
 # ------------------------------------------------------------------ library
 
 
+def downloaded_bars(classified: DataFrame, requests: DataFrame) -> DataFrame:
+    """The bars that a refresh stores: those of each valid request's newest accepted response."""
+    accepted = classified.where(F.col("reject_reason").isNull()).join(
+        requests.select("portfolio", "symbol"), ["portfolio", "symbol"], "left_semi"
+    )
+    chosen = accepted.groupBy("portfolio", "symbol").agg(
+        F.max(F.struct("received_at", "response_id"))["response_id"].alias("response_id")
+    )
+    fresh = decode(accepted.join(chosen.select("response_id"), "response_id", "left_semi"))
+    return fresh.where(F.col("t").isNotNull()).select(*BAR_COLUMNS)
+
+
 def refresh_portfolios(
     portfolios: DataFrame,
     responses: DataFrame,
     store_root: str,
     quarantine_root: str,
     requests_root: str | None = None,
-) -> None:
+) -> DataFrame:
     """Replace each refreshable portfolio's stored bars with its newest accepted download.
 
     Current portfolios with valid dates request their distinct symbol
@@ -46,6 +61,7 @@ def refresh_portfolios(
     written to ``quarantine_root`` with their reason, and every planned
     request with its date check to ``requests_root`` when given. Rerunning
     after a stop writes the same files again, so the store ends the same.
+    Returns the names of the replaced portfolios.
     """
     planned = validate_requests(plan_requests(current_portfolios(portfolios)))
     if requests_root:
@@ -58,14 +74,9 @@ def refresh_portfolios(
         classified.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
             "overwrite"
         ).parquet(quarantine_root)
-        accepted = classified.where(F.col("reject_reason").isNull()).join(
-            requests.select("portfolio", "symbol"), ["portfolio", "symbol"], "left_semi"
-        )
-        chosen = accepted.groupBy("portfolio", "symbol").agg(
-            F.max(F.struct("received_at", "response_id"))["response_id"].alias("response_id")
-        )
-        fresh = decode(accepted.join(chosen.select("response_id"), "response_id", "left_semi"))
-        overwrite_portfolios(fresh.where(F.col("t").isNotNull()).select(*BAR_COLUMNS), store_root)
+        fresh = downloaded_bars(classified, requests)
+        overwrite_portfolios(fresh, store_root)
+        return stage(fresh.select("portfolio").distinct(), "refreshed")
     finally:
         classified.unpersist()
 
@@ -105,9 +116,90 @@ def _working_store(spark: SparkSession, tables_dir: str, job: str, bars: DataFra
     return root
 
 
+def refresh_changes(portfolios: DataFrame, responses: DataFrame, bars: DataFrame) -> DataFrame:
+    """Bars that a refresh of the stored ``bars`` would add, remove or reprice.
+
+    Both sides are reduced to each bar's latest version by one aggregate, so
+    no join of the two is needed. The store is only read.
+    """
+    requests = validate_requests(plan_requests(current_portfolios(portfolios))).where("reject_reason is null")
+    fresh = stage(downloaded_bars(classify(distinct_responses(responses)), requests), "preview")
+    stored = bars.join(fresh.select("portfolio").distinct(), "portfolio", "left_semi")
+    version = F.struct("landed_at", "c")
+    sides = [
+        side.where("t is not null").select("portfolio", "symbol", "t", version.alias("version"), F.lit(new).alias("new"))
+        for side, new in ((stored, False), (fresh, True))
+    ]
+    both = sides[0].unionByName(sides[1]).groupBy("portfolio", "symbol", "t").agg(
+        F.max(F.when(~F.col("new"), F.col("version"))).alias("old"),
+        F.max(F.when(F.col("new"), F.col("version"))).alias("new"),
+    )
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(~F.col("old.c").eqNullSafe(F.col("new.c")), "repriced")
+    )
+    return both.select(
+        "portfolio", "symbol", "t", change.alias("change"), F.col("old.c").alias("old_c"), F.col("new.c").alias("new_c")
+    ).where("change is not null")
+
+
+def refresh_and_answer(
+    portfolios: DataFrame,
+    responses: DataFrame,
+    store_root: str,
+    reports_root: str,
+    portfolio: str | None = None,
+    dates: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Refresh the store, then answer the four questions from it, one row per portfolio with bars.
+
+    ``portfolio`` limits both steps to one portfolio. ``dates`` (first and last
+    day) limits the questions to these days, growth included. Rejected
+    responses and all requests, with their reasons, are written to
+    ``quarantine`` and ``requests`` below ``reports_root``.
+    """
+    if portfolio is not None:
+        portfolios, responses = (x.where(F.col("portfolio") == portfolio) for x in (portfolios, responses))
+    refreshed = refresh_portfolios(
+        portfolios, responses, store_root, f"{reports_root}/quarantine", f"{reports_root}/requests"
+    )
+    bars = read_store(portfolios.sparkSession, store_root).where("t is not null")
+    if portfolio is not None:
+        bars = bars.where(F.col("portfolio") == portfolio)
+    start, end = dates or (GROWTH_START, GROWTH_END)
+    asked = filter_dates(bars, start, end) if dates else bars
+    answers = report_summary(weekly_extremes(asked, start, end), start, end)
+    return (
+        bars.select("portfolio").distinct()
+        .join(refreshed.withColumn("refreshed", F.lit(True)), "portfolio", "left")
+        .join(answers, "portfolio", "left")
+        .select(
+            "portfolio",
+            F.coalesce("refreshed", F.lit(False)).alias("refreshed"),
+            *[F.col(old).alias(new) for old, new in ANSWERS.items() if new != "symbols_valued"],
+        )
+    )
+
+
 # --------------------------------------------------------------- entry points
 
 
+def refresh_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars that a refresh from the landed responses would add, remove or reprice."""
+    return refresh_changes(
+        read_portfolios(spark, tables_dir), read_responses(spark, tables_dir), read_bars(spark, tables_dir)
+    )
+
+
+def refresh_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a working copy of the store, then answer the four questions from it."""
+    root = _working_store(spark, tables_dir, "refresh-report")
+    return refresh_and_answer(
+        read_portfolios(spark, tables_dir), read_responses(spark, tables_dir), f"{root}/store", root
+    )
+
+
 def export_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh a working copy of the store from the landed responses; return the store."""
     root = _working_store(spark, tables_dir, "export")
