@@ -25,6 +25,8 @@ from pricebars.llm.words import BASE, UNBASE, characters, gather, mix, powers, s
 MARK, LONGEST = 0x2581, 64
 #: A piece's probability falls with its rank r in the vocabulary as 1 / (r + SHIFT).
 SHIFT = 100.0
+#: Hashes are looked up by the 20 bits that remain after this shift.
+SLOT_BITS = np.uint64(44)
 #: Characters handled at once.
 SLICE = 1 << 19
 
@@ -57,49 +59,54 @@ class Pieces:
         self.hashes, self.ids = hashes[order], np.array(ids, np.int64)[order]
         rank = np.array([-model.get_score(i) for i in ids])[order]
         self.weights = 1 / (np.maximum(rank, 0) + SHIFT)
-        self.some = np.zeros(1 << 20, bool)
-        self.some[self.hashes >> np.uint64(44)] = True
+        # Pieces whose hashes begin with the same bits follow each other.
+        slot, begin, shared = np.unique(self.hashes >> SLOT_BITS, return_index=True, return_counts=True)
+        self.slots, self.shared = np.full(1 << 20, -1, np.int32), int(shared.max())
+        self.slots[slot] = begin
         self.single = np.zeros(0x110001, bool)  # characters that are pieces
         self.single[[ord(x) for x in texts if len(x) == 1]] = True
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each piece, or -1."""
-        place = np.full(len(hashes), -1)
-        near = np.flatnonzero(self.some[hashes >> np.uint64(44)])
-        found = np.minimum(np.searchsorted(self.hashes, hashes[near]), len(self.hashes) - 1)
-        equal = self.hashes[found] == hashes[near]
-        place[near[equal]] = found[equal]
-        return place
-
-    def lattice(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes belong to pieces, and the places of these pieces."""
+        places = self.slots[hashes >> SLOT_BITS]
+        open_, found = np.flatnonzero(places >= 0), []
+        places = places[open_]
+        for _ in range(self.shared):
+            equal = self.hashes[places] == hashes[open_]
+            found.append((open_[equal], places[equal]))
+            rest = ~equal & (places + 1 < len(self.hashes))
+            open_, places = open_[rest], places[rest] + 1
+        return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+
+    def lattice(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each character of the given words: pieces that end there, by size, and their weights added up.
 
         The weight of a last piece counts all ways to put together what is
-        before it. Words come in descending order of size.
+        before it. Words come in descending order of size. The rows of all
+        first characters come first, then those of all second ones and so on;
+        the last result says where each of these blocks begins.
         """
-        begins = np.cumsum(sizes) - sizes
-        where = gather(np.arange(len(codes)), starts, sizes)
-        inside = np.arange(len(where)) - np.repeat(begins, sizes)
+        reach = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), "left")  # words longer than 0, 1, ...
+        block = np.concatenate([[0], np.cumsum(reach)]).astype(np.int64)
+        where = gather(starts, np.zeros(len(reach), np.int64), reach) + np.repeat(np.arange(len(reach)), reach)
         run = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(codes)), out=run[1:])
-        back = powers(UNBASE, len(codes) + 1)
+        back, ends = powers(UNBASE, len(codes) + 1), run[where + 1]
         pieces, weights = np.full((len(where), self.longest), -1, np.int32), np.zeros((len(where), self.longest))
-        for size in range(1, self.longest + 1):
-            ends = np.flatnonzero(inside >= size - 1)
-            first = where[ends] - size + 1
-            found = self.find(mix((run[where[ends] + 1] - run[first]) * back[first]))
-            hit = np.flatnonzero(found >= 0)
-            pieces[ends[hit], size - 1] = found[hit]
-            weights[ends[hit], size - 1] = self.weights[found[hit]]
-        before = np.ones(len(where) + len(sizes))  # sums of all ways to reach a place; each word begins with 1
-        first = begins + np.arange(len(sizes))
-        for end in range(int(sizes.max(initial=0))):
-            n = int(np.searchsorted(-sizes, -end, "left"))  # words that are longer than this
-            rows = begins[:n] + end
-            size = np.arange(min(end + 1, self.longest))
-            weights[rows, : len(size)] *= before[first[:n, None] + end - size]
-            before[first[:n] + end + 1] = weights[rows].sum(1)
-        return pieces, np.cumsum(weights, 1)
+        for size in range(1, min(self.longest, len(reach)) + 1):
+            skip = block[size - 1]  # characters before which there is too little
+            first = where[skip:] - (size - 1)
+            hit, found = self.find(mix((ends[skip:] - run[first]) * back[first]))
+            pieces[skip + hit, size - 1] = found
+            weights[skip + hit, size - 1] = self.weights[found]
+        before = np.empty((len(reach) + 1, len(sizes)))  # sums of all ways to reach a place; each word begins with 1
+        before[0] = 1
+        for end, n in enumerate(reach):
+            rows, most = weights[block[end] : block[end + 1]], min(end + 1, self.longest)
+            rows[:, :most] *= before[end + 1 - most : end + 1, :n][::-1].T
+            np.cumsum(rows, 1, out=rows)
+            before[end + 1, :n] = rows[:, -1]
+        return pieces, weights, block
 
     def encode(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sampled ids of all texts, and where each text's begin (one more at the end)."""
@@ -118,20 +125,22 @@ class Pieces:
         _, first, word = np.unique(span_hashes(codes, starts, starts + sizes), return_index=True, return_inverse=True)
         order = np.argsort(-sizes[first], kind="stable")
         word, first = np.argsort(order)[word], first[order]
-        pieces, sums = self.lattice(codes, starts[first], sizes[first])
-        row = (np.cumsum(sizes[first]) - sizes[first])[word]
+        pieces, sums, block = self.lattice(codes, starts[first], sizes[first])
+        pieces, sums, last = pieces.ravel(), sums.ravel(), self.longest - 1
 
         seeds = mix(keys.astype(np.int64).view(np.uint64) + np.uint64(0x51ED27))
         seeds = np.repeat(seeds, np.diff(at))[starts] - np.repeat(at[:-1], np.diff(at))[starts].astype(np.uint64)
         out, left = np.full(len(codes), -1), sizes.copy()
         while len(left):
-            end = row + left - 1
-            draw = (mix(seeds + (starts + left).astype(np.uint64)) >> np.uint64(11)) * 2.0**-53 * sums[end, -1]
-            size = (sums[end] <= draw[:, None]).sum(1)
+            row = (block[left - 1] + word) * self.longest
+            draw = (mix(seeds + (starts + left).astype(np.uint64)) >> np.uint64(11)) * 2.0**-53 * sums[row + last]
+            size = np.zeros(len(left), np.int64)  # the number of sums up to the draw, by halving
+            for step in 1 << np.arange(last.bit_length())[::-1]:
+                size += step * (sums[row + np.minimum(size + step - 1, last)] <= draw)
             left = left - size - 1
-            out[starts + left] = self.ids[pieces[end, size]]
+            out[starts + left] = self.ids[pieces[row + size]]
             more = left > 0
-            starts, left, row, seeds = starts[more], left[more], row[more], seeds[more]
+            starts, left, word, seeds = starts[more], left[more], word[more], seeds[more]
 
         # Characters outside the vocabulary are spelled in bytes.
         strange = np.flatnonzero(~known)
