@@ -1,18 +1,22 @@
 """Language-model scores from a network that sees both sides of every token.
 
-A small network predicts a token from its left and right neighbours. A
+A network predicts a token from its neighbours on the left and right. A
 document's score is the sum of the log-probabilities of all its tokens, each
 predicted from the others around it (its pseudo-log-likelihood).
 
-The network's vocabulary is small, so what it can learn from the corpus fits
-in one table: how often each token stands between each two others. Spark
-counts that over every document, the driver trains on the table, and the
-trained network's answers for every context are again a table.
+The vocabulary grows with the corpus: every token that is frequent enough to
+learn from has an entry. Rarer ones share entries by kind and length, and
+each gets its own part of the entry's probability from its count in the corpus,
+so no two tokens are taken for the same. The entries are the leaves of Huffman
+trees. The network chooses a tree, then a side at each fork, so that a token
+costs few steps however large the vocabulary is. Tasks train on parts of the
+corpus, and the mean of what they learned is the network.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +24,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.llm.words import LETTER, character_kinds, characters, kind_spans, span_hashes, string_slices
+from pricebars.sources.workspace import stage
 
-#: Most common tokens with an entry of their own; the others share GROUPS entries by kind and length.
-COMMON, GROUPS = 79, 16
-#: All entries, with the edge of a text as the first.
-SIZE = 1 + COMMON + GROUPS
+#: Occurrences, and share of all tokens, from which a token has an entry of its own.
+LEAST, SHARE = 5, 1e-7
+#: Kinds of rarer tokens, by kind and length.
+GROUPS = 16
+#: The entry that stands for what lies outside a text.
 EDGE = 0
-#: Numbers for a neighbour and in the hidden layer, and steps of training.
-WIDTH, HIDDEN, STEPS = 16, 48, 250
+#: Where the neighbours stand that predict a token.
+NEAR = np.array([-2, -1, 1, 2])
+#: Numbers for a neighbour and in the hidden layer, tokens of a training step and its size.
+WIDTH, STEP, RATE = 16, 4096, 0.2
+INPUTS = len(NEAR) * WIDTH
+#: Huffman trees of entries. The network chooses one of them at once, then a side at each fork.
+TREES = 64
+#: Tokens that one task learns from, so that the network depends on the corpus and not on the cluster.
+PART = 8_000_000
 #: Distinct tokens that a task counts before it passes them on.
 HELD = 1 << 21
 
@@ -42,101 +55,240 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return span_hashes(codes, starts, ends), group, np.searchsorted(starts, offsets)
 
 
-def _sums(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+def _sums(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, first, place = np.unique(np.concatenate([x[0] for x in parts]), return_index=True, return_inverse=True)
+    n = np.bincount(place, np.concatenate([x[2] for x in parts]), len(keys)).astype(np.int64)
+    return keys, np.concatenate([x[1] for x in parts])[first], n
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def out(keys: np.ndarray, group: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"token": keys.view(np.int64), "kind": group, "n": n})
+
     parts, held = [], 0
     for batch in batches:
         for texts in string_slices(batch["text"]):
-            parts.append(np.unique(tokens(texts)[0], return_counts=True))
-            held += len(parts[-1][0])
+            hashes, group, _ = tokens(texts)
+            keys, first, n = np.unique(hashes, return_index=True, return_counts=True)
+            parts.append((keys, group[first], n))
+            held += len(keys)
             if held > HELD:
                 parts = [_sums(parts)]
                 held = len(parts[0][0])
                 if held > HELD // 2:
-                    yield pa.RecordBatch.from_pydict({"token": parts[0][0].view(np.int64), "n": parts[0][1]})
+                    yield out(*parts[0])
                     parts, held = [], 0
     if parts:
-        keys, n = _sums(parts)
-        yield pa.RecordBatch.from_pydict({"token": keys.view(np.int64), "n": n})
+        yield out(*_sums(parts))
+
+
+class Vocabulary(NamedTuple):
+    """Entries in this order: the edge, the common tokens by ascending hash, and the groups that have tokens."""
+
+    common: np.ndarray
+    #: The entry of each group and the logarithm of its tokens' number.
+    group_entry: np.ndarray
+    group_size: np.ndarray
+    #: For each entry but the edge, then for each fork: the fork above it and its side there.
+    above: np.ndarray
+    side: np.ndarray
+    #: For each entry but the edge: its tree and the forks between it and the root.
+    tree: np.ndarray
+    depth: np.ndarray
 
 
-def entries(texts: list[str], common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary entry of every token with an edge before each text and after the last, and the edges' places.
+def vocabulary(common: np.ndarray, counts: np.ndarray, groups: np.ndarray) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary of tokens with their counts and of groups with theirs.
 
-    ``common`` has the hashes of the common tokens in ascending order.
+    Also returns the log-odds of each fork's sides, then the logarithm of each tree's share.
     """
+    order = np.argsort(common)
+    some = np.flatnonzero(groups)
+    group_entry = np.zeros(GROUPS, np.int64)
+    group_entry[some] = 1 + len(common) + np.arange(len(some))
+    sizes = np.concatenate([counts[order], groups[some]]).astype(np.float64)
+    n, forks = len(sizes), max(len(sizes) - TREES, 0)
+    above, side, odds = np.full(n + forks, -1), np.ones(n + forks, np.float32), np.zeros(forks)
+    by_size = np.argsort(sizes, kind="stable").tolist()
+    weights, leaf, fork = sizes.tolist(), 0, n
+    for new in range(n, n + forks):  # join the two smallest
+        pair = []
+        for _ in range(2):
+            if fork == new or (leaf < n and weights[by_size[leaf]] <= weights[fork]):
+                pair.append(by_size[leaf])
+                leaf += 1
+            else:
+                pair.append(fork)
+                fork += 1
+        above[pair], side[pair[0]] = new - n, -1
+        weights.append(weights[pair[0]] + weights[pair[1]])
+        odds[new - n] = np.log(weights[pair[1]] / weights[pair[0]])
+    roots = np.flatnonzero(above < 0)
+    depth, at = np.zeros(n, np.int64), np.arange(n)
+    while (inner := above[at] >= 0).any():
+        depth += inner
+        at = np.where(inner, above[at] + n, at)
+    shares = np.log(np.array(weights)[roots] / max(sizes.sum(), 1))
+    known = Vocabulary(
+        common[order], group_entry, np.log(np.maximum(groups, 1)), above, side, np.searchsorted(roots, at), depth
+    )
+    return known, np.concatenate([odds, shares])
+
+
+def entries(texts: list[str], known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The entry of every token, with edges around each text; then each token's hash and group, and where each text's begin."""
     hashes, group, at = tokens(texts)
-    found = 1 + COMMON + group
-    if len(common):
-        place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-        found = np.where(common[place] == hashes, 1 + place, found)
-    return np.insert(found, at, EDGE), at + np.arange(len(at))
+    found = known.group_entry[group]
+    if len(known.common):
+        place = np.minimum(np.searchsorted(known.common, hashes), len(known.common) - 1)
+        found = np.where(known.common[place] == hashes, 1 + place, found)
+    return np.insert(found, np.repeat(at, NEAR.max()), EDGE), hashes, group, at
+
+
+def first_weights(known: Vocabulary, odds: np.ndarray) -> np.ndarray:
+    """A network that gives each entry its share of the corpus.
+
+    It has a row for each entry as a neighbour, for each input of the hidden
+    layer and its bias, for each fork and for each tree. The last number of a
+    fork or tree is its bias.
+    """
+    top = 1 + len(known.depth) + INPUTS
+    rows = np.zeros((top + 1 + len(odds), WIDTH + 1), np.float32)
+    rows[:top, :WIDTH] = np.random.default_rng(11).standard_normal((top, WIDTH), np.float32) / np.sqrt(WIDTH)
+    rows[top + 1 :, WIDTH] = odds
+    return rows
+
+
+class _Step:
+    """The network's answers for up to STEP tokens, which it puts in descending order of depth."""
+
+    def __init__(self, entry: np.ndarray, at: np.ndarray, known: Vocabulary, weights: np.ndarray):
+        leaf = entry[at] - 1
+        self.order = np.argsort(-known.depth[leaf], kind="stable")
+        at, leaf = at[self.order], leaf[self.order]
+        self.first = 1 + len(known.depth)
+        self.near = entry[at[:, None] + NEAR]
+        self.x = weights[self.near, :WIDTH].reshape(len(at), INPUTS)
+        self.inner = weights[self.first : self.first + INPUTS, :WIDTH]
+        self.hidden = np.tanh(self.x @ self.inner + weights[self.first + INPUTS, :WIDTH])
 
+        self.trees = len(weights) - min(len(known.depth), TREES)
+        self.tree = known.tree[leaf]
+        scores = self.hidden @ weights[self.trees :, :WIDTH].T + weights[self.trees :, WIDTH]
+        scores -= scores.max(1, keepdims=True)
+        own = scores[np.arange(len(at)), self.tree]
+        self.shares = np.exp(scores, out=scores)
+        sums = self.shares.sum(1, keepdims=True)
+        self.shares /= sums
+        self.log_p = own.astype(np.float64) - np.log(sums[:, 0])
+
+        # Forks on the way from each token to its root, level by level.
+        token, self.fork, sides = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+        depth, node = known.depth[leaf], leaf
+        for level in range(depth[0]):
+            node = node[: np.searchsorted(-depth, -level, "left")]
+            token.append(np.arange(len(node)))
+            self.fork.append(known.above[node])
+            sides.append(known.side[node])
+            node = self.fork[-1] + len(known.depth)
+        self.levels, self.side = [len(x) for x in token], np.concatenate(sides)
+        self.fork = np.concatenate(self.fork) + self.first + INPUTS + 1
+        self.forks, self.seen = weights[self.fork], self.hidden[np.concatenate(token)]
+        score = self.side * (np.einsum("ij,ij->i", self.seen, self.forks[:, :WIDTH]) + self.forks[:, WIDTH])
+        self.missed = np.exp(-np.logaddexp(np.float32(0), score))
+        self.add_levels(self.log_p, -np.logaddexp(np.float32(0), -score))
+
+    def add_levels(self, sums: np.ndarray, values: np.ndarray) -> None:
+        """Add the values of each token's forks to its row of ``sums``."""
+        begin = 0
+        for size in self.levels:
+            sums[:size] += values[begin : begin + size]
+            begin += size
+
+
+def log_probabilities(entry: np.ndarray, known: Vocabulary, weights: np.ndarray) -> np.ndarray:
+    """The log-probability of every entry but the edges, given its neighbours."""
+    inside = np.flatnonzero(entry != EDGE)
+    out = np.zeros(len(inside))
+    for a in range(0, len(inside), STEP):
+        step = _Step(entry, inside[a : a + STEP], known, weights)
+        out[a + step.order] = step.log_p
+    return out
+
+
+def learn(entry: np.ndarray, known: Vocabulary, weights: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
+    """Train ``weights`` on every token in place. Steps shrink with ``squares``; ``uses`` counts each row's uses."""
+    inside = np.flatnonzero(entry != EDGE)
+    for a in range(0, len(inside), STEP):
+        step = _Step(entry, inside[a : a + STEP], known, weights)
+        n = len(step.tree)
+        missed = np.negative(step.shares, out=step.shares)
+        missed[np.arange(n), step.tree] += 1
+        error = step.side * step.missed
+        back = missed @ weights[step.trees :, :WIDTH]
+        step.add_levels(back, error[:, None] * step.forks[:, :WIDTH])
+        back *= 1 - step.hidden**2
 
-def _count_contexts(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        # Rows that few tokens use, then those that all use.
+        rows = np.concatenate([step.near.reshape(-1), step.fork])
+        count = np.bincount(rows, minlength=len(weights))
+        used = np.flatnonzero(count)
+        place = np.zeros(len(weights), np.int64)
+        place[used] = np.arange(len(used))
+        slopes = np.concatenate([(back @ step.inner.T).reshape(-1, WIDTH), error[:, None] * step.seen]).T.copy()
+        slope = np.zeros((len(used), WIDTH + 1), np.float32)
+        rows = place[rows]
+        for k in range(WIDTH):
+            slope[:, k] = np.bincount(rows, slopes[k], len(used))
+        slope[:, WIDTH] = np.bincount(place[step.fork], error, len(used))
+        dense = np.zeros((INPUTS + 1 + len(weights) - step.trees, WIDTH + 1), np.float32)
+        dense[:INPUTS, :WIDTH], dense[INPUTS, :WIDTH] = step.x.T @ back, back.sum(0)
+        dense[INPUTS + 1 :, :WIDTH], dense[INPUTS + 1 :, WIDTH] = missed.T @ step.hidden, missed.sum(0)
+        shared = np.concatenate([step.first + np.arange(INPUTS + 1), np.arange(step.trees, len(weights))])
+
+        uses[used] += count[used]
+        uses[shared] += n
+        used, slope = np.concatenate([used, shared]), np.concatenate([slope, dense])
+        squares[used] += slope**2
+        weights[used] += RATE * slope / np.sqrt(squares[used])
+
+
+def _train(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SIZE**3, np.int64)
+        known, start = shared.value
+        weights, squares, uses = start.copy(), np.ones_like(start), np.zeros(len(start), np.int64)
         for batch in batches:
             for texts in string_slices(batch["text"]):
-                entry, _ = entries(texts, common)
-                cell = (entry[:-2] * SIZE + entry[2:]) * SIZE + entry[1:-1]
-                counts += np.bincount(cell[entry[1:-1] != EDGE], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"cell": seen, "n": counts[seen]})
+                learn(entries(texts, known)[0], known, weights, squares, uses)
+        used = np.flatnonzero(uses)
+        for a in range(0, len(used), 1 << 14):
+            rows = used[a : a + (1 << 14)]
+            change = {f"w{k}": weights[rows, k] - start[rows, k] for k in range(WIDTH + 1)}
+            yield pa.RecordBatch.from_pydict({"row": rows, "uses": uses[rows], **change})
 
     return run
 
 
-def train(counts: np.ndarray) -> np.ndarray:
-    """Fit the network to ``counts`` (contexts by tokens); log-probabilities of every token in every context."""
-    rng = np.random.default_rng(11)
-    left, right = np.divmod(np.arange(SIZE * SIZE), SIZE)
-    shapes = [(SIZE, WIDTH), (SIZE, WIDTH), (2 * WIDTH, HIDDEN), (1, HIDDEN), (HIDDEN, SIZE), (1, SIZE)]
-    weights = [rng.normal(0, 1 / np.sqrt(shape[0] if i > 1 else WIDTH), shape) for i, shape in enumerate(shapes)]
-    weights[3][:] = 0
-    weights[5][:] = np.log(counts.sum(0) + 1.0)
-    steps = [(np.zeros(x), np.zeros(x)) for x in shapes]
-    total = max(counts.sum(), 1)
-    share, each = counts / total, counts.sum(1, keepdims=True) / total
-    for step in range(STEPS + 1):
-        a, b, inner, inner_bias, outer, outer_bias = weights
-        x = np.hstack([a[left], b[right]])
-        hidden = np.tanh(x @ inner + inner_bias)
-        scores = hidden @ outer + outer_bias
-        scores -= scores.max(1, keepdims=True)
-        log_p = scores - np.log(np.exp(scores).sum(1, keepdims=True))
-        if step == STEPS:
-            return log_p.astype(np.float32)
-        error = np.exp(log_p) * each - share
-        back = error @ outer.T * (1 - hidden**2)
-        into = (back @ inner.T).reshape(SIZE, SIZE, 2, WIDTH)
-        slopes = [into[:, :, 0].sum(1), into[:, :, 1].sum(0), x.T @ back, back.sum(0, keepdims=True)]
-        slopes += [hidden.T @ error, error.sum(0, keepdims=True)]
-        for weight, slope, (mean, square) in zip(weights, slopes, steps):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            scale = np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-10
-            weight -= 0.02 * (1 - step / STEPS) * mean / (1 - 0.9 ** (step + 1)) / scale
-
-
-def _score(common: np.ndarray, shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value.reshape(-1)
+        known, weights = shared.value
         for batch in batches:
-            sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+            first = 0
             for texts in string_slices(batch["text"]):
-                entry, edges = entries(texts, common)
-                cell = (entry[:-2] * SIZE + entry[2:]) * SIZE + entry[1:-1]
-                value = np.where(entry[1:-1] != EDGE, table[cell], 0)
-                run = np.concatenate([[0, 0], np.cumsum(value, dtype=np.float64)])
-                sizes.append(np.diff(edges) - 1)
-                sums.append(run[edges[1:]] - run[edges[:-1] + 1])
-            columns = [batch["doc_id"], pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "log_likelihood"])
+                entry, hashes, group, at = entries(texts, known)
+                value = log_probabilities(entry, known, weights)
+                rare = entry[entry != EDGE] > len(known.common)
+                value[rare] -= known.group_size[group[rare]]
+                run = np.concatenate([[0], np.cumsum(value)])
+                begins = np.concatenate([[0], np.cumsum(rare)])[at]
+                columns = [
+                    batch["doc_id"].slice(first, len(texts)),
+                    pa.array(np.diff(at)),
+                    pa.array(run[at[1:]] - run[at[:-1]]),
+                    pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(hashes[rare].view(np.int64))),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "network", "rare"])
+                first += len(texts)
 
     return run
 
@@ -148,16 +300,41 @@ def score_texts(docs: DataFrame) -> DataFrame:
     doc_id, n_tokens, log_likelihood and its mean for a token, which is null
     for a text without tokens. Higher means more usual.
     """
+    context = docs.sparkSession.sparkContext
     texts = docs.select("doc_id", "text")
-    counts = texts.mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    common = counts.orderBy(F.desc("n"), "token").limit(COMMON).toArrow()["token"].to_numpy().astype(np.int64)
-    common = np.sort(common.view(np.uint64))
-    cells = texts.mapInArrow(_count_contexts(common), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    cells = cells.toArrow()  # at most SIZE ** 3 rows
-    table = np.zeros(SIZE**3)
-    table[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(train(table.reshape(SIZE * SIZE, SIZE)))
-    found = texts.mapInArrow(_score(common, shared), "doc_id long, n_tokens long, log_likelihood double")
+    counts = texts.mapInArrow(_count_tokens, "token long, kind long, n long")
+    counts = stage(counts.groupBy("token").agg(F.first("kind").alias("kind"), F.sum("n").alias("n")), "scores")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    own = F.col("n") >= max(LEAST, total * SHARE)
+    common = counts.where(own).select("token", "n").toArrow()
+    groups = np.zeros(GROUPS, np.int64)
+    for kind, n in counts.where(~own).groupBy("kind").agg(F.sum("n")).collect():
+        groups[kind] = n
+    hashes = common["token"].to_numpy().astype(np.int64).view(np.uint64)
+    known, odds = vocabulary(hashes, common["n"].to_numpy(), groups)
+    weights = first_weights(known, odds)
+
+    # Equal corpora give equal parts in equal order, however their files are split.
+    parts = texts.select("text", F.xxhash64("doc_id", "text").alias("place"))
+    parts = parts.repartition(-(-total // PART) or 1, "place").sortWithinPartitions("place").select("text")
+    numbers = [f"w{k}" for k in range(WIDTH + 1)]
+    learned = parts.mapInArrow(
+        _train(context.broadcast((known, weights))), "row long, uses long, " + ", ".join(f"{x} float" for x in numbers)
+    )
+    means = [(F.sum(F.col(x) * F.col("uses")) / F.sum("uses")).cast("float").alias(x) for x in numbers]
+    learned = learned.groupBy("row").agg(*means).toArrow()
+    weights = weights.copy()
+    weights[learned["row"].to_numpy()] += np.stack([learned[x].to_numpy() for x in numbers], 1)
+
+    # A rare token's part of its entry is its count by that of the entry; a count of one adds nothing.
+    found = texts.mapInArrow(
+        _score(context.broadcast((known, weights))), "doc_id long, n_tokens long, network double, rare array<long>"
+    )
+    found = stage(found.withColumn("line", F.monotonically_increasing_id()), "scores")
+    rare = found.select("line", F.explode("rare").alias("token")).join(counts.where(~own & (F.col("n") > 1)), "token")
+    rare = rare.groupBy("line").agg(F.sum(F.log("n")).alias("own"))
+    found = found.drop("rare").join(rare, "line", "left")
+    found = found.select("doc_id", "n_tokens", (F.col("network") + F.coalesce("own", F.lit(0.0))).alias("log_likelihood"))
     return found.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
 
 

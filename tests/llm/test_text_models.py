@@ -138,16 +138,49 @@ def test_token_totals_cover_the_table(spark, small_dir):
     assert tuple(rollups.document_tokens(spark, small_dir).agg(F.sum("documents"), F.sum("tokens")).first()) == expected
 
 
-def test_network_learns_from_both_sides():
+def _learned(entry, counts, rounds):
+    known, odds = pseudolikelihood.vocabulary(np.arange(len(counts), dtype=np.uint64), counts, np.zeros(pseudolikelihood.GROUPS, np.int64))
+    weights = pseudolikelihood.first_weights(known, odds)
+    squares, uses = np.ones_like(weights), np.zeros(len(weights), np.int64)
+    for _ in range(rounds):
+        pseudolikelihood.learn(entry, known, weights, squares, uses)
+    return known, weights
+
+
+@pytest.mark.parametrize("gap", [0, 1])
+def test_network_learns_from_both_sides(gap):
+    rng = np.random.default_rng(0)
+    rows = np.zeros((3000, 5 + 2 * gap), np.int64)  # the token between two others is their larger one
+    left, middle, right = 1, 2 + gap, 3 + 2 * gap
+    rows[:, [left, right]] = np.repeat(rng.integers(1, 20, (300, 2)), 10, 0)
+    rows[:, middle] = rows[:, [left, right]].max(1)
+    entry = np.concatenate([[0, 0], rows.reshape(-1), [0, 0]])
+    counts = np.bincount(entry, minlength=20)[1:]
+    known, weights = _learned(entry, counts, 150)
+    at = np.flatnonzero(np.flatnonzero(entry) % rows.shape[1] == (middle + 2) % rows.shape[1])
+    log_p = pseudolikelihood.log_probabilities(entry, known, weights)[at]
+    share = np.bincount(rows[:, middle]) / len(rows)
+    blind = (share[share > 0] * np.log(share[share > 0])).sum()
+    assert log_p.mean() > 0.5 * blind
+
+
+def test_probabilities_of_all_entries_sum_to_one():
     rng = np.random.default_rng(0)
-    counts = np.zeros((pseudolikelihood.SIZE**2, pseudolikelihood.SIZE))
-    for left, right in rng.integers(1, 20, (300, 2)):  # the token between two others is their larger one
-        counts[left * pseudolikelihood.SIZE + right, max(left, right)] += 10
-    log_p = pseudolikelihood.train(counts)
-    assert np.allclose(np.exp(log_p).sum(1), 1, atol=1e-3)
-    share = counts.sum(0) / counts.sum()
-    blind = (counts.sum(0)[share > 0] * np.log(share[share > 0])).sum() / counts.sum()
-    assert (counts * log_p).sum() / counts.sum() > 0.5 * blind
+    counts = rng.integers(1, 1000, 300)
+    known, weights = _learned(np.concatenate([[0, 0], rng.integers(1, 301, 5000), [0, 0]]), counts, 3)
+    entry = np.array([[0, 0, 7, 9, x, 200, 31, 0, 0] for x in range(1, 301)]).reshape(-1)
+    log_p = pseudolikelihood.log_probabilities(entry, known, weights).reshape(300, 5)
+    assert np.isclose(np.exp(log_p[:, 2]).sum(), 1, atol=1e-3)
+
+
+def test_scores_tell_rare_words_from_random_letters(spark):
+    # Made-up texts: the last one has random letters in place of the rarer words.
+    texts = ["the cat sat on the mat"] * 40 + ["the walrus sat on the carpet"] * 3 + ["the qzjxkv sat on the wvkqjz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {row["doc_id"]: row["log_likelihood"] for row in pseudolikelihood.score_texts(docs).collect()}
+    assert scores[0] > scores[40] > scores[43] + 1
+    again = pseudolikelihood.score_texts(docs.repartition(5)).collect()
+    assert all(np.isclose(row["log_likelihood"], scores[row["doc_id"]]) for row in again)
 
 
 def test_score_is_the_sum_over_tokens(spark, small_dir):
