@@ -1,8 +1,8 @@
 """Allow or block web pages by their address.
 
 Rules come first. Where none fits, a multinomial naive Bayes classifier judges
-the words of host and path. Host names often join words, so the most probable
-split into known words is found first.
+the words of host and path. Both often join words, so the most probable split
+into known words is found first.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def _words(costs: dict[str, float], unknown: float) -> Callable[[Iterator[pa.Rec
             found = []
             for host, path in zip(batch["host"].to_pylist(), batch["path"].to_pylist()):
                 words = [word for part in LETTERS.findall(host) for word in split(part)]
-                found.append(words + [f"/{word}" for word in LETTERS.findall(path.lower())])
+                found.append(words + [f"/{word}" for part in LETTERS.findall(path.lower()) for word in split(part)])
             yield batch.append_column("words", pa.array(found, pa.list_(pa.string())))
 
     return run
@@ -115,7 +115,7 @@ def judge_urls(pages: DataFrame, texts: DataFrame, rules: list[tuple[str, str]]
     found = parts.select("host", "path").distinct().mapInArrow(split, "host string, path string, words array<string>")
 
     # Learn which words go with the unwanted ones. One count each is added to words of either class.
-    unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED)))
+    unwanted = F.arrays_overlap("words", F.array(*(F.lit(x + word) for x in ("", "/") for word in UNWANTED)))
     seen = found.select(unwanted.cast("long").alias("bad"), F.explode("words").alias("word"))
     seen = seen.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
     sums = seen.agg(F.sum("bad"), F.sum("good"), F.count("*")).first()

@@ -219,3 +219,12 @@ def test_joined_host_names(spark):
     texts = spark.createDataFrame([("daily news about the best weather in a garden win",)] * 9, "text string")
     found = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), texts).orderBy("page_id").collect()
     assert [row["verdict"] for row in found] == ["block", "block", "allow", "allow", "allow"]
+
+
+def test_unwanted_words_in_paths(spark):
+    paths = ["casino/poker", "casinopoker", "garden/news", "gardennews", "weather"]
+    pages = [(i, f"http://daily.net/{path}") for i, path in enumerate(paths)]
+    texts = spark.createDataFrame([("daily news about the best weather in a garden",)] * 9, "text string")
+    found = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), texts).orderBy("page_id").collect()
+    assert found[1]["words"] == ["daily", "net", "/casino", "/poker"]
+    assert [row["verdict"] for row in found] == ["block", "block", "allow", "allow", "allow"]
