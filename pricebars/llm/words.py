@@ -61,9 +61,14 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[np.
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the position of its first word (one more at the end)."""
-    inside = ~GAP[data]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = GAP
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the position of its first word (one more at the end).
+
+    ``gap`` marks the bytes that part words.
+    """
+    inside = ~gap[data]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
     new = np.zeros(len(data) + 1, bool)
     new[0] = new[-1] = True
