@@ -4,8 +4,10 @@ A file holds one record after another. A record is the payload's length in
 bytes (unsigned 64 bits), a checksum of the length, the payload and a checksum
 of the payload. Checksums are CRC-32C, rotated and shifted by a constant so
 that data holding checksums stays checkable. Common readers of training
-records know this framing. A payload is the document's id (64 bits) and its
-token ids (32 bits each). All numbers are little-endian.
+records know this framing. A payload is the document's id (64 bits), its number
+of token ids (32 bits) and these: 16 bits each if the tokenizer's ids all fit,
+with zeros up to a multiple of 32 bits, and 32 bits each otherwise. All numbers
+are little-endian.
 
 The index is a Parquet table with the file, place and size of every record.
 """
@@ -27,8 +29,8 @@ from pricebars.llm.packing import END, tokenizer
 from pricebars.llm.words import gather, string_slices
 from pricebars.sources.workspace import new_work_dir
 
-#: 32-bit words of a record before the payload, of the document's id, and after the payload.
-HEAD, KEY, TAIL = 3, 2, 1
+#: 32-bit words of a record before the payload, of the payload before the token ids, and after the payload.
+HEAD, KEY, TAIL = 3, 3, 1
 #: Stands for a null document id.
 NO_ID = np.iinfo(np.int64).min
 #: Bytes of neighbouring records that are read at once, and of records for one task.
@@ -83,38 +85,44 @@ def masked_checksums(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return ((x >> np.uint32(15)) | (x << np.uint32(17))) + np.uint32(0xA282EAD8)
 
 
-def frame(doc_ids: np.ndarray, ids: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The records of documents as 32-bit words, and each record's size in words."""
+def frame(doc_ids: np.ndarray, ids: np.ndarray, begins: np.ndarray, narrow: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The records of documents as 32-bit words, and each record's size in words; ``narrow`` ids have 16 bits."""
     tokens = np.diff(begins)
-    sizes = tokens + HEAD + KEY + TAIL
+    used = (tokens + 1) // 2 if narrow else tokens
+    sizes = used + HEAD + KEY + TAIL
     at = np.cumsum(sizes) - sizes
     out = np.zeros(sizes.sum(), np.uint32)
-    length = (tokens + KEY) * 4
+    length = (used + KEY) * 4
     out[at], out[at + 1] = length & 0xFFFFFFFF, length >> 32
     out[at + 2] = masked_checksums(np.stack([out[at], out[at + 1]], 1).reshape(-1), np.full(len(at), 2))
-    out[at + HEAD], out[at + HEAD + 1] = doc_ids & 0xFFFFFFFF, (doc_ids >> 32) & 0xFFFFFFFF
-    out[np.repeat(at + HEAD + KEY - begins[:-1], tokens) + np.arange(begins[-1])] = ids
-    out[at + sizes - 1] = masked_checksums(gather(out, at + HEAD, tokens + KEY), tokens + KEY)
+    out[at + HEAD], out[at + HEAD + 1], out[at + HEAD + 2] = doc_ids & 0xFFFFFFFF, (doc_ids >> 32) & 0xFFFFFFFF, tokens
+    places, first = (out.view(np.uint16), 2 * (at + HEAD + KEY)) if narrow else (out, at + HEAD + KEY)
+    places[np.repeat(first - begins[:-1], tokens) + np.arange(begins[-1])] = ids
+    out[at + sizes - 1] = masked_checksums(gather(out, at + HEAD, used + KEY), used + KEY)
     return out, sizes
 
 
 def unframe(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document ids, token ids and where each document's begin, of consecutive records; raises if one is damaged."""
+    """Document ids, token ids and where each document's begin, of a file's consecutive records; raises if one is damaged."""
     at = np.cumsum(sizes) - sizes
-    tokens = sizes - HEAD - KEY - TAIL
+    used = sizes - HEAD - KEY - TAIL
     length = words[at].astype(np.int64) | words[at + 1].astype(np.int64) << 32
-    right = length == (tokens + KEY) * 4
+    right = length == (used + KEY) * 4
     right &= words[at + 2] == masked_checksums(np.stack([words[at], words[at + 1]], 1).reshape(-1), np.full(len(at), 2))
-    right &= words[at + sizes - 1] == masked_checksums(gather(words, at + HEAD, tokens + KEY), tokens + KEY)
+    right &= words[at + sizes - 1] == masked_checksums(gather(words, at + HEAD, used + KEY), used + KEY)
     if not right.all():
         raise ValueError(f"damaged record, number {int(np.argmin(right))} of those read together")
     doc_ids = words[at + HEAD].astype(np.int64) | words[at + HEAD + 1].astype(np.int64) << 32
-    return doc_ids, gather(words, at + HEAD + KEY, tokens), np.concatenate([[0], np.cumsum(tokens)])
+    tokens = words[at + HEAD + 2].astype(np.int64)
+    narrow = (used < tokens).any()
+    places, first = (words.view(np.uint16), 2 * (at + HEAD + KEY)) if narrow else (words, at + HEAD + KEY)
+    return doc_ids, gather(places, first, tokens), np.concatenate([[0], np.cumsum(tokens)])
 
 
 def _write(path: str, root: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = fs.FileSystem.from_uri(root)
+        narrow = tokenizer(path).tokenizer.get_vocab_size() <= 1 << 16 and end < 1 << 16
         name = f"part-{TaskContext.get().partitionId():08d}.records"
         draft, out, place, before = f"{folder}/_draft-{uuid.uuid4().hex}", None, 0, 0
         for batch in batches:
@@ -127,7 +135,7 @@ def _write(path: str, root: str, end: int) -> Callable[[Iterator[pa.RecordBatch]
                 begins = begins + np.arange(len(begins))
                 column = batch["doc_id"].slice(first, len(texts))
                 first += len(texts)
-                words, sizes = frame(column.fill_null(NO_ID).to_numpy(), ids, begins)
+                words, sizes = frame(column.fill_null(NO_ID).to_numpy(), ids, begins, narrow)
                 out.write(words.astype("<u4", copy=False).data)
                 sizes = sizes * 4
                 places = place + np.cumsum(sizes) - sizes

@@ -36,8 +36,9 @@ def test_checksums_of_spans_of_all_sizes():
         first += size
 
 
-def test_a_damaged_record_is_noticed():
-    words, sizes = records.frame(np.array([5, -3]), np.arange(7, dtype=np.uint32), np.array([0, 0, 7]))
+@pytest.mark.parametrize("narrow", [True, False])
+def test_a_damaged_record_is_noticed(narrow):
+    words, sizes = records.frame(np.array([5, -3]), np.arange(7, dtype=np.uint32), np.array([0, 0, 7]), narrow)
     doc_ids, ids, begins = records.unframe(words, sizes)
     assert (doc_ids.tolist(), ids.tolist(), begins.tolist()) == ([5, -3], list(range(7)), [0, 0, 7])
     for place in range(len(words)):
