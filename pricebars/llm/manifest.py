@@ -8,7 +8,8 @@ level has an odd number.
 Only every eighth level is stored. A node there stands for an aligned subtree
 of up to 256 stored descendants, from which the levels between are computed
 again when a proof needs them. Subtrees have a bounded size, so neither
-building nor proving gathers a language in one place.
+building nor proving gathers a language in one place. Tables hold hashes as
+their 32 bytes, and a proof as those of all its siblings, one after another.
 """
 
 from __future__ import annotations
@@ -27,42 +28,41 @@ from pricebars.sources.workspace import stage
 STEP = 8
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 #: A tree's name, the node's place in its level, the number of nodes there, and the node's hash.
-NODES = "tree string, place long, size long, hash string"
+NODES = "tree string, place long, size long, hash binary"
 
 
 def leaf_hash(fields: list[str] = FIELDS) -> Column:
-    """SHA-256 of a row's fields, each with its length in bytes, so that no two rows read the same."""
+    """SHA-256 of a row's fields, each with its length in bytes, so that no two different rows read the same."""
     texts = [F.col(x).cast("string") for x in fields]
     parts = [F.coalesce(F.concat(F.octet_length(x).cast("string"), F.lit(":"), x), F.lit("-")) for x in texts]
-    return F.sha2(F.concat(*parts), 256)
+    return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def _digest(text: str) -> str:
-    return sha256(text.encode()).hexdigest()
+def _parent(children: bytes) -> bytes:
+    return sha256(children.hex().encode()).digest()
 
 
-def climb(nodes: list[str], size: int, step: int) -> Iterator[list[str]]:
+def climb(nodes: list[bytes], size: int, step: int) -> Iterator[list[bytes]]:
     """Up to ``step`` levels above a subtree's lowest one, which comes first; that whole level has ``size`` nodes."""
     for _ in range(step):
         yield nodes
         if size == 1:
             return
-        nodes, size = [_digest("".join(nodes[i : i + 2])) for i in range(0, len(nodes), 2)], -(-size // 2)
+        nodes, size = [_parent(b"".join(nodes[i : i + 2])) for i in range(0, len(nodes), 2)], -(-size // 2)
     yield nodes
 
 
-def fold(node: str, place: int, size: int, siblings: Iterator[str]) -> str:
-    """The top of a tree, from one node of a level with ``size`` nodes and the siblings on its way up."""
+def fold(node: bytes, place: int, size: int, siblings: bytes) -> tuple[bytes, bytes]:
+    """The top of a tree, from one node of a level with ``size`` nodes and its siblings; then the siblings left over."""
     while size > 1:
-        if place % 2:
-            node = next(siblings, "") + node
-        elif place + 1 < size:
-            node += next(siblings, "")
-        node, place, size = _digest(node), place // 2, -(-size // 2)
-    return node
+        if place + 1 < size or place % 2:
+            sibling, siblings = siblings[:32], siblings[32:]
+            node = sibling + node if place % 2 else node + sibling
+        node, place, size = _parent(node), place // 2, -(-size // 2)
+    return node, siblings
 
 
-def _sorted_subtree(group: pa.Table) -> tuple[list[int], list[str], int, str | None]:
+def _sorted_subtree(group: pa.Table) -> tuple[list[int], list[bytes], int, str | None]:
     rows = sorted(zip(group["place"].to_pylist(), group["hash"].to_pylist()))
     return [x[0] for x in rows], [x[1] for x in rows], group["size"][0].as_py(), group["tree"][0].as_py()
 
@@ -82,9 +82,10 @@ def _siblings(step: int) -> Callable[[pa.Table], pa.Table]:
         places, nodes, size, tree = _sorted_subtree(group)
         *levels, _ = climb(nodes, size, step)
         found = [
-            [level[i >> k ^ 1] for k, level in enumerate(levels) if i >> k ^ 1 < len(level)] for i in range(len(places))
+            b"".join(level[i >> k ^ 1] for k, level in enumerate(levels) if i >> k ^ 1 < len(level))
+            for i in range(len(places))
         ]
-        columns = [pa.array([tree] * len(places), pa.string()), places, pa.array(found, pa.list_(pa.string()))]
+        columns = [pa.array([tree] * len(places), pa.string()), places, found]
         return pa.table(columns, ["tree", "place", "siblings"])
 
     return run
@@ -109,12 +110,12 @@ def proofs(levels: list[DataFrame], step: int) -> DataFrame:
     """tree, place and siblings up to the tree's top for every node of the lowest level."""
     above = None
     for nodes in reversed(levels):
-        tops = nodes.where("size = 1").select("tree", "place", F.array().cast("array<string>").alias("siblings"))
+        tops = nodes.where("size = 1").select("tree", "place", F.lit(b"").alias("siblings"))
         if above is None:
             above = tops
             continue
         # Siblings below the next stored level, then those above it.
-        below = _by_subtree(nodes, _siblings(step), "tree string, place long, siblings array<string>", step).alias("below")
+        below = _by_subtree(nodes, _siblings(step), "tree string, place long, siblings binary", step).alias("below")
         parent = above.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("siblings").alias("_above"))
         joined = below.join(parent, F.col("tree").eqNullSafe(F.col("_tree")) & (F.shiftright("place", step) == F.col("_place")))
         above = joined.select("tree", "place", F.concat("siblings", "_above").alias("siblings")).unionByName(tops)
@@ -124,8 +125,12 @@ def proofs(levels: list[DataFrame], step: int) -> DataFrame:
 
 def _copies(docs: DataFrame, fields: list[str], *more: str) -> DataFrame:
     """doc_id, leaf and which of the rows with that id it is, in order of their leaves."""
-    leaves = docs.select("doc_id", *more, leaf_hash(fields).alias("leaf"))
-    return number_rows(leaves, ["leaf"], ["doc_id"], "copy")
+    leaves = stage(docs.select("doc_id", *more, leaf_hash(fields).alias("leaf")), "manifest")
+    repeated = leaves.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_doc_id"))
+    repeated = stage(repeated, "manifest")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+    again = number_rows(leaves.join(repeated, same, "left_semi"), ["leaf"], ["doc_id"], "copy")
+    return leaves.join(repeated, same, "left_anti").withColumn("copy", F.lit(0).cast("long")).unionByName(again)
 
 
 def document_proofs(docs: DataFrame, fields: list[str] = FIELDS, step: int = STEP) -> DataFrame:
@@ -172,10 +177,12 @@ def _fold_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         roots = []
         for leaf, place, size, top_place, top_size, siblings in zip(*(batch[x].to_pylist() for x in names)):
-            left = iter(siblings)
-            roots.append(leaf and fold(fold(leaf, place, size, left), top_place, top_size, left))
+            if leaf is not None:
+                leaf, siblings = fold(leaf, place, size, siblings)
+                leaf, _ = fold(leaf, top_place, top_size, siblings)
+            roots.append(leaf)
         kept = [x for x in batch.schema.names if x not in names[1:]]
-        yield pa.RecordBatch.from_arrays([*(batch[x] for x in kept), pa.array(roots, pa.string())], [*kept, "folded_root"])
+        yield pa.RecordBatch.from_arrays([*(batch[x] for x in kept), pa.array(roots, pa.binary())], [*kept, "folded_root"])
 
 
 def verify_documents(docs: DataFrame, proven: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
@@ -190,7 +197,7 @@ def verify_documents(docs: DataFrame, proven: DataFrame, fields: list[str] = FIE
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("copy") == F.col("_copy"))
     joined = proven.drop("leaf", "subroot").join(now, same, "left").drop("_doc_id", "_copy")
     found = joined.select("doc_id", "copy", "root", "leaf", "place", "size", "top_place", "top_size", "siblings").mapInArrow(
-        _fold_all, "doc_id long, copy long, root string, leaf string, folded_root string"
+        _fold_all, "doc_id long, copy long, root binary, leaf binary, folded_root binary"
     )
     verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified")
     return found.select("doc_id", "copy", "folded_root", verified)

@@ -50,7 +50,10 @@ def test_proofs_match_whole_trees(spark, step):
     rows = [(i, f"text {i}", langs[i % 10], None, i, "t", "p") for i in range(333)] + [(900, None, "zz", "", None, "t", "p"), (901, "", "b", None, 1, "t", "p")]
     rows += [(5, "again", langs[5], "s", 3, "t", "p"), rows[6], (None, "no id", "en", "s", 3, "t", "p")]
     proven = manifest.document_proofs(spark.createDataFrame(rows, SCHEMA).repartition(5), step=step)
-    found = sorted((str(x["doc_id"]), x["leaf"], x["subroot"], x["root"], x["siblings"]) for x in proven.collect())
+    found = sorted(
+        (str(x["doc_id"]), x["leaf"].hex(), x["subroot"].hex(), x["root"].hex(), [x["siblings"][i : i + 32].hex() for i in range(0, len(x["siblings"]), 32)])
+        for x in proven.collect()
+    )
     assert found == expected(rows)
 
 
@@ -67,6 +70,6 @@ def test_changed_and_missing_documents_are_found(spark):
 def test_small_tables(spark):
     one = spark.createDataFrame([(1, "a", None, None, None, "t", "p")], SCHEMA)
     row = manifest.document_proofs(one).first()
-    assert row["leaf"] == row["subroot"] == row["root"] and row["siblings"] == []
+    assert row["leaf"] == row["subroot"] == row["root"] and row["siblings"] == b""
     assert manifest.document_proofs(one.limit(0)).count() == 0
     assert manifest.verify_documents(one, manifest.document_proofs(one.limit(0))).count() == 0
