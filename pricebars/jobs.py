@@ -6,7 +6,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebars.plans import approx, bars, ingest, periods, quality, questions, report, risk, store, universe, valuation
+from pricebars.plans import (
+    approx,
+    backtest,
+    bars,
+    history,
+    ingest,
+    periods,
+    quality,
+    questions,
+    report,
+    risk,
+    schedule,
+    similar,
+    spread,
+    store,
+    universe,
+    valuation,
+)
 from pricebars.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -83,10 +100,20 @@ JOBS: dict[str, Job] = {
     "risk_against_market": risk.risk_against_market,
     "refresh_preview": store.refresh_preview,
     "refresh_and_report": store.refresh_and_report,
+    "return_correlations": spread.return_correlations,
+    "lowest_risk_mix": spread.lowest_risk_mix,
+    "value_outlook": spread.value_outlook,
+    "strategy_backtest": backtest.strategy_backtest,
+    "similar_price_periods": similar.similar_price_periods,
+    "prices_as_known": history.prices_as_known,
+    "download_schedule": schedule.download_schedule,
+    "stream_price_alerts": streams.stream_price_alerts,
 }
 
 # Jobs that write a working store or run a stream before returning.
 WRITING_JOBS = {
+    "download_schedule",
+    "stream_price_alerts",
     "period_bars",
     "refresh_and_report",
     "refresh_preview",
@@ -100,3 +127,6 @@ WRITING_JOBS = {
     "stream_weekly_endpoints",
     "stream_upsert_bars",
 }
+
+# Jobs whose tasks work on matrices with numpy.
+MATRIX_JOBS = {"return_correlations", "lowest_risk_mix", "value_outlook", "similar_price_periods"}

@@ -33,6 +33,12 @@ def latest_bars(bars: DataFrame, key: tuple[str, ...] = BAR_KEY) -> DataFrame:
     return winner.select(*[F.col(c) if c in key else F.col(f"_win.{c}").alias(c) for c in bars.columns])
 
 
+def priced_bars(bars: DataFrame, key: tuple[str, ...] = BAR_KEY) -> DataFrame:
+    """``key`` and ``c`` of each bar's latest version, where that close is finite and above 0."""
+    columns = dict.fromkeys([*key, "t", "c", "landed_at"])
+    return latest_bars(bars.select(*columns), key).where("c > 0 and c < double('infinity')").select(*key, "c")
+
+
 def duplicate_bars(bars: DataFrame) -> DataFrame:
     """Bars stored on more than one row, with how far their copies disagree."""
     return (

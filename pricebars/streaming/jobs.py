@@ -19,10 +19,12 @@ from pricebars.sources.tables import read_bars
 from pricebars.sources.workspace import new_work_dir
 from pricebars.streaming.responses import (
     read_ingested,
+    read_price_alerts,
     read_response_stream,
     seed_store,
     start_endpoint_prices,
     start_ingest,
+    start_price_alerts,
     start_reject_counts,
     start_upsert,
     start_weekly_endpoints,
@@ -86,6 +88,13 @@ def stream_upsert_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_store(spark, f"{root}/store")
 
 
+def stream_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream responses into alerts on deep falls and silent symbols; return the alerts."""
+    root = new_work_dir(spark, "stream-alerts")
+    _finish(start_price_alerts(spark, _responses(spark, tables_dir), root, f"{root}/state"))
+    return read_price_alerts(spark, root)
+
+
 # ------------------------------------------------------------------- DuckDB
 # The streaming jobs' final results equal these batch statements over the
 # whole responses table.
@@ -121,3 +130,27 @@ ends AS (
 SELECT *, (last_day_price - first_day_price) / nullif(first_day_price, 0) * 100 AS percentage_change FROM ends"""
 
 STREAM_UPSERT_BARS_SQL = UPSERT_BARS_SQL
+
+STREAM_PRICE_ALERTS_SQL = f"""
+WITH {_DECODED_LATEST},
+priced AS (SELECT portfolio, symbol, t, c FROM latest WHERE c > 0 AND c < 'infinity'::DOUBLE),
+highs AS (
+    SELECT p.*, lead(t) OVER (PARTITION BY portfolio, symbol ORDER BY t) AS next_t
+    FROM (SELECT *, max(c) OVER (PARTITION BY portfolio, symbol ORDER BY t
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM priced) p
+    WHERE before IS NULL OR c > before
+),
+falls AS (
+    SELECT p.portfolio, p.symbol, 'fall' AS alert, p.t, p.c, h.t AS high_t, h.c AS high_c
+    FROM priced p JOIN highs h ON p.portfolio = h.portfolio AND p.symbol IS NOT DISTINCT FROM h.symbol
+        AND p.t > h.t AND (h.next_t IS NULL OR p.t < h.next_t)
+    WHERE (p.c - h.c) / h.c * 100 <= -20
+    QUALIFY row_number() OVER (PARTITION BY p.portfolio, p.symbol, h.t ORDER BY p.t) = 1
+),
+ends AS (
+    SELECT portfolio, symbol, max(t) AS t, arg_max(c, t) AS c, max(max(t)) OVER (PARTITION BY portfolio) AS newest
+    FROM priced GROUP BY portfolio, symbol
+)
+SELECT * FROM falls
+UNION ALL
+SELECT portfolio, symbol, 'silent', t, c, NULL, NULL FROM ends WHERE newest - t > 96 * 3600000"""

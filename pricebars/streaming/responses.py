@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricebars import schemas
 from pricebars.functions.metrics import pct_change
+from pricebars.operators.alerts import price_alerts
 from pricebars.operators.calendar import with_periods
 from pricebars.operators.dedupe import latest_bars
 from pricebars.operators.endpoints import first_version, last_version
@@ -40,6 +41,8 @@ from pricebars.sources.store import (
     finish_rewrites,
     merge_bars,
     named_portfolios,
+    overwrite_folders,
+    read_store,
     rewrite,
     write_store,
 )
@@ -247,6 +250,43 @@ def start_upsert(
     ).start()
 
 
+ALERTS = "portfolio string, symbol string, alert string, t long, c double, high_t long, high_c double"
+
+
+def start_price_alerts(
+    spark: SparkSession, stream: DataFrame, root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the alerts of all series current while responses arrive, in any order.
+
+    A late or corrected bar can raise an alert in the past or take one back.
+    So each batch merges its bars into a store of its own (``root/bars``), then
+    finds the alerts of the portfolios it touched again and replaces theirs
+    (``root/alerts``). A batch that is replayed after a stop gives the same
+    bars and alerts, so none is lost or raised twice.
+    """
+    spark.createDataFrame([], schemas.BARS).write.mode("ignore").partitionBy("portfolio").parquet(f"{root}/bars")
+    spark.createDataFrame([], ALERTS).write.mode("ignore").partitionBy("portfolio").parquet(f"{root}/alerts")
+
+    def watch(batch: DataFrame, _batch_id: int) -> None:
+        incoming = stage(decode(classify(batch)).select(*schemas.BAR_COLUMNS).where("t is not null"), "alerts")
+        merge_bars(spark, incoming, f"{root}/bars", latest_bars)
+        touched = broadcast_if_small(incoming.select("portfolio").distinct(), TOUCHED_BROADCAST_ROWS)
+        found = price_alerts(read_store(spark, f"{root}/bars").join(touched, "portfolio", "left_semi"))
+        # A portfolio whose alerts are all gone needs a row to replace them with.
+        none = [F.lit(None).cast(kind).alias(name) for name, kind in (x.split() for x in ALERTS.split(", ")[1:])]
+        overwrite_folders(found.unionByName(touched.select("portfolio", *none)), f"{root}/alerts")
+
+    return _trigger(
+        stream.writeStream.foreachBatch(watch).option("checkpointLocation", checkpoint), available_now
+    ).start()
+
+
+def read_price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The current alerts kept by :func:`start_price_alerts`."""
+    rows = named_portfolios(spark.read.schema(ALERTS).parquet(f"{root}/alerts"))
+    return rows.where("alert is not null").select(*[x.split()[0] for x in ALERTS.split(", ")])
+
+
 def seed_store(bars: DataFrame, store_root: str) -> None:
     """Start a store from existing bars: timed rows, one latest version per bar."""
     write_store(latest_bars(bars), store_root)

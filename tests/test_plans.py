@@ -1,17 +1,17 @@
-"""Plan shape: no Python in any job, windows only where bounded, filters pushed down."""
+"""Plan shape: no Python but in matrix jobs, windows only where bounded, filters pushed down."""
 
 from __future__ import annotations
 
 import pytest
 
-from pricebars.jobs import JOBS, WRITING_JOBS
+from pricebars.jobs import JOBS, MATRIX_JOBS, WRITING_JOBS
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - WRITING_JOBS))
+@pytest.mark.parametrize("name", sorted(set(JOBS) - WRITING_JOBS - MATRIX_JOBS))
 def test_no_python_in_plan(spark, small_dir, name):
     text = plan_text(JOBS[name](spark, small_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
