@@ -21,7 +21,7 @@ from pricebars.plans.ingest import SCREENED_SQL, CURRENT_SQL, DECODE_BARS_SQL
 from pricebars.plans.questions import GROWTH_END, GROWTH_START
 from pricebars.plans.report import ANSWERS, report_summary, weekly_extremes
 from pricebars.schemas import BAR_COLUMNS
-from pricebars.sources.store import merge_bars, open_store, overwrite_portfolios, read_store, rewrite_store, write_store
+from pricebars.sources.store import finish_store, merge_bars, open_store, overwrite_portfolios, read_store, rewrite_store, write_store
 from pricebars.sources.tables import read_bars, read_portfolios, read_responses
 from pricebars.sources.workspace import new_work_dir, stage
 from pricebars.streaming.responses import read_ingested
@@ -63,6 +63,7 @@ def refresh_portfolios(
     after a stop writes the same files again, so the store ends the same.
     Returns the names of the replaced portfolios.
     """
+    finish_store(portfolios.sparkSession, store_root)
     planned = validate_requests(plan_requests(current_portfolios(portfolios)))
     if requests_root:
         planned.write.mode("overwrite").parquet(requests_root)
@@ -74,9 +75,9 @@ def refresh_portfolios(
         classified.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
             "overwrite"
         ).parquet(quarantine_root)
-        fresh = downloaded_bars(classified, requests)
+        fresh = stage(downloaded_bars(classified, requests), "refreshed")
         overwrite_portfolios(fresh, store_root)
-        return stage(fresh.select("portfolio").distinct(), "refreshed")
+        return fresh.select("portfolio").distinct()
     finally:
         classified.unpersist()
 
@@ -144,6 +145,26 @@ def refresh_changes(portfolios: DataFrame, responses: DataFrame, bars: DataFrame
     ).where("change is not null")
 
 
+def answer_questions(
+    spark: SparkSession, store_root: str, portfolio: str | None = None, dates: tuple[str, str] | None = None
+) -> DataFrame:
+    """The four answers from the store, one row per portfolio with bars.
+
+    ``portfolio`` limits them to one portfolio, whose folder alone is read.
+    ``dates`` (first and last day) limits the questions to these days, growth
+    included.
+    """
+    bars = read_store(spark, store_root).where("t is not null")
+    if portfolio is not None:
+        bars = bars.where(F.col("portfolio") == portfolio)
+    start, end = dates or (GROWTH_START, GROWTH_END)
+    asked = filter_dates(bars, start, end) if dates else bars
+    answers = report_summary(weekly_extremes(asked, start, end), start, end)
+    return bars.select("portfolio").distinct().join(answers, "portfolio", "left").select(
+        "portfolio", *[F.col(old).alias(new) for old, new in ANSWERS.items() if new != "symbols_valued"]
+    )
+
+
 def refresh_and_answer(
     portfolios: DataFrame,
     responses: DataFrame,
@@ -154,9 +175,8 @@ def refresh_and_answer(
 ) -> DataFrame:
     """Refresh the store, then answer the four questions from it, one row per portfolio with bars.
 
-    ``portfolio`` limits both steps to one portfolio. ``dates`` (first and last
-    day) limits the questions to these days, growth included. Rejected
-    responses and all requests, with their reasons, are written to
+    ``portfolio`` limits both steps to one portfolio, and ``dates`` the
+    questions as in :func:`answer_questions`. Rejected responses and all requests, with their reasons, are written to
     ``quarantine`` and ``requests`` below ``reports_root``.
     """
     if portfolio is not None:
@@ -164,21 +184,9 @@ def refresh_and_answer(
     refreshed = refresh_portfolios(
         portfolios, responses, store_root, f"{reports_root}/quarantine", f"{reports_root}/requests"
     )
-    bars = read_store(portfolios.sparkSession, store_root).where("t is not null")
-    if portfolio is not None:
-        bars = bars.where(F.col("portfolio") == portfolio)
-    start, end = dates or (GROWTH_START, GROWTH_END)
-    asked = filter_dates(bars, start, end) if dates else bars
-    answers = report_summary(weekly_extremes(asked, start, end), start, end)
-    return (
-        bars.select("portfolio").distinct()
-        .join(refreshed.withColumn("refreshed", F.lit(True)), "portfolio", "left")
-        .join(answers, "portfolio", "left")
-        .select(
-            "portfolio",
-            F.coalesce("refreshed", F.lit(False)).alias("refreshed"),
-            *[F.col(old).alias(new) for old, new in ANSWERS.items() if new != "symbols_valued"],
-        )
+    answers = answer_questions(portfolios.sparkSession, store_root, portfolio, dates)
+    return answers.join(refreshed.withColumn("refreshed", F.lit(True)), "portfolio", "left").select(
+        "portfolio", F.coalesce("refreshed", F.lit(False)).alias("refreshed"), *answers.columns[1:]
     )
 
 

@@ -20,8 +20,8 @@ def daily_value(bars: DataFrame, stake: float = STAKE) -> DataFrame:
     carried forward after its last bar. Instead of pairing every day with
     every symbol, each bar emits the change it makes to the position's value,
     ``shares * (close - previous close)``; a day's value is then the running
-    sum of changes up to that day, or NaN while a symbol's latest close is not
-    a finite number. The per-series window holds one row per
+    sum of changes up to that day. While a symbol's latest close is infinite or
+    NaN, so is the value. The per-series window holds one row per
     stored day and the per-portfolio window one row per distinct day, so both
     stay bounded by the calendar rather than by the table's size or skew.
     """
@@ -33,17 +33,24 @@ def daily_value(bars: DataFrame, stake: float = STAKE) -> DataFrame:
     steps = worth.withColumn("before", before)
     # NaN or infinity would stay in a running sum for good, so such amounts are counted beside it.
     finite = lambda name: F.when(F.abs(name) < float("inf"), F.col(name)).otherwise(0.0)
-    odd = lambda name: (~F.coalesce(F.abs(name) < float("inf"), F.lit(True))).cast("int")
+    odd = {"rising": float("inf"), "falling": float("-inf"), "unknown": float("nan")}
+    held = lambda name, kind: F.coalesce((F.col(name) == odd[kind]).cast("int"), F.lit(0))
     steps = steps.select(
         "portfolio",
         "t",
         F.when(F.col("amount").isNotNull(), finite("amount") - finite("before")).alias("delta"),
-        F.when(F.col("amount").isNotNull(), odd("amount") - odd("before")).alias("odd"),
+        *[F.when(F.col("amount").isNotNull(), held("amount", x) - held("before", x)).alias(x) for x in odd],
         F.when((F.col("nth") == 1) & F.col("amount").isNotNull(), 1).otherwise(0).alias("start"),
     )
-    per_day = steps.groupBy("portfolio", "t").agg(*(F.sum(x).alias(x) for x in ("delta", "odd", "start")))
+    per_day = steps.groupBy("portfolio", "t").agg(*(F.sum(x).alias(x) for x in ("delta", *odd, "start")))
     timeline = Window.partitionBy("portfolio").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    value = F.when(F.sum("odd").over(timeline) > 0, float("nan")).otherwise(F.sum("delta").over(timeline))
+    now = {x: F.sum(x).over(timeline) > 0 for x in odd}
+    value = (
+        F.when(now["unknown"] | (now["rising"] & now["falling"]), odd["unknown"])
+        .when(now["rising"], odd["rising"])
+        .when(now["falling"], odd["falling"])
+        .otherwise(F.sum("delta").over(timeline))
+    )
     return per_day.select(
         "portfolio",
         "t",

@@ -91,9 +91,17 @@ def finish_rewrites(spark: SparkSession, root: str, schema: StructType, write: W
             files.create(applied).close()
 
 
+def finish_store(spark: SparkSession, root: str) -> None:
+    """Finish a stopped rewrite of the store. Every job that writes bars does this first.
+
+    Otherwise rows staged before the job would later replace what it wrote.
+    """
+    finish_rewrites(spark, root, schemas.BARS, overwrite_portfolios)
+
+
 def open_store(spark: SparkSession, root: str) -> DataFrame:
     """The store's bars for a job that will rewrite them, after finishing a stopped rewrite."""
-    finish_rewrites(spark, root, schemas.BARS, overwrite_portfolios)
+    finish_store(spark, root)
     return read_store(spark, root)
 
 

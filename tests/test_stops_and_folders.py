@@ -77,6 +77,21 @@ def test_a_stopped_rewrite_loses_no_bar(spark, tmp_path, stop_in_commit, job):
     assert closes(store.read_store(spark, root)) == sorted(ROWS + ([("a", "X", 2, 4.0)] if job == "upsert" else []))
 
 
+def test_a_refresh_outlives_an_upsert_that_stopped_before_it(spark, tmp_path, stop_in_commit):
+    root, landed = str(tmp_path / "store"), F.lit("2025-01-01").cast("timestamp")
+    store.write_store(bars(spark, ROWS), root)
+    stop_in_commit()
+    with pytest.raises(Stopped):
+        jobs.upsert(bars(spark, [("a", "Y", 2, 4.0)]), root, spark)
+    portfolios = spark.createDataFrame([("a", ["X"], "2024-01-01", "2024-01-31")], "portfolio string, symbols array<string>, start_date string, end_date string")
+    refreshed = jobs.refresh_portfolios(
+        portfolios.withColumn("defined_at", landed), responses(spark, [response(1, "a", GOOD)]), root, str(tmp_path / "rejected")
+    )
+    assert [r["portfolio"] for r in refreshed.collect()] == ["a"]
+    jobs.upsert(bars(spark, [("b", "X", 2, 5.0)]), root, spark)
+    assert closes(store.read_store(spark, root)) == [("a", "X", 1, 2.0), ROWS[2], ("b", "X", 2, 5.0)]
+
+
 def test_a_stopped_keyed_merge_loses_no_key(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "table")
     rows = lambda *x: spark.createDataFrame(x, "portfolio string, symbol string, price double")
@@ -158,6 +173,14 @@ def test_one_bad_close_spoils_its_own_day_only(spark):
     assert [str(r["value"]) for r in found] == ["20000.0", "nan", "30000.0"]
 
 
+def test_an_infinite_close_gives_an_infinite_value(spark):
+    inf = float("inf")
+    rows = [("p", "X", 1, 1.0), ("p", "X", 2, inf), ("p", "X", 3, 2.0), ("p", "Y", 1, 4.0), ("p", "Z", 1, 1.0), ("p", "Z", 2, -inf), ("p", "Z", 4, -inf)]
+    values = lambda some: [str(r["value"]) for r in daily_value(bars(spark, some)).orderBy("t").collect()]
+    assert values(rows[:4]) == ["20000.0", "inf", "30000.0"]
+    assert values(rows) == ["30000.0", "nan", "-inf", "-inf"]
+
+
 def test_mark_and_space_in_any_order_leave_a_name(spark):
     names = spark.createDataFrame([("﻿ Acme ",), (" ﻿Acme",), ("Ac﻿me",)], "n string")
     assert [r[0] for r in names.select(clean_name(F.col("n"))).collect()] == ["Acme", "Acme", "Ac﻿me"]
