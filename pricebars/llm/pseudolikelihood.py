@@ -314,9 +314,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     known, odds = vocabulary(hashes, common["n"].to_numpy(), groups)
     weights = first_weights(known, odds)
 
-    # Equal corpora give equal parts in equal order, however their files are split.
-    parts = texts.select("text", F.xxhash64("doc_id", "text").alias("place"))
-    parts = parts.repartition(-(-total // PART) or 1, "place").sortWithinPartitions("place").select("text")
+    # Equal corpora give equal parts in equal order, however their files are split. A part is one task's, so
+    # that the networks sent out to be averaged are as many as the corpus needs, whatever the session's settings.
+    parts, n = texts.select("text", F.xxhash64("doc_id", "text").alias("place")), -(-total // PART) or 1
+    parts = parts.repartitionById(n, F.pmod("place", F.lit(n)).cast("int")).sortWithinPartitions("place").select("text")
     numbers = [f"w{k}" for k in range(WIDTH + 1)]
     learned = parts.mapInArrow(
         _train(context.broadcast((known, weights))), "row long, uses long, " + ", ".join(f"{x} float" for x in numbers)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -17,32 +18,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.llm.words import string_slices
-from pricebars.sources.workspace import new_work_dir
 
 #: The split pattern of byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of this many white-space characters is more than the split pattern's matcher can hold.
+RUN = 100_000
+SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % RUN)
 KEYS = ["source", "lang", "tokenizer"]
 DELTAS = "source string, lang string, tokenizer string, documents long, tokens long"
 
 _encodings: dict = {}
 
 
-def encoding(path: str):
+def encoding(path: str, pattern: str = PATTERN):
     """This process's tokenizer for a rank file."""
-    if path not in _encodings:
+    if (path, pattern) not in _encodings:
         import tiktoken
 
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        _encodings[path] = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _encodings[path]
+        _encodings[path, pattern] = tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return _encodings[path, pattern]
+
+
+def token_count(text: str, path: str) -> int:
+    """The number of tokens of a text of any length, with runs of white space of any length.
+
+    The split pattern makes one piece of a run but for its last character,
+    which may belong to the next word, or of the whole run at the text's end.
+    Very long runs are cut out that way first.
+    """
+    count, start = 0, 0
+    for run in SPACES.finditer(text) if len(text) >= RUN else ():
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        count += len(encoding(path).encode_ordinary(text[start : run.start()]))
+        count += len(encoding(path, r"[\s\S]+").encode_ordinary(text[run.start() : end]))
+        start = end
+    return count + len(encoding(path).encode_ordinary(text[start:]))
 
 
 def _count(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encode = encoding(path).encode_ordinary
-            sizes = [len(encode(text)) for texts in string_slices(batch["text"]) for text in texts]
+            sizes = [token_count(text, path) for texts in string_slices(batch["text"]) for text in texts]
             columns = [*batch.columns[1:], pa.array(sizes, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], "tokens"])
 
@@ -50,7 +68,11 @@ def _count(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def count_tokens(docs: DataFrame, path: str) -> DataFrame:
-    """doc_id, source, lang, tokenizer (the file's name) and tokens of every document; a null text has none."""
+    """doc_id, source, lang, tokenizer (the file's name) and tokens of every document.
+
+    A null text has no tokens, texts of any length are counted whole, and
+    repeated rows are counted each.
+    """
     found = docs.select("text", "doc_id", "source", "lang").mapInArrow(
         _count(path), "doc_id long, source string, lang string, tokens long"
     )
@@ -111,15 +133,3 @@ class RollupStore:
         sums = deltas.join(used, "attempt").groupBy(*KEYS)
         sums = sums.agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return sums.where("documents != 0 or tokens != 0")
-
-
-def document_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Token totals of the documents table by source, language and tokenizer.
-
-    ``tokenizers`` is the folder of tokenizer files, TOKENIZER_DIR by default.
-    """
-    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    store = RollupStore(spark, new_work_dir(spark, "token-rollups"))
-    store.commit("documents", changes(count_tokens(docs, path)))
-    return store.totals()

@@ -131,11 +131,18 @@ def test_rollups_follow_every_change(spark, tmp_path):
     assert sorted(map(tuple, store.totals().collect())) == [("a", "en", "t", 2, 15), ("a", "en", "u", 1, 2)]
 
 
-def test_token_totals_cover_the_table(spark, small_dir):
+def test_runs_of_white_space_count_as_the_library_counts_them(monkeypatch):
     path = f"{FOLDER}/byte_bpe_50k.tiktoken"
-    texts = [row["text"] or "" for row in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()]
-    expected = (len(texts), sum(len(rollups.encoding(path).encode_ordinary(x)) for x in texts))
-    assert tuple(rollups.document_tokens(spark, small_dir).agg(F.sum("documents"), F.sum("tokens")).first()) == expected
+    texts = ["a" + gap * n + after for gap in (" ", "\n", "\u3000", " \n") for n in (4, 5, 9) for after in ("", "b", "\n1", "'s  x")]
+    expected = [len(rollups.encoding(path).encode_ordinary(x)) for x in [*texts, " " * 9]]
+    monkeypatch.setattr(rollups, "RUN", 5)
+    monkeypatch.setattr(rollups, "SPACES", rollups.re.compile(rollups.SPACES.pattern.replace("100000", "5")))
+    assert [rollups.token_count(x, path) for x in [*texts, " " * 9]] == expected
+
+
+def test_a_million_spaces_get_a_count(spark):
+    docs = spark.createDataFrame([(1, " " * 1_000_000 + "x", "s", "en")], "doc_id long, text string, source string, lang string")
+    assert rollups.count_tokens(docs, f"{FOLDER}/byte_bpe_50k.tiktoken").first()["tokens"] == 1_000_000
 
 
 def _learned(entry, counts, rounds):
