@@ -86,12 +86,12 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return key
 
 
-#: Bins of the finer sketch, how alike two sketches must be before their full
-#: sets are compared, and documents of one bucket that are compared at once.
-#: Sketches of sets with a similarity of 0.75 differ from it by 0.015 on average.
-SKETCH_BINS = 512
-SKETCH_LIMIT = 0.69
-BLOCK = 256
+#: Bins of the finer sketch, and documents of one bucket that are compared at once.
+SKETCH_BINS, BLOCK = 512, 256
+#: Of n bins that either sketch fills, two sets with a similarity of 0.75 share 0.75 n on average.
+#: Full sets are compared from five standard deviations below that, so that sketches lose fewer
+#: pairs than the bands do. Small sets fill few bins and are nearly always compared in full.
+SHARED, SLACK = 0.75, 5 * (0.75 * 0.25) ** 0.5
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +168,8 @@ def _alike(group: pa.Table) -> pa.Table:
         rest = np.flatnonzero((labels != labels[i]) & (ids > ids[i] if late == block else ~own))
         rest = rest[(keys[rest] == keys[i]).argmax(1) == band]
         same = (bins[rest] == bins[i]) & (bins[i] > 0)
-        alike = same.sum(1) >= SKETCH_LIMIT * ((bins[rest] > 0) | (bins[i] > 0)).sum(1)
+        filled = ((bins[rest] > 0) | (bins[i] > 0)).sum(1)
+        alike = same.sum(1) >= SHARED * filled - SLACK * np.sqrt(filled)
         b += ids[rest[alike]].tolist()
         a += [ids[i]] * (len(b) - len(a))
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})

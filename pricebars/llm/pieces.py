@@ -21,8 +21,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pricebars.llm.words import BASE, UNBASE, characters, gather, mix, powers, span_hashes, string_slices
 
-#: The mark that stands for a space, and longest run of characters that is segmented as a whole.
-MARK, LONGEST = 0x2581, 64
+#: The mark that stands for a space.
+MARK = 0x2581
 #: A piece's probability falls with its rank r in the vocabulary as 1 / (r + SHIFT).
 SHIFT = 100.0
 #: Hashes are looked up by the 20 bits that remain after this shift.
@@ -46,7 +46,7 @@ class Pieces:
             if model.is_byte(i):
                 self.bytes[int(name[3:-1], 16)] = i
                 spelled[i] = bytes([int(name[3:-1], 16)])
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)) and chr(MARK) not in name[1:]:
+            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 texts.append(name)
                 ids.append(i)
                 spelled[i] = name.replace(chr(MARK), " ").encode()
@@ -99,13 +99,16 @@ class Pieces:
             hit, found = self.find(mix((ends[skip:] - run[first]) * back[first]))
             pieces[skip + hit, size - 1] = found
             weights[skip + hit, size - 1] = self.weights[found]
-        before = np.empty((len(reach) + 1, len(sizes)))  # sums of all ways to reach a place; each word begins with 1
-        before[0] = 1
+        # Sums of all ways to reach the last places, the nearest one first. They are kept relative to
+        # it: only their proportions count, and products over a long word would leave the numbers' range.
+        before = np.zeros((len(sizes), self.longest))
+        before[:, 0] = 1
         for end, n in enumerate(reach):
-            rows, most = weights[block[end] : block[end + 1]], min(end + 1, self.longest)
-            rows[:, :most] *= before[end + 1 - most : end + 1, :n][::-1].T
+            rows, before = weights[block[end] : block[end + 1]], before[:n]
+            rows *= before
             np.cumsum(rows, 1, out=rows)
-            before[end + 1, :n] = rows[:, -1]
+            before[:, 1:] = before[:, :-1] / rows[:, -1:]
+            before[:, 0] = 1
         return pieces, weights, block
 
     def encode(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,9 +118,7 @@ class Pieces:
         known = self.single[codes]
         known[at[1:] - 1] = False
         begins = np.ones(len(codes), bool)
-        begins[1:] = ~known[1:] | ~known[:-1] | (codes[1:] == MARK)
-        place = np.arange(len(codes))
-        begins |= (place - np.maximum.accumulate(np.where(begins, place, 0))) % LONGEST == 0
+        begins[1:] = ~known[1:] | ~known[:-1] | ((codes[1:] == MARK) & (codes[:-1] != MARK))
         starts = np.flatnonzero(begins)
         sizes = np.diff(np.append(starts, len(codes)))
         starts, sizes = starts[known[starts]], sizes[known[starts]]
@@ -199,8 +200,8 @@ def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
 
     ``docs`` needs doc_id (long) and text; other columns are ignored and a null
     text counts as empty. ``path`` names the model file, which every executor
-    must have. A run of more than 64 characters without a space is segmented in
-    parts of 64.
+    must have. Spaces in a row and runs without a space are segmented whole,
+    however long. Repeated rows get the same pieces.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(_encode(path), "doc_id long, text string, ids array<int>")

@@ -65,6 +65,23 @@ def test_near_duplicates_lose_no_link(spark, edited, monkeypatch, block):
     assert all(row["n_shingles"] == len(sets[row["doc_id"]]) and row["kept"] == (row["doc_id"] == row["component_id"]) for row in rows)
 
 
+def test_small_sets_are_compared_in_full():
+    """Of sets with 3 and 4 shingles, those are taken whose fourth one hides another in the sketch."""
+    import pyarrow as pa
+
+    rng, tried = np.random.default_rng(2), 0
+    while tried < 20:
+        four = np.sort(rng.integers(0, 1 << 64, 4, np.uint64))
+        sketches = [np.frombuffer(minhash.sketch(x), np.uint8) for x in (four, four[1:])]
+        keys, bins = zip(*((x[: 4 * minhash.BANDS].view(np.uint32), x[4 * minhash.BANDS :]) for x in sketches))
+        if np.count_nonzero(bins[0]) == 4 or not (keys[0] == keys[1]).any():
+            continue
+        tried += 1
+        rows = {"band": [int((keys[0] == keys[1]).argmax())] * 2, "block": [0, 0], "late": [0, 0], "own": [0, 0]}
+        rows |= {"doc_id": [1, 2], "component": [1, 2], "sketch": [x.tobytes() for x in sketches]}
+        assert minhash._alike(pa.table(rows)).to_pylist() == [{"a": 1, "b": 2}]
+
+
 def test_copies_match_the_statement(spark, mid_dir):
     import duckdb
 

@@ -93,6 +93,21 @@ def test_pieces_are_drawn_by_weight():
         assert abs(drawn[way] / n - share) < 5 * np.sqrt(share / n) + 1e-4
 
 
+def test_no_run_is_cut():
+    """Pieces of several spaces are drawn, and pieces cross every place of a long run without spaces."""
+    known = pieces.pieces(f"{FOLDER}/piece_bpe_32k.model")
+    ids, at = known.encode(["x" + " " * 40 + "y"] * 50, np.arange(50))
+    spaces = [known.size[i] for i in ids if bytes(known.text[known.at[i] : known.at[i] + known.size[i]]).isspace()]
+    assert max(spaces) > 8
+    ids, at = known.encode(["the" * 400] * 300, np.arange(300))
+    crossed = np.zeros(1201, int)
+    for a, b in zip(at[:-1], at[1:]):
+        ends = np.cumsum(known.size[ids[a:b]])
+        assert ends[-1] == 1201
+        crossed[np.setdiff1d(np.arange(1201), ends)] += 1
+    assert (crossed[3:1200] > 0).all()
+
+
 def test_language_of_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     found = language.document_languages(spark, mid_dir).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
