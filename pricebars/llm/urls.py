@@ -7,15 +7,15 @@ into known words is found first.
 
 from __future__ import annotations
 
-import functools
 import math
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebars.sources.workspace import stage
+
 #: (host and path prefix, verdict); a rule holds for the host and all its subdomains.
 RULES = [
     ("org/", "allow"),
@@ -29,9 +29,8 @@ UNWANTED = [
     "adult", "bet", "bets", "betting", "bonus", "casino", "cheap", "escort", "gambling", "jackpot", "lottery",
     "pills", "poker", "porn", "replica", "sex", "slots", "viagra", "warez", "xxx",
 ]
-#: Words of the longest host name part that is split, most words known by frequency, and letters of a word.
-KNOWN, LONGEST = 50_000, 24
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters of the longest word that is looked for in joined ones.
+LONGEST = 24
 
 
 def host_of(url: Column) -> Column:
@@ -79,19 +78,52 @@ def split_words(name: str, costs: dict[str, float], unknown: float) -> list[str]
     return words[::-1]
 
 
-def _words(costs: dict[str, float], unknown: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _split(total: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = functools.lru_cache(100_000)(lambda name: split_words(name, costs, unknown))
+        # A letter outside known words costs more than any word, so known words win where they cover a name.
+        unknown = math.log(4 * total)
         for batch in batches:
             found = []
-            for host, path in zip(batch["host"].to_pylist(), batch["path"].to_pylist()):
-                words = [word for part in LETTERS.findall(host) for word in split(part)]
-                found.append(words + [f"/{word}" for part in LETTERS.findall(path.lower()) for word in split(part)])
-            yield batch.append_column("words", pa.array(found, pa.list_(pa.string())))
+            for name, known in zip(batch["name"].to_pylist(), batch["known"].to_pylist()):
+                counts = {x["word"]: x["n"] for x in known or ()}
+                counts |= {word: max(counts.get(word, 0), total / 1000) for word in UNWANTED if word in name}
+                found.append(split_words(name, {word: -math.log(n / (2 * total)) for word, n in counts.items()}, unknown))
+            yield pa.RecordBatch.from_arrays([batch["name"], pa.array(found, pa.list_(pa.string()))], ["name", "split"])
 
     return run
 
 
+def address_words(addresses: DataFrame, texts: DataFrame) -> DataFrame:
+    """host, path and their words in order, joined ones split; those of the path begin with a slash.
+
+    Every word of ``texts`` counts by its frequency, and the unwanted ones as
+    if each were common. Each distinct run of letters meets only the words
+    that it contains, so no dictionary is cut or sent to all tasks.
+    """
+    tokens = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) > 1")
+    counts = stage(tokens.groupBy("word").agg(F.count("*").alias("n")), "words")
+    total = (counts.agg(F.sum("n")).first()[0] or 0) + 1
+
+    letters = lambda text: F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0))
+    runs = F.concat(
+        F.transform(letters(F.col("host")), lambda x: F.struct(x.alias("name"), F.lit("").alias("mark"))),
+        F.transform(letters(F.lower("path")), lambda x: F.struct(x.alias("name"), F.lit("/").alias("mark"))),
+    )
+    parts = stage(addresses.select("host", "path", F.posexplode_outer(runs).alias("at", "part")).select("host", "path", "at", "part.*"), "words")
+    names = parts.where("name is not null").select("name").distinct()
+    starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
+    most = F.least(F.lit(LONGEST), F.length("name") - F.col("start") + 1)
+    inside = starts.select("name", "start", F.explode(F.sequence(F.lit(1), most)).alias("size"))
+    inside = inside.select("name", F.substring("name", F.col("start"), F.col("size")).alias("word")).distinct()
+    known = inside.join(counts, "word").groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    split = stage(names.join(known, "name", "left").mapInArrow(_split(total), "name string, split array<string>"), "words")
+
+    marked = F.transform("split", lambda word: F.concat("mark", word))
+    each = parts.join(split, "name", "left").select("host", "path", F.struct("at", marked.alias("words")).alias("part"))
+    words = F.flatten(F.sort_array(F.collect_list("part"))["words"])
+    return each.groupBy("host", "path").agg(F.coalesce(words, F.array().cast("array<string>")).alias("words"))
+
+
 def judge_urls(pages: DataFrame, texts: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
     """A verdict for every page.
 
@@ -100,19 +132,12 @@ def judge_urls(pages: DataFrame, texts: DataFrame, rules: list[tuple[str, str]]
     path, rule, verdict (allow or block), words and blocked, the classifier's
     probability. It learns from each distinct address once. A url that is null
     or has no ``://`` has an empty host and path. Equal probabilities allow.
+    Texts and addresses of any length are read whole; repeated pages get a row
+    each.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
 
-    # Probabilities of words: the KNOWN most common ones, and the unwanted ones as if each were common.
-    tokens = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) > 1")
-    counts = tokens.groupBy("word").count().orderBy(F.desc("count"), "word").limit(KNOWN).toArrow()
-    known = dict(zip(counts["word"].to_pylist(), counts["count"].to_pylist()))
-    total = sum(known.values()) + 1
-    known |= {word: max(known.get(word, 0), total / 1000) for word in UNWANTED}
-    costs = {word: -math.log(n / (2 * total)) for word, n in known.items()}
-    # A letter outside known words costs more than any word, so known words win where they cover a name.
-    split = _words(costs, math.log(4 * total))
-    found = parts.select("host", "path").distinct().mapInArrow(split, "host string, path string, words array<string>")
+    found = stage(address_words(parts.select("host", "path").distinct(), texts), "addresses")
 
     # Learn which words go with the unwanted ones. One count each is added to words of either class.
     unwanted = F.arrays_overlap("words", F.array(*(F.lit(x + word) for x in ("", "/") for word in UNWANTED)))

@@ -243,6 +243,16 @@ def test_joined_host_names(spark):
     assert [row["verdict"] for row in found] == ["block", "block", "allow", "allow", "allow"]
 
 
+def test_rare_words_split_names_too(spark):
+    """Two words that occur once among 60,000 others, late in the alphabet, are still found in a joined name."""
+    words = [f"{a}{b}{c}{d}" for a in "abcdefghij" for b in "abcdefghijklmnopqrst" for c in "abcdefghijklmno" for d in "abcdefghijklmnopqrst"]
+    texts = spark.createDataFrame([(" ".join(words * 2),), ("zymurgy zwieback",)], "text string")
+    addresses = spark.createDataFrame([("zymurgyzwieback.net", "/Zwieback9zymurgy"), ("", "")], "host string, path string")
+    found = {row["host"]: row["words"] for row in urls.address_words(addresses, texts).collect()}
+    assert found[""] == [] and found["zymurgyzwieback.net"][:2] == ["zymurgy", "zwieback"]
+    assert found["zymurgyzwieback.net"][-2:] == ["/zwieback", "/zymurgy"]
+
+
 def test_unwanted_words_in_paths(spark):
     paths = ["casino/poker", "casinopoker", "garden/news", "gardennews", "weather"]
     pages = [(i, f"http://daily.net/{path}") for i, path in enumerate(paths)]
