@@ -87,11 +87,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 #: Bins of the finer sketch, and documents of one bucket that are compared at once.
-SKETCH_BINS, BLOCK = 512, 256
-#: Of n bins that either sketch fills, two sets with a similarity of 0.75 share 0.75 n on average.
-#: Full sets are compared from five standard deviations below that, so that sketches lose fewer
-#: pairs than the bands do. Small sets fill few bins and are nearly always compared in full.
-SHARED, SLACK = 0.75, 5 * (0.75 * 0.25) ** 0.5
+SKETCH_BINS, BLOCK = 1024, 256
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +148,18 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep))
 
 
+def least_shared(filled: np.ndarray) -> np.ndarray:
+    """How many bins two sketches share at least if their sets have a similarity of 0.75.
+
+    ``filled`` counts the bins that either one fills. On average they share
+    0.75 of these. What varies comes from hashes hidden behind others in their
+    bin, so it is little for small sets. Five standard deviations and two
+    bins below the average, sketches lose fewer pairs than the bands do.
+    """
+    hashes = -SKETCH_BINS * np.log1p(-np.minimum(filled, SKETCH_BINS - 1) / SKETCH_BINS)
+    return 0.75 * filled - 5 * np.sqrt(0.75 * 0.25 * filled * (1 - filled / hashes)) - 2
+
+
 def _alike(group: pa.Table) -> pa.Table:
     """Pairs of one bucket that no link joins yet and whose sketches are alike.
 
@@ -169,7 +177,7 @@ def _alike(group: pa.Table) -> pa.Table:
         rest = rest[(keys[rest] == keys[i]).argmax(1) == band]
         same = (bins[rest] == bins[i]) & (bins[i] > 0)
         filled = ((bins[rest] > 0) | (bins[i] > 0)).sum(1)
-        alike = same.sum(1) >= SHARED * filled - SLACK * np.sqrt(filled)
+        alike = same.sum(1) >= least_shared(filled)
         b += ids[rest[alike]].tolist()
         a += [ids[i]] * (len(b) - len(a))
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})

@@ -82,6 +82,18 @@ def test_small_sets_are_compared_in_full():
         assert minhash._alike(pa.table(rows)).to_pylist() == [{"a": 1, "b": 2}]
 
 
+@pytest.mark.parametrize("union", [4, 20, 100, 400, 5000])
+def test_sketches_of_alike_sets_pass(union):
+    rng, lost = np.random.default_rng(union), 0
+    for _ in range(2000):
+        hashes = np.sort(rng.integers(0, 1 << 64, union, np.uint64))
+        only = rng.permutation(union)[: union // 4]
+        side = rng.random(len(only)) < 0.5
+        x, y = (np.frombuffer(minhash.sketch(np.delete(hashes, only[k])), np.uint8)[4 * minhash.BANDS :] for k in (side, ~side))
+        lost += np.count_nonzero((x == y) & (x > 0)) < minhash.least_shared(np.array([np.count_nonzero(x | y)]))[0]
+    assert lost == 0
+
+
 def test_copies_match_the_statement(spark, mid_dir):
     import duckdb
 
