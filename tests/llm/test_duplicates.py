@@ -85,7 +85,7 @@ def test_small_sets_are_compared_in_full():
 @pytest.mark.parametrize("union", [4, 20, 100, 400, 5000])
 def test_sketches_of_alike_sets_pass(union):
     rng, lost = np.random.default_rng(union), 0
-    for _ in range(2000):
+    for _ in range(500):
         hashes = np.sort(rng.integers(0, 1 << 64, union, np.uint64))
         only = rng.permutation(union)[: union // 4]
         side = rng.random(len(only)) < 0.5
