@@ -1,6 +1,6 @@
 """Jobs that write the bar store: refresh, upsert, de-duplication and compaction.
 
-The store lives at a folder root (``<root>/portfolio=<name>/...``). The
+The store lives at a folder root (``<root>/portfolio=<name>/year=<year>/...``). The
 ``(spark, tables_dir)`` entry points treat the input folder's ``bars`` table
 as the store's current contents: they copy it into a fresh working store
 under the session's checkpoint folder (the input stays read-only), run the
@@ -85,8 +85,8 @@ def refresh_portfolios(
 def upsert(new_bars: DataFrame, store_root: str, spark: SparkSession) -> None:
     """Merge ``new_bars`` into the store, keeping the newest version of each bar.
 
-    Only portfolios receiving new rows are read, merged by the latest-landed
-    rule and rewritten. Bars found only in the store stay; a rerun with the
+    Only the years of portfolios receiving new rows are read, merged by the
+    latest-landed rule and rewritten. Bars found only in the store stay; a rerun with the
     same rows, also after a stop at any point, changes nothing.
     """
     merge_bars(spark, new_bars, store_root, latest_bars)

@@ -1,11 +1,16 @@
-"""The bar store: Parquet files partitioned by portfolio.
-
-``<root>/portfolio=<name>/part-*.parquet`` holds one portfolio's bars. Its
-files follow each other in order of symbol and time. Writes replace whole
-portfolio folders by dynamic partition overwrite, whose commit deletes a
-folder before it moves the new one in. A rewrite of stored rows is therefore
-staged completely inside the store first, under ``_rewrites``. If a job stops
-between the two steps, the next one finds the staged rows and finishes.
+"""The bar store: Parquet files partitioned by portfolio and year.
+
+``<root>/portfolio=<name>/year=<year>/part-*.parquet`` holds one portfolio's
+bars of one year (UTC). Its files follow each other in order of symbol and
+time. Writes replace whole year folders by dynamic partition overwrite, so new
+bars of one day cost a rewrite of one year. Such a write only replaces folders
+that it has rows for. A year that a refresh leaves without bars therefore gets
+one row without a landing time, which readers skip.
+
+The commit of a write deletes a folder before it moves the new one in. A
+rewrite of stored rows is therefore staged completely inside the store first,
+under ``_rewrites``. If a job stops between the two steps, the next one finds
+the staged rows and finishes.
 """
 
 from __future__ import annotations
@@ -16,19 +21,32 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from pricebars import schemas
+from pricebars.functions.calendar import utc_date
 from pricebars.operators.joins import broadcast_if_small
+from pricebars.sources.workspace import stage
 
 REWRITES = "_rewrites"
-# Names of portfolios to broadcast at most.
+# Names of portfolios, or of their years, to broadcast at most.
 TOUCHED_BROADCAST_ROWS = 100_000
+FOLDERS = ["portfolio", "year"]
+FILED_BARS = StructType([*schemas.BARS.fields]).add("year", IntegerType())
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """All bars of the store at ``root``, with the declared bar schema."""
-    return named_portfolios(spark.read.schema(schemas.BARS).parquet(root)).select(*schemas.BAR_COLUMNS)
+    return _filed_bars(spark, root).select(*schemas.BAR_COLUMNS)
+
+
+def _filed_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The store's bars with the year of their folder."""
+    return named_portfolios(spark.read.schema(FILED_BARS).parquet(root)).where("landed_at is not null")
+
+
+def _with_year(bars: DataFrame) -> DataFrame:
+    return bars.select(*schemas.BAR_COLUMNS, F.year(utc_date(F.col("t"))).alias("year"))
 
 
 def named_portfolios(rows: DataFrame) -> DataFrame:
@@ -36,38 +54,52 @@ def named_portfolios(rows: DataFrame) -> DataFrame:
     return rows.withColumn("portfolio", F.coalesce("portfolio", F.lit("")))
 
 
-def _layout(bars: DataFrame) -> DataFrame:
-    # Ranges keep a portfolio that needs several files in order across them.
+def _layout(filed: DataFrame) -> DataFrame:
+    # Ranges keep a year that needs several files in order across them.
     # Adaptive execution joins neighbouring ranges up to the advisory size.
-    order = ["portfolio", "symbol", "t"]
-    return bars.select(*schemas.BAR_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [*FOLDERS, "symbol", "t"]
+    return filed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_store(bars: DataFrame, root: str, mode: str = "errorifexists") -> None:
     """Write ``bars`` as a new store at ``root`` (``mode`` as in DataFrameWriter)."""
-    _layout(bars).write.mode(mode).partitionBy("portfolio").parquet(root)
+    _layout(_with_year(bars)).write.mode(mode).partitionBy(*FOLDERS).parquet(root)
+
+
+def overwrite_years(bars: DataFrame, root: str) -> None:
+    """Replace exactly the years of portfolios that ``bars`` has rows for; all others stay as they are.
+
+    ``bars`` must not be read from ``root`` itself (see :func:`rewrite_store`).
+    """
+    overwrite_folders(_layout(_with_year(bars)), root, *FOLDERS)
 
 
 def overwrite_portfolios(bars: DataFrame, root: str) -> None:
     """Replace exactly the portfolios present in ``bars``; others stay as they are.
 
-    Symbols a replaced portfolio no longer has disappear with its old files.
-    ``bars`` must not be read from ``root`` itself (see :func:`rewrite_store`).
+    Symbols and years that a replaced portfolio no longer has disappear.
+    ``bars`` must not be read from ``root`` itself.
     """
-    overwrite_folders(_layout(bars), root)
+    spark, filed = bars.sparkSession, _with_year(bars)
+    names = broadcast_if_small(bars.select("portfolio").distinct(), TOUCHED_BROADCAST_ROWS)
+    stored = named_portfolios(spark.read.schema(FILED_BARS).parquet(root)).select(*FOLDERS)
+    stored = stored.join(names, "portfolio", "left_semi")
+    emptied = stage(stored.subtract(filed.select(*FOLDERS)), "emptied")
+    others = [F.lit(None).cast(x.dataType).alias(x.name) for x in FILED_BARS if x.name not in FOLDERS]
+    overwrite_folders(_layout(filed.unionByName(emptied.select(*FOLDERS, *others))), root, *FOLDERS)
 
 
-def overwrite_folders(rows: DataFrame, root: str) -> None:
-    """Replace the folders of the portfolios in ``rows``."""
+def overwrite_folders(rows: DataFrame, root: str, *folders: str) -> None:
+    """Replace the folders that ``rows`` belong to: those of their portfolios, or of the columns ``folders``."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("portfolio").parquet(root)
+    writer.partitionBy(*(folders or ["portfolio"])).parquet(root)
 
 
 Writer = Callable[[DataFrame, str], None]
 
 
 def rewrite(rows: DataFrame, root: str, write: Writer = overwrite_folders) -> None:
-    """Replace the portfolios of ``rows``, which may be derived from ``root``, and survive a stop.
+    """Replace the folders of ``rows``, which may be derived from ``root``, and survive a stop.
 
     Call :func:`finish_rewrites` before reading the rows that go into ``rows``.
     """
@@ -96,7 +128,7 @@ def finish_store(spark: SparkSession, root: str) -> None:
 
     Otherwise rows staged before the job would later replace what it wrote.
     """
-    finish_rewrites(spark, root, schemas.BARS, overwrite_portfolios)
+    finish_rewrites(spark, root, schemas.BARS, overwrite_years)
 
 
 def open_store(spark: SparkSession, root: str) -> DataFrame:
@@ -106,21 +138,22 @@ def open_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rewrite_store(bars: DataFrame, root: str) -> None:
-    """Replace the portfolios of ``bars``, which may come from :func:`open_store`."""
-    rewrite(bars.select(*schemas.BARS.fieldNames()), root, overwrite_portfolios)
+    """Replace the years of portfolios that ``bars`` has rows for; ``bars`` may come from :func:`open_store`."""
+    rewrite(bars.select(*schemas.BARS.fieldNames()), root, overwrite_years)
 
 
 def merge_bars(spark: SparkSession, incoming: DataFrame, root: str, latest: Callable[[DataFrame], DataFrame]) -> None:
     """Add bars to the store; ``latest`` picks the version of each bar that stays.
 
-    Only the portfolios that receive bars are read and rewritten. Their names
-    are broadcast unless there are very many, which lets Spark skip all other
-    folders.
+    Only the years of portfolios that receive bars are read and rewritten.
+    Their names are broadcast unless there are very many, which lets Spark skip
+    all other folders.
     """
     incoming = incoming.where("t is not null").select(*schemas.BAR_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = broadcast_if_small(incoming.select("portfolio").distinct(), TOUCHED_BROADCAST_ROWS)
-        stored = open_store(spark, root).join(touched, "portfolio", "left_semi")
+        touched = broadcast_if_small(_with_year(incoming).select(*FOLDERS).distinct(), TOUCHED_BROADCAST_ROWS)
+        finish_store(spark, root)
+        stored = _filed_bars(spark, root).join(touched, FOLDERS, "left_semi").select(*schemas.BAR_COLUMNS)
         rewrite_store(latest(stored.unionByName(incoming)), root)
     finally:
         incoming.unpersist()

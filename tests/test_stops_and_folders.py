@@ -47,12 +47,12 @@ def stop_in_commit(monkeypatch):
     def install():
         write = store.overwrite_folders
 
-        def stopped(rows, root):
+        def stopped(rows, root, *folders):
             monkeypatch.setattr(store, "overwrite_folders", write)
             monkeypatch.undo()
-            for file in glob.glob(f"{root}/portfolio=a/*") + glob.glob(f"{root}/portfolio=a/.*.crc"):
+            for file in glob.glob(f"{root}/portfolio=a/*/*") + glob.glob(f"{root}/portfolio=a/*/.*.crc"):
                 os.remove(file)
-            os.rmdir(f"{root}/portfolio=a")
+            os.rmdir(f"{root}/portfolio=a/year=1970")
             raise Stopped
 
         monkeypatch.setattr(store, "overwrite_folders", stopped)
@@ -105,14 +105,29 @@ def test_a_stopped_keyed_merge_loses_no_key(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [("a", "X", 5.0), ("a", "Y", 2.0)]
 
 
-def test_upsert_reads_only_touched_portfolios(spark, tmp_path):
+def test_upsert_rewrites_only_touched_years(spark, tmp_path):
     root = str(tmp_path / "store")
-    store.write_store(bars(spark, [(name, "X", 1, 1.0) for name in "abcdefgh"]), root)
-    before = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/portfolio=*/*.parquet")}
+    store.write_store(bars(spark, [(name, "X", day, 1.0) for name in "abcdefgh" for day in (1, 364, 365)]), root)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/portfolio=*/*/*.parquet")}
     jobs.upsert(bars(spark, [("c", "X", 2, 2.0)]), root, spark)
-    after = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/portfolio=*/*.parquet")}
-    assert {os.path.dirname(f) for f in before if f not in after} == {f"{root}/portfolio=c"}
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/portfolio=*/*/*.parquet")}
+    assert {os.path.dirname(f) for f in before if f not in after} == {f"{root}/portfolio=c/year=1970"}
     assert all(after[f] == before[f] for f in before if f in after)
+    assert [x[2:] for x in closes(store.read_store(spark, root)) if x[0] == "c"] == [(1, 1.0), (2, 2.0), (364, 1.0), (365, 1.0)]
+
+
+def test_a_replaced_portfolio_loses_its_old_years(spark, tmp_path):
+    root = str(tmp_path / "store")
+    store.write_store(bars(spark, [(name, "X", day, 1.0) for name in ("a", "b", "") for day in (1, 400, 800)]), root)
+    new = bars(spark, [(name, "Y", 401, 2.0) for name in ("a", "")])
+    for _ in range(2):
+        store.overwrite_portfolios(new, root)
+        kept = [("b", "X", day, 1.0) for day in (1, 400, 800)]
+        assert closes(store.read_store(spark, root)) == [("", "Y", 401, 2.0), ("a", "Y", 401, 2.0), *kept]
+    # A bar can return to a year that had become empty.
+    jobs.upsert(bars(spark, [("a", "X", 2, 3.0)]), root, spark)
+    jobs.compact(spark, root)
+    assert closes(store.read_store(spark, root))[1:3] == [("a", "X", 2, 3.0), ("a", "Y", 401, 2.0)]
 
 
 def test_files_of_a_portfolio_follow_each_other(spark, tmp_path):

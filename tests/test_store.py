@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pricebars.functions.calendar import utc_date
 from pricebars.plans import store
 from pricebars.schemas import BARS
 from pricebars.sources.store import read_store, write_store
@@ -86,10 +87,11 @@ def test_refresh_spares_other_portfolios_and_drops_stale_symbols(spark, tmp_path
 def test_compaction_writes_fewer_sorted_files(spark, small_dir, tmp_path):
     root = str(tmp_path / "store")
     bars = spark.read.schema(BARS).parquet(f"{small_dir}/bars.parquet")
-    bars.repartition(16).write.partitionBy("portfolio").parquet(root)
-    before = len(glob.glob(os.path.join(root, "*", "*.parquet")))
+    filed = bars.withColumn("year", F.year(utc_date(F.col("t"))))
+    filed.repartition(16).write.partitionBy("portfolio", "year").parquet(root)
+    before = len(glob.glob(os.path.join(root, "*", "*", "*.parquet")))
     store.compact(spark, root)
-    files = glob.glob(os.path.join(root, "*", "*.parquet"))
+    files = glob.glob(os.path.join(root, "*", "*", "*.parquet"))
     assert len(files) < before
     for path in files:
         rows = [(r.symbol, r.t if r.t is not None else -(2**63)) for r in spark.read.parquet(path).collect()]
