@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebars.plans import (
+    alike,
     approx,
     backtest,
     bars,
@@ -108,6 +109,8 @@ JOBS: dict[str, Job] = {
     "prices_as_known": history.prices_as_known,
     "download_schedule": schedule.download_schedule,
     "stream_price_alerts": streams.stream_price_alerts,
+    "portfolio_overlap": alike.portfolio_overlap,
+    "company_name_matches": alike.company_name_matches,
 }
 
 # Jobs that write a working store or run a stream before returning.
