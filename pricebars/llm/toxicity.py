@@ -1,9 +1,10 @@
 """Toxic documents by a chain of linear classifiers.
 
-The first classifiers recognise kinds of abuse, the last one toxicity. Each
-also sees the probabilities of those before it. While a classifier learns,
-these come from models that did not see the row, so that it learns how
-reliable they are.
+The first classifiers recognise kinds of abuse, the last one toxicity. The
+kinds come from the labelled texts: words that hardly occur in others than
+toxic ones, grouped by the texts that they share. Each classifier also sees the probabilities of those
+before it. While a classifier learns, these come from models that did not see
+the row, so that it learns how reliable they are.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 from pricebars.llm.words import LETTER, SPACE, character_kinds, characters, mix, span_hashes, spans_from, string_slices
 from pricebars.sources.workspace import stage
 
-#: Common words that mark a kind of abuse. A labelled toxic text with one of them is an example of that kind.
-KINDS = {
-    "insult": ["dumb", "fool", "idiot", "moron", "stupid"],
-    "contempt": ["disgusting", "garbage", "scum", "trash", "worthless"],
-    "ridicule": ["clown", "joke", "loser", "pathetic"],
-}
-CHAIN = [*KINDS, "toxicity"]
-#: Labelled rows to learn from, features to look for, parts for predictions on unseen rows.
-SAMPLE, FEATURES, FOLDS = 10_000, 256, 5
+#: Number of kinds of abuse to tell apart.
+KINDS = 3
+CHAIN = [*(f"kind_{i + 1}" for i in range(KINDS)), "toxicity"]
+#: Labelled rows to learn from, and parts for predictions on unseen rows.
+SAMPLE, FOLDS = 10_000, 5
+#: How many standard deviations a feature's toxic rows must be from their expected number, for it to count.
+TELLING = 6.0
+#: A word marks a kind of abuse by itself if at least so many toxic rows have it, and this share of its rows is toxic.
+#: Copies of one toxic text would otherwise make marks of its harmless words.
+MARKED, SURE = 20, 0.9
 #: Lengths of the word beginnings that count as features too, for languages that join words.
 BEGINNINGS = (4, 5, 6, 7)
 #: Strength of the pull of all weights towards 0.
@@ -71,18 +73,6 @@ def feature_values(texts: list[str], wanted: np.ndarray) -> np.ndarray:
     return np.minimum(1, whole + np.sqrt(20 * begun / np.maximum(sizes, 1)[:, None]))
 
 
-MARKS = [np.array([text_features([word])[0][0] for word in words]) for words in KINDS.values()]
-
-
-def with_kinds(texts: list[str], wanted: np.ndarray) -> np.ndarray:
-    """The feature values, then for each kind of abuse whether the text has one of its words.
-
-    ``wanted`` includes those words.
-    """
-    values = feature_values(texts, wanted)
-    return np.hstack([values, *(values[:, np.isin(wanted, marks)].max(1, keepdims=True) for marks in MARKS)])
-
-
 def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic, first = batch["toxic"].to_numpy() > 0, 0
@@ -100,7 +90,7 @@ def _examples(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         for batch in batches:
             values = []
             for texts in string_slices(batch["text"]):
-                values += [x.tobytes() for x in with_kinds(texts, wanted).astype(np.float32)]
+                values += [x.tobytes() for x in feature_values(texts, wanted).astype(np.float32)]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(values, pa.binary())], ["toxic", "features"])
 
     return run
@@ -124,23 +114,60 @@ def predict(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
 
+def strength(n, inside, rows: int, toxic: int):
+    """How far ``inside`` toxic rows of the ``n`` with a feature are from their expected number, in standard deviations."""
+    rate = toxic / max(rows, 1)
+    return (inside - n * rate) / (np.maximum(n, 1) * max(rate * (1 - rate), 1e-9)) ** 0.5
+
+
+def group_words(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The kind of abuse that each feature marks, -1 for none."""
+    has = x > 0
+    n, inside = has.sum(0), has[toxic].sum(0)
+    marks = np.flatnonzero((inside >= MARKED) & (inside >= SURE * n))
+    kinds = np.full(x.shape[1], -1)
+    if not len(marks):
+        return kinds
+    rows = has[np.ix_(toxic, marks)].T / np.sqrt(inside[marks])[:, None]
+    # The first centre is the most common word, each further one the word that shares the fewest texts with those before.
+    centres = rows[[inside[marks].argmax()]]
+    while len(centres) < KINDS:
+        centres = np.vstack([centres, rows[(rows @ centres.T).max(1).argmin()]])
+    for _ in range(20):
+        kinds[marks] = (rows @ centres.T).argmax(1)
+        sums = np.stack([rows[kinds[marks] == i].sum(0) for i in range(KINDS)])
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    return kinds
+
+
+def with_kinds(x: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """The feature values, then for each kind of abuse whether the text has one of its words."""
+    return np.hstack([x, *((x[:, kinds == i] > 0).any(1)[:, None] for i in range(KINDS))])
+
+
 class Chain:
     """A classifier for each step of the chain, over the features in ``wanted``."""
 
-    def __init__(self, wanted: np.ndarray, x: np.ndarray, labels: np.ndarray):
-        """``x`` has a row of features and ``labels`` one column per step for each example."""
-        self.wanted, self.steps = wanted, []
-        part = np.arange(len(x)) % FOLDS
-        for y in labels.T:
-            self.steps.append(fit(x, y))
+    def __init__(self, wanted: np.ndarray, x: np.ndarray, toxic: np.ndarray):
+        """``x`` has a row of features for each example, and ``toxic`` tells which are toxic."""
+        self.wanted, self.kinds, self.steps = wanted, group_words(x, toxic), []
+        part, has, parts = np.arange(len(x)) % FOLDS, x > 0, []
+        for k in range(FOLDS):  # rows to predict must not take part in the choice of features either
+            known = part != k
+            apart = strength(has[known].sum(0), has[known & toxic].sum(0), known.sum(), (known & toxic).sum())
+            parts.append(with_kinds(x * (np.abs(apart) >= TELLING), self.kinds))
+        x, before = with_kinds(x, self.kinds), np.zeros((len(x), 0))
+        for y in np.hstack([(x[:, -KINDS:] > 0) & toxic[:, None], toxic[:, None]]).T:
+            self.steps.append(fit(np.hstack([x, before]), y))
             unseen = np.zeros(len(x))
             for k in range(FOLDS):
-                unseen[part == k] = predict(fit(x[part != k], y[part != k]), x[part == k])
-            x = np.hstack([x, unseen[:, None]])
+                seen = np.hstack([parts[k], before])
+                unseen[part == k] = predict(fit(seen[part != k], y[part != k]), seen[part == k])
+            before = np.hstack([before, unseen[:, None]])
 
     def score(self, texts: list[str]) -> np.ndarray:
         """A probability for each text and step."""
-        x = with_kinds(texts, self.wanted)
+        x = with_kinds(feature_values(texts, self.wanted), self.kinds)
         for weights in self.steps:
             x = np.hstack([x, predict(weights, x)[:, None]])
         return x[:, -len(self.steps) :]
@@ -154,19 +181,16 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | N
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
         return None
-    # How far a feature's toxic rows are from their expected number, in standard deviations.
-    rate = toxic / n
-    strength = F.abs(F.col("inside") - F.col("n") * rate) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
     seen = rows.select("text", "toxic").mapInArrow(_seen, "feature long, n long, inside long")
-    seen = seen.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("inside").alias("inside")).where("n > 2")
-    best = seen.orderBy(strength.desc(), "feature").limit(FEATURES).toArrow()["feature"].to_numpy()
-    wanted = np.unique(np.concatenate([best.astype(np.int64).view(np.uint64), *MARKS]))
+    seen = seen.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("inside").alias("inside"))
+    rate = toxic / n
+    apart = F.abs(F.col("inside") - F.col("n") * rate) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
+    best = seen.where(apart >= TELLING).select("feature").toArrow()["feature"].to_numpy()
+    wanted = np.unique(best.astype(np.int64).view(np.uint64))
     found = rows.repartition(8, "doc_id").sortWithinPartitions("doc_id").select("text", "toxic")
     found = found.mapInArrow(_examples(wanted), "toxic int, features binary").toArrow()
-    x = np.frombuffer(b"".join(found["features"].to_pylist()), np.float32).reshape(len(found), -1).astype(float)
-    toxic = found["toxic"].to_numpy() > 0
-    kinds = x[:, len(wanted) :] > 0
-    return Chain(wanted, x, np.hstack([kinds & toxic[:, None], toxic[:, None]]))
+    x = np.frombuffer(b"".join(found["features"].to_pylist()), np.float32).reshape(len(found), len(wanted)).astype(float)
+    return Chain(wanted, x, found["toxic"].to_numpy() > 0)
 
 
 def _scores(chain: Chain) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -181,10 +205,11 @@ def _scores(chain: Chain) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Probabilities of each kind of abuse and of toxicity for every document.
 
-    ``docs`` needs doc_id (long) and text, ``labels`` doc_id
-    and toxic (0 or 1); other columns and null labels are ignored. Adds
-    ``toxic``, true where any of them is 0.5 or more, since every kind is toxic. A null text is empty; with no
-    labelled document, nothing is toxic.
+    ``docs`` needs doc_id (long) and text, ``labels`` doc_id and toxic (0 or
+    1); other columns and null labels are ignored. Adds ``toxic``, true where
+    any of them is 0.5 or more, since every kind is toxic. A null text is
+    empty, a very long one counts whole, and repeated rows get equal results.
+    With no labelled document, nothing is toxic.
     """
     chain = learn(docs, labels, sample)
     if chain is None:

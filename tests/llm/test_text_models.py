@@ -133,6 +133,25 @@ def test_toxicity_of_held_out_documents(spark):
     assert caught >= 0.85 * bad and wrong <= 0.01 * clean
 
 
+def test_kinds_of_abuse_are_learned_from_the_labels(spark):
+    """Words that nobody listed mark three kinds of abuse; a word of both toxic and clean texts marks none."""
+    draw = np.random.default_rng(1)
+    words = [f"{a}{b}" for a in "bdfgk" for b in ("ane", "ilo", "uru", "eta", "oso", "ima", "uwe", "apo")]
+    kinds, rows = [["zorble", "quatch"], ["vrimp", "snarg"], ["plonk", "trund"]], []
+    for i in range(900):  # made-up texts and insults, of which a text has one or both of a kind
+        text = [*draw.choice(words, 12), *(["often"] if i % 3 == 0 else [])]
+        if i % 5 == 0:
+            text += kinds[i // 5 % 3][i // 15 % 3 == 1 : 2 - (i // 15 % 3 == 2)]
+        rows.append((i, " ".join(draw.permutation(text)), int(i % 5 == 0)))
+    new = [(1000, "Bane ZORBLE dilo", 1), (1001, "furu snarg", 1), (1002, "often geta koso", 0), (1003, None, 0), (1004, "dima " * 50_000 + "quatch zorble", 1)]
+    docs = spark.createDataFrame(rows + new, "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(docs.drop("toxic"), docs.where("doc_id < 1000")).where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert [r["toxic"] for r in found] == [bool(x) for *_, x in new]
+    chain = toxicity.learn(docs, docs.where("doc_id < 1000"))
+    kind = lambda word: chain.kinds[np.searchsorted(chain.wanted, toxicity.text_features([word])[0][0])]
+    assert kind("zorble") == kind("quatch") != kind("vrimp") == kind("snarg") != kind("plonk") == kind("trund")
+
+
 def test_rollups_follow_every_change(spark, tmp_path):
     rows = lambda values: spark.createDataFrame(values, "doc_id long, source string, lang string, tokenizer string, tokens long")
     store = rollups.RollupStore(spark, str(tmp_path / "rollups"))
