@@ -24,8 +24,9 @@ KINDS = 3
 CHAIN = [*(f"kind_{i + 1}" for i in range(KINDS)), "toxicity"]
 #: Labelled rows to learn from, and parts for predictions on unseen rows.
 SAMPLE, FOLDS = 10_000, 5
-#: How many standard deviations a feature's toxic rows must be from their expected number, for it to count.
-TELLING = 6.0
+#: A feature counts if its toxic rows are so many standard deviations from their expected number, and if its
+#: correlation with toxicity is so large. The second limit keeps their number from growing with the rows.
+TELLING, CORRELATION = 6.0, 0.12
 #: A word marks a kind of abuse by itself if at least so many toxic rows have it, and this share of its rows is toxic.
 #: Copies of one toxic text would otherwise make marks of its harmless words.
 MARKED, SURE = 20, 0.9
@@ -114,6 +115,11 @@ def predict(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
 
+def least_strength(rows: int) -> float:
+    """The :func:`strength` that a feature must have among so many rows."""
+    return max(TELLING, CORRELATION * rows**0.5)
+
+
 def strength(n, inside, rows: int, toxic: int):
     """How far ``inside`` toxic rows of the ``n`` with a feature are from their expected number, in standard deviations."""
     rate = toxic / max(rows, 1)
@@ -151,18 +157,18 @@ class Chain:
     def __init__(self, wanted: np.ndarray, x: np.ndarray, toxic: np.ndarray):
         """``x`` has a row of features for each example, and ``toxic`` tells which are toxic."""
         self.wanted, self.kinds, self.steps = wanted, group_words(x, toxic), []
-        part, has, parts = np.arange(len(x)) % FOLDS, x > 0, []
+        part, has, telling = np.arange(len(x)) % FOLDS, x > 0, []
         for k in range(FOLDS):  # rows to predict must not take part in the choice of features either
             known = part != k
             apart = strength(has[known].sum(0), has[known & toxic].sum(0), known.sum(), (known & toxic).sum())
-            parts.append(with_kinds(x * (np.abs(apart) >= TELLING), self.kinds))
-        x, before = with_kinds(x, self.kinds), np.zeros((len(x), 0))
-        for y in np.hstack([(x[:, -KINDS:] > 0) & toxic[:, None], toxic[:, None]]).T:
-            self.steps.append(fit(np.hstack([x, before]), y))
+            telling.append(np.abs(apart) >= least_strength(known.sum()))
+        marked, before = with_kinds(x, self.kinds), np.zeros((len(x), 0))
+        for y in np.hstack([(marked[:, -KINDS:] > 0) & toxic[:, None], toxic[:, None]]).T:
+            self.steps.append(fit(np.hstack([marked, before]), y))
             unseen = np.zeros(len(x))
             for k in range(FOLDS):
-                seen = np.hstack([parts[k], before])
-                unseen[part == k] = predict(fit(seen[part != k], y[part != k]), seen[part == k])
+                some = np.hstack([with_kinds(x[:, telling[k]], self.kinds[telling[k]]), before])
+                unseen[part == k] = predict(fit(some[part != k], y[part != k]), some[part == k])
             before = np.hstack([before, unseen[:, None]])
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -185,7 +191,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain | N
     seen = seen.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("inside").alias("inside"))
     rate = toxic / n
     apart = F.abs(F.col("inside") - F.col("n") * rate) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
-    best = seen.where(apart >= TELLING).select("feature").toArrow()["feature"].to_numpy()
+    best = seen.where(apart >= least_strength(n)).select("feature").toArrow()["feature"].to_numpy()
     wanted = np.unique(best.astype(np.int64).view(np.uint64))
     found = rows.repartition(8, "doc_id").sortWithinPartitions("doc_id").select("text", "toxic")
     found = found.mapInArrow(_examples(wanted), "toxic int, features binary").toArrow()
