@@ -6,81 +6,149 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.functions.metrics import pct_change
 from pricebars.operators.dedupe import priced_bars
 from pricebars.sources.tables import read_bars
+from pricebars.sources.workspace import stage
 
 #: Bars of a stretch, which is also how many bars must follow a match.
 STRETCH = 20
-#: Means that stand for a curve when comparing it roughly, each over equally many places.
-PARTS = 5
 #: Symbols searched by one task, and latest stretches that it looks for.
-SERIES, WANTED = 256, 4096
+SERIES, WANTED = 512, 65_536
+#: Past curves indexed at once, curves in a cell of that index, and curves looked up at once.
+INDEXED, CELL, ASKED = 1 << 19, 256, 4096
+#: Waves whose share in a curve decides on its cell.
+WAVES = 6
+#: More than the relative rounding of a distance in single precision.
+SLACK = 1e-5
 SCHEMA = "symbol string, distance double, match_symbol string, match_t long, match_c double, later_c double"
 
 
-def nearest(curves: np.ndarray, wanted: np.ndarray, allowed: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cells(places: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of neighbouring points: halves of halves, each cut across its widest side."""
+    todo, done = [np.arange(len(places))], []
+    while todo:
+        rows = todo.pop()
+        if len(rows) <= CELL:
+            done.append(rows)
+            continue
+        own = places[rows]
+        order = np.argpartition(own[:, np.ptp(own, 0).argmax()], len(rows) // 2)
+        todo += [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
+    return done
+
+
+def nearest(
+    curves: np.ndarray, ends: np.ndarray, wanted: np.ndarray, begins: np.ndarray, most: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each wanted curve, its least squared distance to an allowed curve and that curve's place; the first of equals.
 
-    ``allowed`` counts the curves, from the first, that each wanted one may
-    match. Curves farther than ``most`` need not be found. The squared
-    distance of two curves is at least that of their means, times the places
-    that a mean covers, which rules out most pairs.
+    A wanted curve may match those with ``ends`` before its own ``begins``.
+    Only curves nearer than ``most`` are found; place -1 means none.
+
+    Curves of similar shape share a cell. The shares of the slowest waves in
+    two curves differ by no more than the curves do, so a cell whose range of
+    shares is farther away than the best match so far is passed over.
     """
-    short, wanted_short = (x.reshape(len(x), PARTS, -1).mean(2) for x in (curves, wanted))
-    bound = (short**2).sum(1)[:, None] + (wanted_short**2).sum(1) - 2 * short @ wanted_short.T
-    bound *= curves.shape[1] // PARTS
-    late = np.arange(len(curves))[:, None] >= allowed
-    bound[late] = np.inf
-    # The pair that looks nearest gives a distance that others must reach.
-    best, at = np.full(len(wanted), np.inf), np.full(len(wanted), -1)
-    some = np.flatnonzero(allowed > 0)
-    guess = bound[:, some].argmin(0)
-    limit = most.copy()
-    limit[some] = np.minimum(limit[some], ((curves[guess] - wanted[some]) ** 2).sum(1))
-    scale = 1e-9 * ((short**2).sum(1).max(initial=0) + (wanted_short**2).sum(1) + 1)  # far above the bound's rounding
-    place, query = np.nonzero(bound <= limit + scale)
-    for a in range(0, len(place), 1 << 18):
-        p, q = place[a : a + (1 << 18)], query[a : a + (1 << 18)]
+    best, at = most.copy(), np.full(len(wanted), -1)
+    if not len(curves):
+        return best, at
+    n = curves.shape[1]
+    waves = np.cos(np.pi / n * np.outer(np.arange(n) + 0.5, np.arange(min(WAVES, n))))
+    waves /= np.sqrt((waves**2).sum(0))
+    # Curves begin at 1. Without it the numbers are small, and so is their rounding.
+    with np.errstate(over="ignore", invalid="ignore"):
+        places, asked = (((x - 1) @ waves).astype(np.float32) for x in (curves, wanted))
+    cells = _cells(places)
+    low, high = (np.array([f(places[rows], axis=0) for rows in cells]) for f in (np.min, np.max))
+    oldest = np.array([ends[rows].min() for rows in cells])
+    rows = np.concatenate(cells)
+    cuts = np.cumsum([0, *map(len, cells)])
+    # Single precision finds the candidates. SLACK is more than its rounding, so it hides no match.
+    with np.errstate(over="ignore", invalid="ignore"):
+        size, wanted_size = (((x - 1) ** 2).sum(1) for x in (curves, wanted))
+        largest = np.maximum.reduceat(size[rows], cuts[:-1]).astype(np.float32)
+        left = np.column_stack([curves[rows] - 1, (1 - SLACK) * size[rows]]).astype(np.float32)
+        right = np.column_stack([2 - 2 * wanted, np.ones(len(wanted))]).astype(np.float32)
+
+    def compare(cell: int, queries: np.ndarray) -> None:
+        own = rows[cuts[cell] : cuts[cell + 1]]
+        quick = left[cuts[cell] : cuts[cell + 1]] @ right[queries].T
+        if np.isinf(best[queries]).any():
+            some = own[np.where(ends[own][:, None] < begins[queries], quick, np.inf).argmin(0)]
+            distance = ((curves[some] - wanted[queries]) ** 2).sum(1)
+            better = (distance < best[queries]) & (ends[some] < begins[queries])
+            best[queries[better]], at[queries[better]] = distance[better], some[better]
+        limit = (1 + SLACK) * best[queries] - (1 - SLACK) * wanted_size[queries]
+        p, q = np.divmod(np.flatnonzero(~(quick > limit.astype(np.float32))), len(queries))
+        p, q = own[p], queries[q]
+        allowed = ends[p] < begins[q]
+        p, q = p[allowed], q[allowed]
         distance = ((curves[p] - wanted[q]) ** 2).sum(1)
         order = np.lexsort([p, distance, q])
-        first = order[np.concatenate([[True], np.diff(q[order]) > 0])]
-        better = first[distance[first] < best[q[first]]]
+        first = order[np.diff(q[order], prepend=-1) > 0]
+        p, q, distance = p[first], q[first], distance[first]
+        better = (distance < best[q]) | ((distance == best[q]) & (p < at[q]))
         best[q[better]], at[q[better]] = distance[better], p[better]
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        for a in range(0, len(wanted), ASKED):
+            some = np.arange(a, min(a + ASKED, len(wanted)))
+            away = np.float32(-SLACK) * (largest[:, None] + wanted_size[some].astype(np.float32))
+            for k in range(waves.shape[1]):
+                x = asked[some, k]
+                # What x lacks to the cell's range: its distance to the nearest value there.
+                away += (x - np.clip(x, low[:, k, None], high[:, k, None])) ** 2
+            closed = oldest[:, None] >= begins[some]
+            away[closed] = np.inf
+            # The cell that looks nearest gives a distance that others must reach.
+            guess = away.argmin(0)
+            for cell in np.unique(guess):
+                compare(cell, some[guess == cell])
+            closed[guess, np.arange(len(some))] = True
+            near = ~((away > best[some]) | closed)
+            for cell in np.flatnonzero(near.any(1)):
+                compare(cell, some[near[cell]])
     return best, at
 
 
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of lists, one after another, and where each list begins."""
+    lists = column.combine_chunks()
+    offsets = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy(zero_copy_only=False), offsets - offsets[0]
+
+
 def _match(stretch: int) -> Callable[[pa.Table], pa.Table]:
     def run(group: pa.Table) -> pa.Table:
-        rows = group.select(["symbol", "days", "closes", "wanted"]).to_pylist()
-        queries = [row for row in rows if row["wanted"]]
-        series = sorted((row for row in rows if not row["wanted"]), key=lambda row: row["symbol"])
-        if not queries or not series:
+        queries, series = group.filter(pc.field("wanted")), group.filter(~pc.field("wanted"))
+        if not len(queries) or not len(series):
             return pa.Table.from_pylist([], group_schema)
-        wanted = np.array([row["closes"] for row in queries])
+        wanted = _lists(queries["closes"])[0].reshape(-1, stretch)
         wanted = wanted / wanted[:, :1]
-        begins = np.array([row["days"][0] for row in queries])
-        best, found = np.full(len(queries), np.inf), [None] * len(queries)
-        for row in series:
-            closes, days = np.array(row["closes"]), np.array(row["days"])
-            n = len(closes) - 2 * stretch + 1  # stretches with enough bars after them
-            if n <= 0:
-                continue
-            curves = np.lib.stride_tricks.sliding_window_view(closes, stretch)[:n]
-            curves = curves / curves[:, :1]
-            allowed = np.searchsorted(days[stretch - 1 : stretch - 1 + n], begins, "left")
-            distance, at = nearest(curves, wanted, allowed, best)
-            for i in np.flatnonzero(distance < best):
-                end = int(at[i]) + stretch - 1
-                best[i], found[i] = distance[i], (row["symbol"], int(days[end]), float(closes[end]), float(closes[end + stretch]))
-        out = [
-            dict(zip(group_schema.names, (query["symbol"], float(np.sqrt(d)), *match)))
-            for query, d, match in zip(queries, best, found) if match
-        ]
-        return pa.Table.from_pylist(out, group_schema)
+        begins = _lists(queries["days"])[0]
+        names = series["symbol"].to_pylist()
+        (closes, offsets), days = _lists(series["closes"]), _lists(series["days"])[0]
+        # First bars of the stretches with enough bars after them, by symbol and time.
+        starts = [np.arange(offsets[i], offsets[i + 1] - 2 * stretch + 1) for i in sorted(range(len(names)), key=names.__getitem__)]
+        starts = np.concatenate(starts)
+        best, found = np.full(len(wanted), np.inf), np.full(len(wanted), -1)
+        for a in range(0, len(starts), INDEXED):
+            part = starts[a : a + INDEXED]
+            curves = np.lib.stride_tricks.sliding_window_view(closes, stretch)[part]
+            curves /= curves[:, :1].copy()
+            distance, at = nearest(curves, days[part + stretch - 1], wanted, begins, best)
+            better = (at >= 0) & (distance < best)
+            best[better], found[better] = distance[better], part[at[better]] + stretch - 1
+        hit = np.flatnonzero(found >= 0)
+        end = found[hit]
+        owner = np.searchsorted(offsets, end, "right") - 1
+        columns = [queries["symbol"].take(hit), np.sqrt(best[hit]), series["symbol"].take(owner), days[end], closes[end], closes[end + stretch]]
+        return pa.table(columns, group_schema.names).cast(group_schema)
 
     group_schema = pa.schema(
         [("symbol", pa.string()), ("distance", pa.float64()), ("match_symbol", pa.string()), ("match_t", pa.int64()),
@@ -104,14 +172,15 @@ def similar_stretches(bars: DataFrame, stretch: int = STRETCH, series: int = SER
     # A symbol has one bar a day, so its history is short.
     history = F.sort_array(F.collect_list(F.struct("t", "c")))
     whole = priced.groupBy("symbol").agg(history.alias("bars")).select("symbol", F.col("bars.t").alias("days"), F.col("bars.c").alias("closes"))
-    symbols = priced.agg(F.count_distinct("symbol")).first()[0]
+    whole = stage(whole, "histories")  # used four times below
+    symbols = whole.count()
     blocks, groups = (max(1, -(-symbols // size)) for size in (series, wanted))
     deal = lambda n: F.pmod(F.xxhash64("symbol"), F.lit(n)).cast("int")
     copy = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     histories = whole.select("*", F.lit(False).alias("wanted"), deal(blocks).alias("block"), copy(groups).alias("part"))
     latest = whole.where(F.size("days") >= stretch).select(
         "symbol",
-        F.slice("days", -stretch, stretch).alias("days"),
+        F.slice("days", -stretch, 1).alias("days"),
         F.slice("closes", -stretch, stretch).alias("closes"),
         F.lit(True).alias("wanted"),
         copy(blocks).alias("block"),

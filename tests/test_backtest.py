@@ -107,3 +107,18 @@ def test_equal_stretches_go_to_the_smallest_symbol_then_the_earliest(spark):
     got = similar.similar_stretches(bars(spark, rows)).collect()
     assert sorted((r["symbol"], r["match_symbol"], r["match_t"] // DAY, r["distance"]) for r in got) == [("B", "B", 22, 0.0), ("C", "B", 22, 0.0)]
     same(got, search([(s, day * DAY, c) for _, s, day, c in sorted(rows)]))
+
+
+def test_the_index_finds_the_first_of_the_nearest_curves():
+    some = np.random.default_rng(7)
+    curves = np.exp(np.cumsum(some.normal(0, 0.02, (6_000, 20)), 1))
+    curves[3_000:] = curves[:3_000]  # equal curves
+    curves[17, 5:] = 1e200  # its squares overflow
+    curves, asked = curves / curves[:, :1], np.concatenate([curves[:40], np.exp(np.cumsum(some.normal(0, 0.02, (200, 20)), 1))])
+    asked /= asked[:, :1]
+    ends, begins = some.integers(0, 100, len(curves)), some.integers(-5, 110, len(asked))
+    best, at = similar.nearest(curves, ends, asked, begins, np.full(len(asked), np.inf))
+    for i in range(len(asked)):
+        with np.errstate(over="ignore"):
+            away = np.where(ends < begins[i], ((curves - asked[i]) ** 2).sum(1), np.inf)
+        assert (best[i], at[i]) == ((away.min(), away.argmin()) if away.min() < np.inf else (np.inf, -1))
