@@ -1,6 +1,6 @@
 """Jobs that write the bar store: refresh, upsert, de-duplication and compaction.
 
-The store lives at a folder root (``<root>/portfolio=<name>/year=<year>/...``). The
+The store lives at a folder root (``<root>/portfolio=<name>/year=<year>/...``, or without years). The
 ``(spark, tables_dir)`` entry points treat the input folder's ``bars`` table
 as the store's current contents: they copy it into a fresh working store
 under the session's checkpoint folder (the input stays read-only), run the
@@ -21,7 +21,7 @@ from pricebars.plans.ingest import SCREENED_SQL, CURRENT_SQL, DECODE_BARS_SQL
 from pricebars.plans.questions import GROWTH_END, GROWTH_START
 from pricebars.plans.report import ANSWERS, report_summary, weekly_extremes
 from pricebars.schemas import BAR_COLUMNS
-from pricebars.sources.store import finish_store, merge_bars, open_store, overwrite_portfolios, read_store, rewrite_store, write_store
+from pricebars.sources.store import finish_store, merge_bars, open_store, overwrite_portfolios, read_store, rewrite_store, store_levels, write_store
 from pricebars.sources.tables import read_bars, read_portfolios, read_responses
 from pricebars.sources.workspace import new_work_dir, stage
 from pricebars.streaming.responses import read_ingested
@@ -112,8 +112,8 @@ def compact(spark: SparkSession, store_root: str) -> None:
 
 
 def _working_store(spark: SparkSession, tables_dir: str, job: str, bars: DataFrame | None = None) -> str:
-    root = new_work_dir(spark, job)
-    write_store(read_bars(spark, tables_dir) if bars is None else bars, f"{root}/store")
+    root, raw = new_work_dir(spark, job), read_bars(spark, tables_dir)
+    write_store(raw if bars is None else bars, f"{root}/store", levels=store_levels(raw))
     return root
 
 
@@ -223,8 +223,7 @@ def export_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the store with one row per bar, the latest landed version; return it."""
-    root = new_work_dir(spark, "dedupe")
-    write_store(latest_bars(read_bars(spark, tables_dir)), f"{root}/store")
+    root = _working_store(spark, tables_dir, "dedupe", latest_bars(read_bars(spark, tables_dir)))
     return read_store(spark, f"{root}/store")
 
 

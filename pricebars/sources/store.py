@@ -7,6 +7,11 @@ bars of one day cost a rewrite of one year. Such a write only replaces folders
 that it has rows for. A year that a refresh leaves without bars therefore gets
 one row without a landing time, which readers skip.
 
+To write or open a file costs as much as tens of thousands of bars. A store of
+many portfolios with few bars a year therefore has no year level: it keeps each
+portfolio's whole history in ``portfolio=<name>``. This is decided when the
+store gets its first bars; later writes follow the folders that they find.
+
 The commit of a write deletes a folder before it moves the new one in. A
 rewrite of stored rows is therefore staged completely inside the store first,
 under ``_rewrites``. If a job stops between the two steps, the next one finds
@@ -32,6 +37,8 @@ REWRITES = "_rewrites"
 # Names of portfolios, or of their years, to broadcast at most.
 TOUCHED_BROADCAST_ROWS = 100_000
 FOLDERS = ["portfolio", "year"]
+# A store with more year folders than this has them only if they hold this many bars on average.
+YEAR_FOLDERS, BARS_A_YEAR = 1_000, 100_000
 FILED_BARS = StructType([*schemas.BARS.fields]).add("year", IntegerType())
 
 
@@ -49,29 +56,60 @@ def _with_year(bars: DataFrame) -> DataFrame:
     return bars.select(*schemas.BAR_COLUMNS, F.year(utc_date(F.col("t"))).alias("year"))
 
 
+def _filed(bars: DataFrame, levels: list[str]) -> DataFrame:
+    return _with_year(bars) if levels == FOLDERS else bars.select(*schemas.BAR_COLUMNS)
+
+
 def named_portfolios(rows: DataFrame) -> DataFrame:
     """Rows of a folder per portfolio. A folder name can't be empty: Spark reads an empty name back as null."""
     return rows.withColumn("portfolio", F.coalesce("portfolio", F.lit("")))
 
 
-def _layout(filed: DataFrame) -> DataFrame:
-    # Ranges keep a year that needs several files in order across them.
-    # Adaptive execution joins neighbouring ranges up to the advisory size.
-    order = [*FOLDERS, "symbol", "t"]
-    return filed.repartitionByRange(*order).sortWithinPartitions(*order)
+def store_levels(bars: DataFrame) -> list[str]:
+    """The columns that name the folders of a new store of ``bars``."""
+    years = _with_year(bars).groupBy(*FOLDERS).count()
+    folders, mean = years.agg(F.count(F.lit(1)), F.avg("count")).first()
+    return FOLDERS[:1] if folders > YEAR_FOLDERS and mean < BARS_A_YEAR else FOLDERS
+
+
+def _found_levels(spark: SparkSession, root: str) -> list[str] | None:
+    """The columns that name the folders of the store at ``root``; None if it has no bars yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for portfolio in files.listStatus(folder) if files.exists(folder) else []:
+        if portfolio.getPath().getName().startswith("portfolio="):
+            # A stopped write can leave an empty folder, which says nothing.
+            for entry in files.listStatus(portfolio.getPath()):
+                name = entry.getPath().getName()
+                if name.startswith("year=") or name.endswith(".parquet"):
+                    return FOLDERS if name.startswith("year=") else FOLDERS[:1]
+    return None
+
+
+def _layout(rows: DataFrame, folders: list[str]) -> DataFrame:
+    # Ranges write a folder from one task, or from neighbours if it is large,
+    # and keep its files in order. Adaptive execution joins neighbouring ranges.
+    order = [*folders, *[x for x in ("symbol", "t") if x in rows.columns]]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def write_store(bars: DataFrame, root: str, mode: str = "errorifexists") -> None:
-    """Write ``bars`` as a new store at ``root`` (``mode`` as in DataFrameWriter)."""
-    _layout(_with_year(bars)).write.mode(mode).partitionBy(*FOLDERS).parquet(root)
+def write_store(bars: DataFrame, root: str, mode: str = "errorifexists", levels: list[str] | None = None) -> None:
+    """Write ``bars`` as a new store at ``root`` (``mode`` as in DataFrameWriter).
+
+    ``levels`` are those of :func:`store_levels`, if a cheaper form of the bars gives them.
+    """
+    levels = levels or store_levels(bars)
+    _layout(_filed(bars, levels), levels).write.mode(mode).partitionBy(*levels).parquet(root)
 
 
 def overwrite_years(bars: DataFrame, root: str) -> None:
     """Replace exactly the years of portfolios that ``bars`` has rows for; all others stay as they are.
 
+    In a store without a year level these are whole portfolios.
     ``bars`` must not be read from ``root`` itself (see :func:`rewrite_store`).
     """
-    overwrite_folders(_layout(_with_year(bars)), root, *FOLDERS)
+    levels = _found_levels(bars.sparkSession, root) or store_levels(bars)
+    overwrite_folders(_filed(bars, levels), root, *levels)
 
 
 def overwrite_portfolios(bars: DataFrame, root: str) -> None:
@@ -81,18 +119,22 @@ def overwrite_portfolios(bars: DataFrame, root: str) -> None:
     ``bars`` must not be read from ``root`` itself.
     """
     spark, filed = bars.sparkSession, _with_year(bars)
+    levels = _found_levels(spark, root) or store_levels(bars)
+    if levels != FOLDERS:
+        return overwrite_folders(_filed(bars, levels), root, *levels)
     names = broadcast_if_small(bars.select("portfolio").distinct(), TOUCHED_BROADCAST_ROWS)
     stored = named_portfolios(spark.read.schema(FILED_BARS).parquet(root)).select(*FOLDERS)
     stored = stored.join(names, "portfolio", "left_semi")
     emptied = stage(stored.subtract(filed.select(*FOLDERS)), "emptied")
     others = [F.lit(None).cast(x.dataType).alias(x.name) for x in FILED_BARS if x.name not in FOLDERS]
-    overwrite_folders(_layout(filed.unionByName(emptied.select(*FOLDERS, *others))), root, *FOLDERS)
+    overwrite_folders(filed.unionByName(emptied.select(*FOLDERS, *others)), root, *FOLDERS)
 
 
 def overwrite_folders(rows: DataFrame, root: str, *folders: str) -> None:
     """Replace the folders that ``rows`` belong to: those of their portfolios, or of the columns ``folders``."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*(folders or ["portfolio"])).parquet(root)
+    levels = list(folders) or ["portfolio"]
+    writer = _layout(rows, levels).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*levels).parquet(root)
 
 
 Writer = Callable[[DataFrame, str], None]
@@ -151,9 +193,10 @@ def merge_bars(spark: SparkSession, incoming: DataFrame, root: str, latest: Call
     """
     incoming = incoming.where("t is not null").select(*schemas.BAR_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = broadcast_if_small(_with_year(incoming).select(*FOLDERS).distinct(), TOUCHED_BROADCAST_ROWS)
         finish_store(spark, root)
-        stored = _filed_bars(spark, root).join(touched, FOLDERS, "left_semi").select(*schemas.BAR_COLUMNS)
+        levels = _found_levels(spark, root) or store_levels(incoming)
+        touched = broadcast_if_small(_filed(incoming, levels).select(*levels).distinct(), TOUCHED_BROADCAST_ROWS)
+        stored = _filed_bars(spark, root).join(touched, levels, "left_semi").select(*schemas.BAR_COLUMNS)
         rewrite_store(latest(stored.unionByName(incoming)), root)
     finally:
         incoming.unpersist()

@@ -130,6 +130,28 @@ def test_a_replaced_portfolio_loses_its_old_years(spark, tmp_path):
     assert closes(store.read_store(spark, root))[1:3] == [("a", "X", 2, 3.0), ("a", "Y", 401, 2.0)]
 
 
+SMALL = [(name, "X", day, 1.0) for name in ("a", "b", "") for day in (1, 400, 800)]
+
+
+def portfolio_files(root):
+    return {f: os.path.getmtime(f) for f in glob.glob(f"{root}/portfolio=*/*.parquet")}
+
+
+@pytest.fixture
+def small_store(spark, tmp_path, monkeypatch):
+    """A store of more year folders than are made freely, with few bars each."""
+    monkeypatch.setattr(store, "YEAR_FOLDERS", 5)
+    store.write_store(bars(spark, SMALL), str(tmp_path / "small"))
+    return str(tmp_path / "small")
+
+
+def test_a_refresh_keeps_one_folder_for_each_small_portfolio(spark, small_store):
+    assert len(portfolio_files(small_store)) == 3 and not glob.glob(f"{small_store}/*/year=*")
+    store.overwrite_portfolios(bars(spark, [("a", "Y", 401, 2.0)]), small_store)
+    assert len(portfolio_files(small_store)) == 3
+    assert closes(store.read_store(spark, small_store)) == sorted([("a", "Y", 401, 2.0), *[x for x in SMALL if x[0] != "a"]])
+
+
 def test_files_of_a_portfolio_follow_each_other(spark, tmp_path):
     root = str(tmp_path / "store")
     rows = [("a", f"S{s:03}", day, 1.0) for s in range(60) for day in range(40)] + [("", "X", 1, 1.0)]
