@@ -152,6 +152,11 @@ def test_a_refresh_keeps_one_folder_for_each_small_portfolio(spark, small_store)
     assert closes(store.read_store(spark, small_store)) == sorted([("a", "Y", 401, 2.0), *[x for x in SMALL if x[0] != "a"]])
 
 
+def test_compaction_keeps_one_file_for_each_small_portfolio(spark, small_store):
+    jobs.compact(spark, small_store)
+    assert len(portfolio_files(small_store)) == 3 and closes(store.read_store(spark, small_store)) == sorted(SMALL)
+
+
 def test_files_of_a_portfolio_follow_each_other(spark, tmp_path):
     root = str(tmp_path / "store")
     rows = [("a", f"S{s:03}", day, 1.0) for s in range(60) for day in range(40)] + [("", "X", 1, 1.0)]
