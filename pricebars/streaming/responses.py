@@ -44,6 +44,7 @@ from pricebars.sources.store import (
     overwrite_folders,
     read_store,
     rewrite,
+    store_levels,
     write_store,
 )
 from pricebars.sources.workspace import stage
@@ -289,4 +290,4 @@ def read_price_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_store(bars: DataFrame, store_root: str) -> None:
     """Start a store from existing bars: timed rows, one latest version per bar."""
-    write_store(latest_bars(bars), store_root)
+    write_store(latest_bars(bars), store_root, levels=store_levels(bars))

@@ -20,7 +20,7 @@ from pricebars.plans import store as jobs
 from pricebars.plans.valuation import daily_value
 from pricebars.sources import store
 from pricebars.streaming import jobs as streams
-from pricebars.streaming.responses import _merge_updates
+from pricebars.streaming.responses import _merge_updates, seed_store
 
 DAY = 86_400_000
 
@@ -157,6 +157,13 @@ def test_compaction_keeps_one_file_for_each_small_portfolio(spark, small_store):
     assert len(portfolio_files(small_store)) == 3 and closes(store.read_store(spark, small_store)) == sorted(SMALL)
 
 
+def test_a_stream_store_starts_with_one_folder_for_each_small_portfolio(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "YEAR_FOLDERS", 5)
+    seed_store(bars(spark, SMALL + SMALL), str(tmp_path / "seeded"))
+    assert len(portfolio_files(tmp_path / "seeded")) == 3
+    assert closes(store.read_store(spark, str(tmp_path / "seeded"))) == sorted(SMALL)
+
+
 def test_files_of_a_portfolio_follow_each_other(spark, tmp_path):
     root = str(tmp_path / "store")
     rows = [("a", f"S{s:03}", day, 1.0) for s in range(60) for day in range(40)] + [("", "X", 1, 1.0)]
