@@ -164,6 +164,14 @@ def test_a_stream_store_starts_with_one_folder_for_each_small_portfolio(spark, t
     assert closes(store.read_store(spark, str(tmp_path / "seeded"))) == sorted(SMALL)
 
 
+def test_an_upsert_follows_the_folders_it_finds(spark, small_store):
+    before = portfolio_files(small_store)
+    jobs.upsert(bars(spark, [("b", "X", 2, 2.0)]), small_store, spark)
+    after = portfolio_files(small_store)
+    assert len(after) == 3 and sum(before.get(f) == at for f, at in after.items()) == 2
+    assert closes(store.read_store(spark, small_store)) == sorted([*SMALL, ("b", "X", 2, 2.0)])
+
+
 def test_files_of_a_portfolio_follow_each_other(spark, tmp_path):
     root = str(tmp_path / "store")
     rows = [("a", f"S{s:03}", day, 1.0) for s in range(60) for day in range(40)] + [("", "X", 1, 1.0)]
