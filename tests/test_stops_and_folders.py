@@ -172,6 +172,13 @@ def test_an_upsert_follows_the_folders_it_finds(spark, small_store):
     assert closes(store.read_store(spark, small_store)) == sorted([*SMALL, ("b", "X", 2, 2.0)])
 
 
+def test_a_second_refresh_ends_the_same(spark, small_store):
+    for _ in range(2):
+        store.overwrite_portfolios(bars(spark, [("", "Y", 1, 2.0), ("new", "Y", 400, 2.0)]), small_store)
+        assert closes(store.read_store(spark, small_store)) == sorted([("", "Y", 1, 2.0), ("new", "Y", 400, 2.0), *[x for x in SMALL if x[0]]])
+    assert len(portfolio_files(small_store)) == 4
+
+
 def test_files_of_a_portfolio_follow_each_other(spark, tmp_path):
     root = str(tmp_path / "store")
     rows = [("a", f"S{s:03}", day, 1.0) for s in range(60) for day in range(40)] + [("", "X", 1, 1.0)]
