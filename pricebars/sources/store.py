@@ -86,11 +86,11 @@ def _found_levels(spark: SparkSession, root: str) -> list[str] | None:
     return None
 
 
-def _layout(rows: DataFrame, folders: list[str]) -> DataFrame:
+def _layout(rows: DataFrame, folders: list[str], ranges: int | None = None) -> DataFrame:
     # Ranges write a folder from one task, or from neighbours if it is large,
     # and keep its files in order. Adaptive execution joins neighbouring ranges.
     order = [*folders, *[x for x in ("symbol", "t") if x in rows.columns]]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(*filter(None, [ranges]), *order).sortWithinPartitions(*order)
 
 
 def write_store(bars: DataFrame, root: str, mode: str = "errorifexists", levels: list[str] | None = None) -> None:
@@ -133,7 +133,9 @@ def overwrite_portfolios(bars: DataFrame, root: str) -> None:
 def overwrite_folders(rows: DataFrame, root: str, *folders: str) -> None:
     """Replace the folders that ``rows`` belong to: those of their portfolios, or of the columns ``folders``."""
     levels = list(folders) or ["portfolio"]
-    writer = _layout(rows, levels).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Tables by portfolio alone have few rows each. Adaptive execution would leave all their files to one task.
+    ranges = None if folders else rows.sparkSession.sparkContext.defaultParallelism
+    writer = _layout(rows, levels, ranges).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*levels).parquet(root)
 
 

@@ -103,7 +103,7 @@ def start_ingest(
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             tag = F.lit(batch_id).cast("long").alias("batch_id")
-            _replace_batch(decode(batch).select(tag, *DECODED_COLUMNS), store_root, "batch_id", "portfolio")
+            overwrite_folders(decode(batch).select(tag, *DECODED_COLUMNS), store_root, "batch_id", "portfolio")
             rejected = batch.where(F.col("reject_reason").isNotNull()).select(tag, *QUARANTINE_COLUMNS)
             _replace_batch(rejected, quarantine_root, "batch_id")
         finally:

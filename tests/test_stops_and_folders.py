@@ -179,6 +179,15 @@ def test_a_second_refresh_ends_the_same(spark, small_store):
     assert len(portfolio_files(small_store)) == 4
 
 
+def test_merged_tables_have_a_file_for_each_portfolio(spark, tmp_path):
+    root = str(tmp_path / "table")
+    rows = [(f"p{i % 5}", f"S{i}", float(i)) for i in range(100)]
+    table = spark.createDataFrame(rows, "portfolio string, symbol string, price double").repartition(8)
+    store.overwrite_folders(table, root)
+    assert len(glob.glob(f"{root}/portfolio=*/*.parquet")) < 2 * 5
+    assert sorted(map(tuple, spark.read.parquet(root).select("portfolio", "symbol", "price").collect())) == sorted(rows)
+
+
 def test_files_of_a_portfolio_follow_each_other(spark, tmp_path):
     root = str(tmp_path / "store")
     rows = [("a", f"S{s:03}", day, 1.0) for s in range(60) for day in range(40)] + [("", "X", 1, 1.0)]
