@@ -188,6 +188,14 @@ def test_merged_tables_have_a_file_for_each_portfolio(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(root).select("portfolio", "symbol", "price").collect())) == sorted(rows)
 
 
+def test_an_empty_store_is_filed_by_its_first_bars(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "YEAR_FOLDERS", 5)
+    root = str(tmp_path / "empty")
+    spark.createDataFrame([], schemas.BARS).write.partitionBy("portfolio").parquet(root)
+    jobs.upsert(bars(spark, SMALL), root, spark)
+    assert len(portfolio_files(root)) == 3 and closes(store.read_store(spark, root)) == sorted(SMALL)
+
+
 def test_files_of_a_portfolio_follow_each_other(spark, tmp_path):
     root = str(tmp_path / "store")
     rows = [("a", f"S{s:03}", day, 1.0) for s in range(60) for day in range(40)] + [("", "X", 1, 1.0)]
