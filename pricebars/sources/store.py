@@ -130,11 +130,14 @@ def overwrite_portfolios(bars: DataFrame, root: str) -> None:
     overwrite_folders(filed.unionByName(emptied.select(*FOLDERS, *others)), root, *FOLDERS)
 
 
-def overwrite_folders(rows: DataFrame, root: str, *folders: str) -> None:
-    """Replace the folders that ``rows`` belong to: those of their portfolios, or of the columns ``folders``."""
+def overwrite_folders(rows: DataFrame, root: str, *folders: str, ranges: int | None = None) -> None:
+    """Replace the folders that ``rows`` belong to: those of their portfolios, or of the columns ``folders``.
+
+    ``ranges`` is the number of tasks that write them, if not left to adaptive execution.
+    """
     levels = list(folders) or ["portfolio"]
     # Tables by portfolio alone have few rows each. Adaptive execution would leave all their files to one task.
-    ranges = None if folders else rows.sparkSession.sparkContext.defaultParallelism
+    ranges = ranges if folders else rows.sparkSession.sparkContext.defaultParallelism
     writer = _layout(rows, levels, ranges).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*levels).parquet(root)
 

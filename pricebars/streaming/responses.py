@@ -32,7 +32,7 @@ from pricebars import schemas
 from pricebars.functions.metrics import pct_change
 from pricebars.operators.alerts import price_alerts
 from pricebars.operators.calendar import with_periods
-from pricebars.operators.dedupe import latest_bars
+from pricebars.operators.dedupe import BAR_KEY, latest_bars
 from pricebars.operators.endpoints import first_version, last_version
 from pricebars.operators.joins import broadcast_if_small
 from pricebars.operators.responses import classify, decode
@@ -42,7 +42,6 @@ from pricebars.sources.store import (
     merge_bars,
     named_portfolios,
     overwrite_folders,
-    read_store,
     rewrite,
     store_levels,
     write_store,
@@ -252,6 +251,17 @@ def start_upsert(
 
 
 ALERTS = "portfolio string, symbol string, alert string, t long, c double, high_t long, high_c double"
+#: Folders of the bars and alerts that an alert job keeps. Each holds many portfolios,
+#: since a file of each would cost more to write than its few bars.
+ALERT_PARTS = 128
+
+
+def _with_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.pmod(F.xxhash64("portfolio"), F.lit(ALERT_PARTS)).cast("int"))
+
+
+def _replace_parts(rows: DataFrame, root: str) -> None:
+    overwrite_folders(rows, root, "part", ranges=rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def start_price_alerts(
@@ -260,22 +270,27 @@ def start_price_alerts(
     """Keep the alerts of all series current while responses arrive, in any order.
 
     A late or corrected bar can raise an alert in the past or take one back.
-    So each batch merges its bars into a store of its own (``root/bars``), then
-    finds the alerts of the portfolios it touched again and replaces theirs
-    (``root/alerts``). A batch that is replayed after a stop gives the same
-    bars and alerts, so none is lost or raised twice.
+    So each batch merges its bars into bars of its own (``root/bars``), then
+    finds the alerts again and replaces them (``root/alerts``). Both are kept
+    in ``part=<n>`` folders by a hash of the portfolio, and only those that a
+    batch has bars for are read and rewritten. A batch that is replayed after a
+    stop gives the same bars and alerts, so none is lost or raised twice.
     """
-    spark.createDataFrame([], schemas.BARS).write.mode("ignore").partitionBy("portfolio").parquet(f"{root}/bars")
-    spark.createDataFrame([], ALERTS).write.mode("ignore").partitionBy("portfolio").parquet(f"{root}/alerts")
+    kept, bars_root = _with_part(spark.createDataFrame([], schemas.BARS)), f"{root}/bars"
+    kept.write.mode("ignore").partitionBy("part").parquet(bars_root)
+    _with_part(spark.createDataFrame([], ALERTS)).write.mode("ignore").partitionBy("part").parquet(f"{root}/alerts")
 
     def watch(batch: DataFrame, _batch_id: int) -> None:
-        incoming = stage(decode(classify(batch)).select(*schemas.BAR_COLUMNS).where("t is not null"), "alerts")
-        merge_bars(spark, incoming, f"{root}/bars", latest_bars)
-        touched = broadcast_if_small(incoming.select("portfolio").distinct(), TOUCHED_BROADCAST_ROWS)
-        found = price_alerts(read_store(spark, f"{root}/bars").join(touched, "portfolio", "left_semi"))
-        # A portfolio whose alerts are all gone needs a row to replace them with.
-        none = [F.lit(None).cast(kind).alias(name) for name, kind in (x.split() for x in ALERTS.split(", ")[1:])]
-        overwrite_folders(found.unionByName(touched.select("portfolio", *none)), f"{root}/alerts")
+        bars = decode(classify(batch)).select(*schemas.BAR_COLUMNS).where("t is not null")
+        incoming = stage(_with_part(bars), "alerts")
+        finish_rewrites(spark, bars_root, kept.schema, _replace_parts)
+        touched = incoming.select("part").distinct()
+        parts = F.col("part").isin([x["part"] for x in touched.collect()])
+        stored = spark.read.schema(kept.schema).parquet(bars_root).where(parts)
+        rewrite(latest_bars(stored.unionByName(incoming), ("part", *BAR_KEY)), bars_root, _replace_parts)
+        found = _with_part(price_alerts(spark.read.schema(kept.schema).parquet(bars_root).where(parts)))
+        # A part whose alerts are all gone needs a row to replace them with.
+        _replace_parts(found.unionByName(touched, allowMissingColumns=True), f"{root}/alerts")
 
     return _trigger(
         stream.writeStream.foreachBatch(watch).option("checkpointLocation", checkpoint), available_now
@@ -284,8 +299,8 @@ def start_price_alerts(
 
 def read_price_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The current alerts kept by :func:`start_price_alerts`."""
-    rows = named_portfolios(spark.read.schema(ALERTS).parquet(f"{root}/alerts"))
-    return rows.where("alert is not null").select(*[x.split()[0] for x in ALERTS.split(", ")])
+    rows = spark.read.schema(ALERTS).parquet(f"{root}/alerts").where("alert is not null")
+    return rows.select(*[x.split()[0] for x in ALERTS.split(", ")])
 
 
 def seed_store(bars: DataFrame, store_root: str) -> None:

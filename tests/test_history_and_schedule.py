@@ -76,3 +76,13 @@ def test_alerts_follow_late_and_corrected_bars(spark, tmp_path):
     # Corrected closes take the alert back.
     assert land(response(6, "p", "X", [(2, 10.0), (3, 9.0), (4, 9.0)])) == []
     assert read_price_alerts(spark, root).count() == 0
+
+
+def test_alerts_of_many_portfolios_share_files(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "alerts")
+    rows = [response(i, f"p{i}", "X", [(1, 10.0), (2, 5.0)]) for i in range(600)]
+    spark.createDataFrame(rows, schemas.RESPONSES).write.parquet(landing)
+    start_price_alerts(spark, read_response_stream(spark, landing), root, f"{root}/state").awaitTermination()
+    assert {r["portfolio"] for r in read_price_alerts(spark, root).collect()} == {f"p{i}" for i in range(600)}
+    for table in ("bars", "alerts"):
+        assert len(list((tmp_path / "alerts" / table).glob("*=*/**/*.parquet"))) < 300
