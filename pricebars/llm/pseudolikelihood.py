@@ -160,43 +160,55 @@ def first_weights(known: Vocabulary, odds: np.ndarray) -> np.ndarray:
 
 
 class _Step:
-    """The network's answers for up to STEP tokens, which it puts in descending order of depth."""
+    """The network's answers for up to STEP tokens, which it puts in descending order of depth.
+
+    ``begin`` is where the text around them starts, which ``near`` holds, and ``place`` is where
+    each token stands there. Neighbours lie side by side, so each is looked up once for all.
+    """
 
     def __init__(self, entry: np.ndarray, at: np.ndarray, known: Vocabulary, weights: np.ndarray):
         leaf = entry[at] - 1
-        self.order = np.argsort(-known.depth[leaf], kind="stable")
+        depth = known.depth[leaf]
+        self.order = np.argsort(-depth, kind="stable")
         at, leaf = at[self.order], leaf[self.order]
         self.first = 1 + len(known.depth)
-        self.near = entry[at[:, None] + NEAR]
-        self.x = weights[self.near, :WIDTH].reshape(len(at), INPUTS)
-        self.inner = weights[self.first : self.first + INPUTS, :WIDTH]
-        self.hidden = np.tanh(self.x @ self.inner + weights[self.first + INPUTS, :WIDTH])
+        begin, end = at.min(), at.max() + 1
+        self.place, self.size = at - begin, end - begin
+        self.near = entry[begin + NEAR[0] : end + NEAR[-1]]
+        self.x = weights.take(self.near, 0)[:, :WIDTH].copy()
+        self.inner = weights[self.first : self.first + INPUTS, :WIDTH].reshape(len(NEAR), WIDTH, WIDTH)
+        hidden = sum(self.x[a : a + self.size] @ inner for a, inner in zip(NEAR - NEAR[0], self.inner))
+        self.hidden = np.tanh(hidden.take(self.place, 0) + weights[self.first + INPUTS, :WIDTH])
 
         self.trees = len(weights) - min(len(known.depth), TREES)
         self.tree = known.tree[leaf]
-        scores = self.hidden @ weights[self.trees :, :WIDTH].T + weights[self.trees :, WIDTH]
-        scores -= scores.max(1, keepdims=True)
-        own = scores[np.arange(len(at)), self.tree]
+        scores = weights[self.trees :, :WIDTH] @ self.hidden.T
+        scores += weights[self.trees :, WIDTH:]
+        scores -= scores.max(0)
+        own = scores[self.tree, np.arange(len(at))]
         self.shares = np.exp(scores, out=scores)
-        sums = self.shares.sum(1, keepdims=True)
-        self.shares /= sums
-        self.log_p = own.astype(np.float64) - np.log(sums[:, 0])
+        self.sums = self.shares.sum(0)
+        self.log_p = own.astype(np.float64) - np.log(self.sums)
 
         # Forks on the way from each token to its root, level by level.
-        token, self.fork, sides = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
-        depth, node = known.depth[leaf], leaf
-        for level in range(depth[0]):
-            node = node[: np.searchsorted(-depth, -level, "left")]
-            token.append(np.arange(len(node)))
-            self.fork.append(known.above[node])
-            sides.append(known.side[node])
+        self.levels = (len(at) - np.cumsum(np.bincount(depth)))[:-1].tolist()
+        self.fork, sides, node = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)], leaf
+        for size in self.levels:
+            node = node[:size]
+            self.fork.append(known.above.take(node))
+            sides.append(known.side.take(node))
             node = self.fork[-1] + len(known.depth)
-        self.levels, self.side = [len(x) for x in token], np.concatenate(sides)
+        self.side = np.concatenate(sides)
         self.fork = np.concatenate(self.fork) + self.first + INPUTS + 1
-        self.forks, self.seen = weights[self.fork], self.hidden[np.concatenate(token)]
-        score = self.side * (np.einsum("ij,ij->i", self.seen, self.forks[:, :WIDTH]) + self.forks[:, WIDTH])
-        self.missed = np.exp(-np.logaddexp(np.float32(0), score))
-        self.add_levels(self.log_p, -np.logaddexp(np.float32(0), -score))
+        self.forks = weights.take(self.fork, 0)
+        seen = self.at_forks(self.hidden)
+        self.score = self.side * (np.einsum("ij,ij->i", seen, self.forks[:, :WIDTH]) + self.forks[:, WIDTH])
+        self.small = np.exp(-np.abs(self.score))
+        self.add_levels(self.log_p, np.minimum(self.score, 0) - np.log1p(self.small))
+
+    def at_forks(self, values: np.ndarray) -> np.ndarray:
+        """Each token's value, repeated for its forks."""
+        return np.concatenate([values[:0], *[values[:size] for size in self.levels]])
 
     def add_levels(self, sums: np.ndarray, values: np.ndarray) -> None:
         """Add the values of each token's forks to its row of ``sums``."""
@@ -219,38 +231,51 @@ def log_probabilities(entry: np.ndarray, known: Vocabulary, weights: np.ndarray)
 def learn(entry: np.ndarray, known: Vocabulary, weights: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
     """Train ``weights`` on every token in place. Steps shrink with ``squares``; ``uses`` counts each row's uses."""
     inside = np.flatnonzero(entry != EDGE)
+    place = np.zeros(len(weights), np.int64)
     for a in range(0, len(inside), STEP):
         step = _Step(entry, inside[a : a + STEP], known, weights)
         n = len(step.tree)
-        missed = np.negative(step.shares, out=step.shares)
-        missed[np.arange(n), step.tree] += 1
-        error = step.side * step.missed
-        back = missed @ weights[step.trees :, :WIDTH]
+        missed = np.divide(step.shares, -step.sums, out=step.shares)
+        missed[step.tree, np.arange(n)] += 1
+        error = step.side * np.where(step.score > 0, step.small, 1) / (1 + step.small)
+        back = missed.T @ weights[step.trees :, :WIDTH]
         step.add_levels(back, error[:, None] * step.forks[:, :WIDTH])
         back *= 1 - step.hidden**2
 
         # Rows that few tokens use, then those that all use.
-        rows = np.concatenate([step.near.reshape(-1), step.fork])
-        count = np.bincount(rows, minlength=len(weights))
-        used = np.flatnonzero(count)
-        place = np.zeros(len(weights), np.int64)
-        place[used] = np.arange(len(used))
-        slopes = np.concatenate([(back @ step.inner.T).reshape(-1, WIDTH), error[:, None] * step.seen]).T.copy()
+        near, backs = len(step.near), np.zeros((step.size, WIDTH), np.float32)
+        backs[step.place] = back
+        slopes = np.zeros((near, WIDTH), np.float32)
+        dense = np.zeros((INPUTS + 1 + len(weights) - step.trees, WIDTH + 1), np.float32)
+        for k, (first, inner) in enumerate(zip(NEAR - NEAR[0], step.inner)):
+            slopes[first : first + step.size] += backs @ inner.T
+            dense[k * WIDTH : (k + 1) * WIDTH, :WIDTH] = step.x[first : first + step.size].T @ backs
+        rows = np.concatenate([step.near, step.fork])
+        place[rows] = turn = np.arange(len(rows))
+        used = np.sort(rows[place.take(rows) == turn])  # each once
+        place[used] = turn[: len(used)]
+        rows = place.take(rows)
         slope = np.zeros((len(used), WIDTH + 1), np.float32)
-        rows = place[rows]
+        values, hidden, token = np.empty(len(rows)), step.hidden.T.copy(), step.at_forks(np.arange(n))
         for k in range(WIDTH):
-            slope[:, k] = np.bincount(rows, slopes[k], len(used))
-        slope[:, WIDTH] = np.bincount(place[step.fork], error, len(used))
-        dense = np.zeros((INPUTS + 1 + len(weights) - step.trees, WIDTH + 1), np.float32)
-        dense[:INPUTS, :WIDTH], dense[INPUTS, :WIDTH] = step.x.T @ back, back.sum(0)
-        dense[INPUTS + 1 :, :WIDTH], dense[INPUTS + 1 :, WIDTH] = missed.T @ step.hidden, missed.sum(0)
+            values[:near] = slopes[:, k]
+            np.multiply(hidden[k].take(token), error, out=values[near:])
+            slope[:, k] = np.bincount(rows, values, len(used))
+        slope[:, WIDTH] = np.bincount(rows[near:], error, len(used))
+        dense[INPUTS, :WIDTH] = back.sum(0)
+        dense[INPUTS + 1 :, :WIDTH], dense[INPUTS + 1 :, WIDTH] = missed @ step.hidden, missed.sum(1)
         shared = np.concatenate([step.first + np.arange(INPUTS + 1), np.arange(step.trees, len(weights))])
 
-        uses[used] += count[used]
+        uses[used] += np.bincount(rows, minlength=len(used))
         uses[shared] += n
         used, slope = np.concatenate([used, shared]), np.concatenate([slope, dense])
-        squares[used] += slope**2
-        weights[used] += RATE * slope / np.sqrt(squares[used])
+        sums = squares.take(used, 0)
+        sums += slope * slope
+        squares[used] = sums
+        slope *= RATE
+        slope /= np.sqrt(sums, out=sums)
+        slope += weights.take(used, 0)
+        weights[used] = slope
 
 
 def _train(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

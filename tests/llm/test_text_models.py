@@ -214,6 +214,24 @@ def test_probabilities_of_all_entries_sum_to_one():
     assert np.isclose(np.exp(log_p[:, 2]).sum(), 1, atol=1e-3)
 
 
+def test_training_follows_the_slope_of_the_log_probability():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(1, 201, n) for n in (1, 2, 0, 40, 150)]
+    entry = np.concatenate([[0, 0], *[np.append(x, [0, 0]) for x in texts]])
+    known, weights = _learned(entry, np.bincount(entry, minlength=201)[1:] + 1, 2)
+    after, squares = weights.copy(), np.full_like(weights, 1e6)
+    uses = np.zeros(len(weights), np.int64)
+    pseudolikelihood.learn(entry, known, after, squares, uses)
+    slope = (after - weights) * 1e3 / pseudolikelihood.RATE
+    top = 1 + len(known.depth) + pseudolikelihood.INPUTS
+    for row in [0, *rng.choice(entry[entry > 0], 5), top - 1, top, len(weights) - 100, len(weights) - 1]:
+        column = rng.integers(pseudolikelihood.WIDTH)
+        moved = np.stack([weights, weights])
+        moved[:, row, column] += np.float32([0.02, -0.02])
+        up, down = (pseudolikelihood.log_probabilities(entry, known, x).sum() for x in moved)
+        assert np.isclose(slope[row, column], (up - down) / 0.04, rtol=0.02, atol=0.02)
+
+
 def test_scores_tell_rare_words_from_random_letters(spark):
     # Made-up texts: the last one has random letters in place of the rarer words.
     texts = ["the cat sat on the mat"] * 40 + ["the walrus sat on the carpet"] * 3 + ["the qzjxkv sat on the wvkqjz"]
